@@ -106,7 +106,7 @@ def day_of_week(date: Column | str) -> Column:
 
 def parse_date_key(text: Column | str) -> Column:
     """Date from ``YYYY-MM-DD`` text after trimming blanks; null if it does not parse."""
-    return F.try_to_date(F.trim(col(text)), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.trim(col(text)), "yyyy-MM-dd")
 
 
 def nan_to_null(c: Column | str) -> Column:
