@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators import approx, demand, model
-from tripcast.plans.inputs import hour_weather, log, out_dir, scoring_requests, session, trip_fact
+from tripcast.plans.inputs import (DEMAND_SQL, LANDED_SQL, hour_weather, log, out_dir,
+                                   scoring_requests, session, trip_fact, with_ctes)
 from tripcast.schemas import DEMAND_FEATURES
 from tripcast.sources import export_locale_csv, path_exists, replace_parquet
 
@@ -167,3 +168,37 @@ def score_one_request(spark: SparkSession, record, path: str) -> DataFrame:
     frame = model.record_frame(session(spark), record)
     prepared = model.prepare_scoring_input(frame, keep=())
     return model.predict(model.load_model(spark, path), prepared)
+
+
+# ------------------------------------------------------------ reference SQL
+
+_DEMAND = LANDED_SQL + "," + DEMAND_SQL
+
+HOURLY_DEMAND_SQL = with_ctes(_DEMAND, "SELECT * FROM hourly_demand")
+
+FIRST_QUARTER_TRIPS_SQL = with_ctes(_DEMAND, """
+SELECT * FROM fact_taxi_trip WHERE month(tpep_pickup_datetime) IN (1, 2, 3)
+""")
+
+DEMAND_FEATURE_ROWS_SQL = with_ctes(_DEMAND, """
+SELECT pickup_date, pickup_hour, location_id, temperature, precipitation, weathercode,
+       day_of_week, CAST(total_demand AS DOUBLE) AS label
+FROM hourly_demand
+""")
+
+# A row is held out when the first 8 hex digits of md5('42:date:hour:zone'),
+# read as a fraction of 2^32, fall below 0.2.
+DEMAND_SPLIT_SQL = with_ctes(_DEMAND, """
+SELECT pickup_date, pickup_hour, location_id,
+       substr(md5(concat_ws(':', '42', pickup_date, CAST(pickup_hour AS VARCHAR),
+                            CAST(location_id AS VARCHAR))), 1, 8) <= '33333333' AS is_test
+FROM hourly_demand
+""")
+
+SCORING_INPUT_SQL = """
+SELECT request_id, pickup_hour, location_id, temperature, precipitation, weathercode,
+       CAST(coalesce(day_of_week,
+                     isodow(CAST(try_strptime(trim(pickup_date), '%Y-%m-%d') AS DATE)) - 1)
+            AS BIGINT) AS day_of_week
+FROM scoring_requests
+"""

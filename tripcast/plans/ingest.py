@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators import reports
-from tripcast.plans.inputs import ingested, landed_records, log, out_dir, session
+from tripcast.plans.inputs import (LANDED_SQL, ingested, landed_records, log, out_dir,
+                                   session, with_ctes)
 from pyspark.sql import types as T
 
 from tripcast.schemas import CORE_TRIP_COLUMNS, TRIP_RECORDS
@@ -74,3 +75,37 @@ __all__ = [
     "ingest_monthly_trips", "ingest_new_months", "ingest_months", "read_ingested",
     "scan_landed_files", "late_file_trips", "duplicate_trip_rows", "session",
 ]
+
+
+# ------------------------------------------------------------ reference SQL
+
+INGESTED_TRIPS_SQL = with_ctes(LANDED_SQL, "SELECT * FROM ingested")
+
+LANDED_FILE_INVENTORY_SQL = r"""
+SELECT source_file,
+       nullif(regexp_extract(source_file, 'yellow_tripdata_(\d{4}-\d{2})\.parquet', 1), '') AS month,
+       count(*) AS rows, min(tpep_pickup_datetime) AS min_pickup,
+       max(tpep_pickup_datetime) AS max_pickup,
+       count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS null_pickups
+FROM trip_records
+WHERE regexp_matches(source_file, '(^|/)yellow_tripdata_2025-[^/]*\.parquet$')
+GROUP BY source_file
+"""
+
+LATE_FILE_TRIPS_SQL = with_ctes(LANDED_SQL, """
+SELECT month, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trips
+FROM ingested
+WHERE month IS NOT NULL AND tpep_pickup_datetime IS NOT NULL
+  AND strftime(tpep_pickup_datetime, '%Y-%m') <> month
+GROUP BY 1, 2
+""")
+
+DUPLICATE_TRIP_ROWS_SQL = r"""
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+       PULocationID, DOLocationID, payment_type, fare_amount, tip_amount, total_amount,
+       count(*) AS copies, count(DISTINCT source_file) AS files
+FROM trip_records
+WHERE regexp_matches(source_file, '(^|/)yellow_tripdata_2025-[^/]*\.parquet$')
+GROUP BY ALL
+HAVING count(*) >= 2
+"""

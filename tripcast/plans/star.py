@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.operators import analytics, approx, reports, star
-from tripcast.plans.inputs import (current_weather, enriched, hour_weather, locations, log,
-                                   out_dir, trip_fact, weather_fact, zones)
+from tripcast.plans.inputs import (LANDED_SQL, STAR_SQL, current_weather, enriched,
+                                   hour_weather, locations, log, out_dir, trip_fact,
+                                   weather_fact, with_ctes, zones)
 from tripcast.sources import export_csv
 from tripcast.sources.sinks import point_table, write_snapshot
 
@@ -251,3 +252,147 @@ def approx_distinct_od_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.top_pickup_zones(trip_fact(spark, tables_dir), 20)
+
+
+# ------------------------------------------------------------ reference SQL
+
+_STAR = LANDED_SQL + "," + STAR_SQL
+
+ZONE_LOOKUP_SQL = with_ctes(_STAR, "SELECT * FROM zones")
+
+DIM_LOCATION_SQL = with_ctes(_STAR, "SELECT * FROM dim_location")
+
+DIM_TIME_SQL = with_ctes(_STAR, """
+SELECT CAST(row_number() OVER (ORDER BY pickup_date, pickup_hour) AS BIGINT) AS time_id,
+       pickup_date, pickup_hour,
+       CASE WHEN pickup_hour BETWEEN 5 AND 11 THEN 'Pagi'
+            WHEN pickup_hour BETWEEN 12 AND 17 THEN 'Siang' ELSE 'Malam' END AS time_category
+FROM (SELECT DISTINCT taxi_date AS pickup_date, taxi_hour AS pickup_hour FROM enriched)
+""")
+
+FACT_WEATHER_SQL = with_ctes(_STAR, "SELECT * FROM fact_weather")
+
+FACT_TAXI_TRIP_SQL = with_ctes(_STAR, "SELECT * FROM fact_taxi_trip")
+
+STAR_TABLE_COUNTS_SQL = with_ctes(_STAR, """
+SELECT 'dim_time' AS table_name,
+       (SELECT count(*) FROM (SELECT DISTINCT taxi_date, taxi_hour FROM enriched)) AS row_count
+UNION ALL SELECT 'dim_location', (SELECT count(*) FROM dim_location)
+UNION ALL SELECT 'fact_weather', (SELECT count(*) FROM fact_weather)
+UNION ALL SELECT 'fact_taxi_trip', (SELECT count(*) FROM fact_taxi_trip)
+""")
+
+STAR_EXPORT_COUNTS_SQL = STAR_TABLE_COUNTS_SQL.replace("AS row_count", "AS rows_written")
+
+TRIP_HOURS_SQL = with_ctes(_STAR, "SELECT DISTINCT taxi_date, taxi_hour FROM enriched")
+
+TRIPS_WITH_PICKUP_ZONE_SQL = with_ctes(_STAR, "SELECT * FROM trips_with_pickup_zone")
+
+TRIPS_WITH_FACT_WEATHER_SQL = with_ctes(_STAR, """
+SELECT f.*, w.temperature, w.precipitation, w.weathercode
+FROM fact_taxi_trip f LEFT JOIN fact_weather w
+  ON f.pickup_date = w.pickup_date AND f.pickup_hour = w.pickup_hour
+""")
+
+ZONE_TRIP_SUMMARY_SQL = with_ctes(_STAR, """
+SELECT PULocationID, count(*) AS total_trip FROM fact_taxi_trip GROUP BY 1 ORDER BY 1
+""")
+
+BOROUGH_TRIP_SUMMARY_SQL = with_ctes(_STAR, """
+SELECT borough, count(*) AS total_trip FROM trips_with_pickup_zone GROUP BY 1 ORDER BY 2 DESC
+""")
+
+SERVICE_ZONE_TRIP_SUMMARY_SQL = with_ctes(_STAR, """
+SELECT service_zone, count(*) AS trips, avg(fare_amount) AS avg_fare,
+       avg(trip_duration) AS avg_duration
+FROM trips_with_pickup_zone GROUP BY 1
+""")
+
+DAILY_BOROUGH_TRIPS_SQL = with_ctes(_STAR, """
+SELECT pickup_date, borough, count(*) AS trips, sum(fare_amount) AS revenue
+FROM trips_with_pickup_zone GROUP BY 1, 2
+""")
+
+TOP_ZONES_PER_BOROUGH_SQL = with_ctes(_STAR, """
+SELECT borough, rank, location_id, zone_name, trips FROM (
+  SELECT borough, PULocationID AS location_id, zone_name, count(*) AS trips,
+         CAST(row_number() OVER (PARTITION BY borough ORDER BY count(*) DESC, PULocationID)
+              AS BIGINT) AS rank
+  FROM trips_with_pickup_zone GROUP BY borough, PULocationID, zone_name
+) WHERE rank <= 5
+""")
+
+BOROUGH_FLOW_MATRIX_SQL = with_ctes(_STAR, """
+SELECT p.borough AS pickup_borough, d.borough AS dropoff_borough, count(*) AS trips
+FROM fact_taxi_trip f
+JOIN dim_location p ON f.PULocationID = p.location_id
+JOIN dim_location d ON f.DOLocationID = d.location_id
+GROUP BY 1, 2
+""")
+
+OD_PAIR_COUNTS_SQL = with_ctes(_STAR, """
+SELECT PULocationID, DOLocationID, count(*) AS trips, avg(fare_amount) AS avg_fare,
+       avg(trip_duration) AS avg_duration
+FROM fact_taxi_trip GROUP BY 1, 2
+""")
+
+MONTHLY_ZONE_TREND_SQL = with_ctes(_STAR + """,
+monthly AS (
+  SELECT PULocationID, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trips
+  FROM fact_taxi_trip GROUP BY 1, 2
+)""", """
+SELECT a.PULocationID, a.pickup_month, a.trips, b.trips AS prev_trips,
+       100.0 * CAST(a.trips - b.trips AS DOUBLE) / b.trips AS change_pct
+FROM monthly a LEFT JOIN monthly b
+  ON a.PULocationID = b.PULocationID
+ AND b.pickup_month = strftime(CAST(a.pickup_month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m')
+""")
+
+ZONE_HOUR_PROFILE_SQL = with_ctes(_STAR + """,
+hourly AS (
+  SELECT pickup_date, pickup_hour, PULocationID, count(*) AS demand
+  FROM fact_taxi_trip GROUP BY 1, 2, 3
+)""", """
+SELECT PULocationID AS location_id,
+       CAST(isodow(CAST(pickup_date AS DATE)) - 1 AS BIGINT) AS day_of_week, pickup_hour,
+       count(*) AS hours_seen, avg(demand) AS avg_demand, max(demand) AS max_demand
+FROM hourly GROUP BY 1, 2, 3
+""")
+
+PEAK_HOUR_PER_ZONE_SQL = with_ctes(_STAR + """,
+by_hour AS (
+  SELECT PULocationID, pickup_hour, count(*) AS trips FROM fact_taxi_trip GROUP BY 1, 2
+)""", """
+SELECT PULocationID, pickup_hour AS peak_hour, trips,
+       CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY PULocationID) AS share
+FROM by_hour
+QUALIFY row_number() OVER (PARTITION BY PULocationID ORDER BY trips DESC, pickup_hour) = 1
+""")
+
+ROLLING_24H_ZONE_DEMAND_SQL = with_ctes(_STAR + """,
+hourly AS (
+  SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime) AS hour_start, count(*) AS trips
+  FROM fact_taxi_trip GROUP BY 1, 2
+)""", """
+SELECT PULocationID, hour_start, trips,
+       CAST(sum(trips) OVER (PARTITION BY PULocationID ORDER BY hour_start
+            RANGE BETWEEN INTERVAL 23 HOUR PRECEDING AND CURRENT ROW) AS BIGINT) AS trips_24h
+FROM hourly
+""")
+
+CITYWIDE_HOURLY_TRIPS_SQL = with_ctes(_STAR, """
+SELECT f.pickup_date, f.pickup_hour, count(*) AS trips, avg(f.fare_amount) AS avg_fare,
+       max(w.temperature) AS temperature, max(w.precipitation) AS precipitation,
+       max(w.weathercode) AS weathercode
+FROM fact_taxi_trip f LEFT JOIN fact_weather w
+  ON f.pickup_date = w.pickup_date AND f.pickup_hour = w.pickup_hour
+GROUP BY 1, 2
+""")
+
+DEMAND_BY_WEATHER_CONDITION_SQL = CITYWIDE_HOURLY_TRIPS_SQL.replace("WITH ", "WITH citywide AS (WITH ", 1).rstrip() + """)
+SELECT CASE WHEN precipitation > 0 THEN 'wet' WHEN precipitation = 0 THEN 'dry'
+            ELSE 'unknown' END AS condition,
+       count(*) AS hours, CAST(sum(trips) AS BIGINT) AS trips,
+       CAST(sum(trips) AS DOUBLE) / count(*) AS avg_trips_per_hour
+FROM citywide GROUP BY 1
+"""

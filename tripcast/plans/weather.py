@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.operators import star, weather
-from tripcast.plans.inputs import cleaned, current_weather, enriched, log, out_dir, weather_rows
+from tripcast.plans.inputs import (ENRICHED_SQL, LANDED_SQL, WEATHER_ROWS_SQL, cleaned,
+                                   current_weather, enriched, log, out_dir, weather_rows,
+                                   with_ctes)
 from tripcast.sources import latest_snapshot, read_snapshot, replace_parquet, write_snapshot
 
 
@@ -55,3 +57,55 @@ def enrich_trips_with_weather(spark: SparkSession, tables_dir: str,
 
 def trips_without_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.trips_without_weather(cleaned(spark, tables_dir), current_weather(spark, tables_dir))
+
+
+# ------------------------------------------------------------ reference SQL
+
+WEATHER_HOURS_SQL = with_ctes(WEATHER_ROWS_SQL, """
+SELECT response_id, fetched_at, datetime, temperature_2m, precipitation, weathercode,
+       weather_date, weather_hour
+FROM weather_rows
+""")
+
+CURRENT_WEATHER_SQL = with_ctes(WEATHER_ROWS_SQL, "SELECT * FROM current_weather")
+
+WEATHER_REVISIONS_SQL = with_ctes(WEATHER_ROWS_SQL + """,
+ordered AS (
+  SELECT datetime, response_id, temperature_2m, precipitation, weathercode,
+         lag(response_id) OVER w AS prev_response_id,
+         lag(temperature_2m) OVER w AS prev_temperature_2m,
+         lag(precipitation) OVER w AS prev_precipitation,
+         lag(weathercode) OVER w AS prev_weathercode,
+         row_number() OVER w AS position
+  FROM weather_rows
+  WINDOW w AS (PARTITION BY datetime ORDER BY fetched_at, response_id)
+)""", """
+SELECT datetime, response_id, prev_response_id, temperature_2m, prev_temperature_2m,
+       precipitation, prev_precipitation, weathercode, prev_weathercode
+FROM ordered
+WHERE position > 1
+  AND (temperature_2m IS DISTINCT FROM prev_temperature_2m
+       OR precipitation IS DISTINCT FROM prev_precipitation
+       OR weathercode IS DISTINCT FROM prev_weathercode)
+""")
+
+WEATHER_GAP_HOURS_SQL = with_ctes(WEATHER_ROWS_SQL + """,
+period AS (
+  SELECT unnest(generate_series(TIMESTAMP '2025-01-01 00:00:00', TIMESTAMP '2025-06-30 23:00:00',
+                                INTERVAL 1 HOUR)) AS datetime
+)""", """
+SELECT p.datetime, strftime(p.datetime, '%Y-%m-%d') AS weather_date,
+       CAST(hour(p.datetime) AS BIGINT) AS weather_hour
+FROM period p ANTI JOIN weather_rows w ON p.datetime = w.datetime
+""")
+
+ENRICHED_TRIPS_SQL = with_ctes(LANDED_SQL + "," + ENRICHED_SQL, "SELECT * FROM enriched")
+
+TRIPS_WITHOUT_WEATHER_SQL = with_ctes(LANDED_SQL + "," + ENRICHED_SQL, """
+SELECT strftime(c.tpep_pickup_datetime, '%Y-%m-%d') AS taxi_date,
+       CAST(hour(c.tpep_pickup_datetime) AS BIGINT) AS taxi_hour, count(*) AS trips
+FROM cleaned c ANTI JOIN current_weather w
+  ON w.weather_date = strftime(c.tpep_pickup_datetime, '%Y-%m-%d')
+ AND w.weather_hour = hour(c.tpep_pickup_datetime)
+GROUP BY 1, 2
+""")
