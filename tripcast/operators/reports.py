@@ -7,7 +7,7 @@ joins the small result to a dimension.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast.functions import month_key, nan_to_null
@@ -80,15 +80,30 @@ def late_file_trips(ingested: DataFrame) -> DataFrame:
                 .groupBy("month", "pickup_month").agg(F.count(F.lit(1)).alias("trips")))
 
 
+def _record_hash(df: DataFrame, columns) -> Column:
+    """64-bit hash of a record; -0.0 is folded into 0.0 so that values grouping
+    treats as equal also hash alike (all NaNs already hash alike)."""
+    types = dict(df.dtypes)
+    return F.xxhash64(*[(F.col(c) + F.lit(0.0)) if types[c] in ("double", "float") else F.col(c)
+                        for c in columns])
+
+
 def duplicate_trip_rows(raw_landed: DataFrame) -> DataFrame:
     """Records seen more than once (all columns but the file equal), with copies and files.
 
-    Two partial-aggregated group-bys: per record and file, then per record, so
-    even a record repeated millions of times reaches one task as a few counters.
-    Grouping treats null as equal to null and NaN as equal to NaN.
+    Two passes keep the shuffle small: first only a 64-bit hash per row is
+    counted (partial aggregation, about 16 bytes per row cross the network),
+    then just the rows whose hash occurs twice or more are grouped exactly, so
+    a hash collision can add a candidate but never a wrong result. The
+    candidate hashes are checkpointed to the shared folder, size-checked and
+    broadcast. Grouping treats null as equal to null and NaN as equal to NaN.
     """
     record = [c for c in raw_landed.columns if c != "source_file"]
-    per_file = raw_landed.groupBy(*record, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    hashed = raw_landed.withColumn("_record_hash", _record_hash(raw_landed, record))
+    candidates = (hashed.groupBy("_record_hash").agg(F.count(F.lit(1)).alias("n"))
+                  .where(F.col("n") >= 2).select("_record_hash").checkpoint())
+    repeated = hashed.join(bounded_broadcast(candidates), "_record_hash", "left_semi")
+    per_file = repeated.groupBy(*record, "source_file").agg(F.count(F.lit(1)).alias("n"))
     per_record = per_file.groupBy(*record).agg(F.sum("n").alias("copies"),
                                                F.count(F.lit(1)).alias("files"))
     return per_record.where(F.col("copies") >= 2)

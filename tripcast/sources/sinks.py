@@ -45,10 +45,12 @@ def write_month_partitions(df: DataFrame, root: str, partition_column: str = "mo
 
     Dynamic partition overwrite stages new files and swaps whole partitions at
     commit, so a rerun over the same input is idempotent, other months stay
-    untouched, and a stopped run's staging files are never read back.
+    untouched, and a stopped run's staging files are never read back. There is
+    no shuffle: every task writes the months its input split holds (landed
+    files are monthly, so that is usually one), instead of funnelling each month
+    through a single task.
     """
-    (df.repartition(partition_column)
-       .write.mode("overwrite")
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_column)
        .parquet(root))
