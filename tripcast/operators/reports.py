@@ -143,7 +143,8 @@ def _pickup_zone_counts(fact: DataFrame, *keys: str, revenue: bool = False) -> D
 
 
 def _with_zone(counts: DataFrame, locations: DataFrame, key: str = "PULocationID") -> DataFrame:
-    dim = bounded_broadcast(locations.select("location_id", "borough", "zone_name", "service_zone"))
+    from tripcast.operators.star import keyed_by_location_id
+    dim = bounded_broadcast(keyed_by_location_id(locations).select("location_id", "borough", "zone_name", "service_zone"))
     return counts.join(dim, F.col(key) == F.col("location_id"), "inner")
 
 

@@ -129,9 +129,17 @@ def trips_with_fact_weather(fact: DataFrame, weather_fact: DataFrame) -> DataFra
     ).select(*FACT_TRIP_COLUMNS, "temperature", "precipitation", "weathercode")
 
 
+def keyed_by_location_id(locations: DataFrame) -> DataFrame:
+    """The location dimension keyed ``location_id``; a dimension still keyed by
+    the trip column name ``PULocationID`` is accepted and renamed."""
+    if "location_id" not in locations.columns and "PULocationID" in locations.columns:
+        return locations.withColumnRenamed("PULocationID", "location_id")
+    return locations
+
+
 def trips_with_pickup_zone(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Inner join of trip facts to the location dimension on the pickup zone."""
-    dim = bounded_broadcast(locations.select(*DIM_LOCATION_COLUMNS))
+    dim = bounded_broadcast(keyed_by_location_id(locations).select(*DIM_LOCATION_COLUMNS))
     return fact.select(*FACT_TRIP_COLUMNS).join(
         dim, F.col("PULocationID") == F.col("location_id"), "inner"
     ).select(*FACT_TRIP_COLUMNS, "borough", "zone_name", "service_zone")
