@@ -49,3 +49,18 @@ def test_dimension_keyed_by_trip_column_gives_the_same_summary(spark):
     by_trip_key = dim.withColumnRenamed("location_id", "PULocationID")
     expected = [tuple(r) for r in reports.borough_trip_summary(fact, dim).collect()]
     assert [tuple(r) for r in reports.borough_trip_summary(fact, by_trip_key).collect()] == expected
+
+
+def test_distinct_pairs_estimate_is_close_to_exact(spark, tables_mid):
+    from pyspark.sql import functions as F
+
+    from tripcast.plans import star
+    from tripcast.plans.inputs import trip_fact
+    got = {r["PULocationID"]: r for r in star.approx_distinct_od_pairs(spark, tables_mid).collect()}
+    fact = trip_fact(spark, tables_mid)
+    exact = {r[0]: r[1] for r in fact.groupBy("PULocationID")
+             .agg(F.countDistinct("DOLocationID")).collect()}
+    pairs = fact.select("PULocationID", "DOLocationID").distinct().count()
+    assert got[None]["trips"] == fact.count()
+    assert abs(got[None]["destinations"] - pairs) <= 0.05 * pairs
+    assert all(abs(got[z]["destinations"] - n) <= 0.05 * n for z, n in exact.items())

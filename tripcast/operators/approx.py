@@ -38,15 +38,22 @@ def approx_trip_quantiles(cleaned: DataFrame, measures=QUANTILE_MEASURES,
 
 
 def approx_distinct_od_pairs(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct destinations per pickup zone, plus a null-zone total row."""
+    """Estimated distinct destinations per pickup zone, plus a null-zone total row.
+
+    Pairs from different pickup zones never coincide, so the number of distinct
+    (pickup, drop-off) pairs is the sum of the zones' distinct destinations: the
+    total comes from the per-zone rows (one scan of the trips, reused), not
+    from a second sketch over all pairs.
+    """
     per_zone = fact.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("trips"),
         F.approx_count_distinct("DOLocationID", rsd).alias("destinations"))
-    total = fact.agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).alias("destinations"))
+    total = per_zone.agg(F.sum("trips").alias("trips"),
+                         F.sum("destinations").alias("destinations"))
     return per_zone.unionByName(
-        total.select(F.lit(None).cast("long").alias("PULocationID"), "trips", "destinations"))
+        total.select(F.lit(None).cast("long").alias("PULocationID"),
+                     F.col("trips").cast("long").alias("trips"),
+                     F.col("destinations").cast("long").alias("destinations")))
 
 
 def approx_zone_demand_percentiles(demand: DataFrame,
