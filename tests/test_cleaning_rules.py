@@ -105,3 +105,36 @@ def test_weekday_starts_monday_at_zero(spark):
 
 def test_identical_trips_are_both_kept(spark):
     assert clean(spark, [trip(), trip()]).count() == 2
+
+
+def test_exact_quantiles_match_interpolated_order_statistics(spark, monkeypatch):
+    import random
+
+    from tripcast.operators import quantiles
+    from tripcast.operators.quantiles import exact_quantiles
+
+    def no_fallback(*args, **kwargs):
+        raise AssertionError("bracket search fell back to the one-task percentile")
+
+    monkeypatch.setattr(quantiles.F, "percentile", no_fallback)
+    rng = random.Random(3)
+    values = [float(rng.randint(0, 400)) / 4 for _ in range(30000)] + [3.0] * 5000 + [10.0] * 3000
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
+    probs = [0.25, 0.5, 0.75, 0.01, 0.99]
+    got = exact_quantiles(df, ["x"], probs)["x"]
+    ordered = sorted(values)
+
+    def interpolated(p):
+        pos = p * (len(ordered) - 1)
+        lo, hi = int(pos // 1), -int(-pos // 1)
+        return ordered[lo] + (pos - lo) * (ordered[hi] - ordered[lo])
+
+    assert got == [interpolated(p) for p in probs]
+
+
+def test_exact_quantiles_small_inputs(spark):
+    from tripcast.operators.quantiles import exact_quantiles
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
+    assert exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])["x"] == [1.75, 2.5, 4.75]
+    empty = spark.createDataFrame([(None,)], "x double")
+    assert exact_quantiles(empty, ["x"], [0.5])["x"] == [None]

@@ -29,29 +29,31 @@ def time_category_counts(cleaned: DataFrame) -> DataFrame:
 def describe_trips(cleaned: DataFrame, measures=DESCRIBED_MEASURES) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per measure.
 
-    NaN counts as missing. One aggregation pass computes all 32 numbers; the
-    quartiles use Spark's exact ``percentile``, whose state is one counter per
-    distinct value (cents, seconds, hours), not per row.
+    NaN counts as missing. Moments and extremes come from one partial-aggregated
+    pass; the quartiles are exact order statistics found through bounded
+    brackets (:mod:`tripcast.operators.quantiles`), so no task ever holds a
+    whole column's distinct values. The result is eight rows of 4 numbers.
     """
+    from tripcast.operators.quantiles import exact_quantiles
+    values = cleaned.select(*[nan_to_null(F.col(m).cast("double")).alias(m) for m in measures])
     aggs = []
     for m in measures:
-        v = nan_to_null(F.col(m).cast("double"))
-        aggs += [F.count(v).cast("double").alias(f"{m}__count"),
-                 F.avg(v).alias(f"{m}__mean"),
-                 F.stddev_samp(v).alias(f"{m}__std"),
-                 F.min(v).alias(f"{m}__min"),
-                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{m}__q"),
-                 F.max(v).alias(f"{m}__max")]
-    one = cleaned.agg(*aggs)
-
-    def stat(m, s):
+        aggs += [F.count(m).cast("double").alias(f"{m}__count"), F.avg(m).alias(f"{m}__mean"),
+                 F.stddev_samp(m).alias(f"{m}__std"), F.min(m).alias(f"{m}__min"),
+                 F.max(m).alias(f"{m}__max")]
+    moments = values.agg(*aggs).first()
+    quartiles = exact_quantiles(values, list(measures), [0.25, 0.5, 0.75])
+    rows = []
+    for s in STATISTICS:
         if s in ("25%", "50%", "75%"):
-            return F.col(f"{m}__q").getItem(("25%", "50%", "75%").index(s))
-        return F.col(f"{m}__{s}")
-
-    rows = F.array(*[F.struct(F.lit(s).alias("statistic"),
-                              *[stat(m, s).alias(m) for m in measures]) for s in STATISTICS])
-    return one.select(F.inline(rows))
+            i = ("25%", "50%", "75%").index(s)
+            rows.append((s, *[quartiles[m][i] for m in measures]))
+        else:
+            rows.append((s, *[moments[f"{m}__{s}"] for m in measures]))
+    schema = "statistic string, " + ", ".join(f"{m} double" for m in measures)
+    return cleaned.sparkSession.createDataFrame(
+        [tuple(None if v is None else (v if isinstance(v, str) else float(v)) for v in r) for r in rows],
+        schema)
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:

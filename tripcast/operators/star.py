@@ -75,7 +75,7 @@ def number_hours(hours: DataFrame) -> DataFrame:
     offsets = per_date.select("pickup_date",
                               F.coalesce(F.sum("n").over(running), F.lit(0)).alias("offset"))
     within = F.row_number().over(Window.partitionBy("pickup_date").orderBy("pickup_hour"))
-    return (hours.join(F.broadcast(offsets), "pickup_date")
+    return (hours.join(bounded_broadcast(offsets), "pickup_date")
                  .select((F.col("offset") + within).cast("long").alias("time_id"),
                          "pickup_date", "pickup_hour"))
 

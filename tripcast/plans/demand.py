@@ -16,6 +16,16 @@ from tripcast.sources import export_locale_csv, path_exists, replace_parquet
 # application reuse the fitted trees instead of training again.
 _FITTED: dict[str, PipelineModel] = {}
 
+# Training rows per task. The demand table is small next to the trips, so the
+# adaptive planner tends to pack it into one partition; spreading it lets every
+# tree level's histogram pass use the cluster's cores.
+ROWS_PER_TRAINING_PARTITION = 5_000
+
+
+def training_partitions(spark: SparkSession, rows: int) -> int:
+    wanted = -(-rows // ROWS_PER_TRAINING_PARTITION)
+    return max(1, min(spark.sparkContext.defaultParallelism, wanted))
+
 
 def model_path(spark: SparkSession, tables_dir: str) -> str:
     return out_dir(spark, tables_dir, "models/demand_gbt")
@@ -64,6 +74,7 @@ def train_on(demand_rows: DataFrame, work_path: str, path: str,
     spark = demand_rows.sparkSession
     rows = materialise_split(demand_rows, work_path)
     train = rows.where(~F.col("is_test"))
+    train = train.repartition(training_partitions(spark, rows.count()))
     fitted = model.fit_demand_model(train, **gbt_params)
     model.save_model(fitted, path)
     _FITTED[path] = fitted
