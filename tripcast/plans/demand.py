@@ -128,9 +128,21 @@ def model_save_load_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
                        "prediction_before", "prediction_after")
 
 
+def demand_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The demand table: read back from the copy training wrote in this
+    application when there is one, else computed from the trips."""
+    path = out_dir(spark, tables_dir, "demand_split")
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path).select(
+            "pickup_date", "pickup_hour", "location_id", "total_demand",
+            "temperature", "precipitation", "weathercode", "day_of_week")
+    return hourly_demand(spark, tables_dir)
+
+
 def predicted_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = hourly_demand(spark, tables_dir)
-    return model.predict(demand_model(spark, tables_dir), rows).select(
+    fitted = demand_model(spark, tables_dir)
+    rows = demand_rows(spark, tables_dir)
+    return model.predict(fitted, rows).select(
         "pickup_date", "pickup_hour", "location_id", "total_demand", "predicted_demand")
 
 
