@@ -54,6 +54,8 @@ CASES = [
     (star.rolling_24h_zone_demand, star.ROLLING_24H_ZONE_DEMAND_SQL),
     (star.citywide_hourly_trips, star.CITYWIDE_HOURLY_TRIPS_SQL),
     (star.demand_by_weather_condition, star.DEMAND_BY_WEATHER_CONDITION_SQL),
+    (star.corridor_speed_profile, star.CORRIDOR_SPEED_PROFILE_SQL),
+    (star.demand_by_temperature_band, star.DEMAND_BY_TEMPERATURE_BAND_SQL),
     (demand.report_demand_rows, demand.HOURLY_DEMAND_SQL),
     (demand.first_quarter_trips, demand.FIRST_QUARTER_TRIPS_SQL),
     (demand.demand_feature_rows, demand.DEMAND_FEATURE_ROWS_SQL),

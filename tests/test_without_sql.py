@@ -124,3 +124,24 @@ def test_command_line_lists_the_batch_jobs():
     names = jobs()
     assert {"clean_trips", "build_star_schema", "run_all_stages", "stream_clean_trips"} <= set(names)
     assert "trip_stream" not in names
+
+
+def test_fare_anomalies_against_brute_force_fences(spark, tables_mid):
+    got = star.fare_anomaly_report(spark, tables_mid).collect()
+    rows = [r for r in trip_fact(spark, tables_mid).select(
+        "PULocationID", "DOLocationID", "fare_amount", "trip_distance").collect()
+        if r[3] == r[3] and r[3] > 0]
+    by_pair = {}
+    for r in rows:
+        by_pair.setdefault((r[0], r[1]), []).append(r[2] / r[3])
+    flagged_pairs = {(r["PULocationID"], r["DOLocationID"]) for r in got}
+    for r in got:
+        values = sorted(by_pair[(r["PULocationID"], r["DOLocationID"])])
+        n = len(values)
+        assert r["corridor_trips"] == n and n >= 20
+        for q, col in ((0.25, "q1"), (0.75, "q3")):
+            below, upto = sum(v < r[col] for v in values), sum(v <= r[col] for v in values)
+            assert below - 0.001 * n - 1 <= q * n <= upto + 0.001 * n + 1
+        iqr = r["q3"] - r["q1"]
+        assert r["fare_per_mile"] < r["q1"] - 3 * iqr or r["fare_per_mile"] > r["q3"] + 3 * iqr
+    assert all(len(by_pair[p]) >= 20 for p in flagged_pairs)

@@ -93,3 +93,63 @@ def demand_by_weather_condition(citywide: DataFrame) -> DataFrame:
     return (citywide.groupBy(condition.alias("condition"))
             .agg(F.count(F.lit(1)).alias("hours"), F.sum("trips").alias("trips"))
             .withColumn("avg_trips_per_hour", F.col("trips") / F.col("hours")))
+
+
+def corridor_speed_profile(fact: DataFrame) -> DataFrame:
+    """Per (pickup zone, drop-off zone, pickup hour): trips, mean minutes and mean speed.
+
+    ``avg_mph`` is total miles over total hours of the corridor's trips whose
+    distance is a number (NaN distances are left out of both sums), so long
+    trips weigh in proportion to their time. Slow corridors show up as low mph
+    at busy hours.
+    """
+    finite = ~F.isnan("trip_distance")
+    return (fact.groupBy("PULocationID", "DOLocationID", "pickup_hour")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.avg("trip_duration").alias("avg_duration"),
+                 F.sum(F.when(finite, F.col("trip_distance"))).alias("_miles"),
+                 F.sum(F.when(finite, F.col("trip_duration"))).alias("_minutes"))
+            .select("PULocationID", "DOLocationID", "pickup_hour", "trips", "avg_duration",
+                    F.try_divide(F.col("_miles") * F.lit(60.0), F.col("_minutes")).alias("avg_mph")))
+
+
+TEMPERATURE_BAND_WIDTH = 5.0
+
+
+def demand_by_temperature_band(citywide: DataFrame, width: float = TEMPERATURE_BAND_WIDTH) -> DataFrame:
+    """Citywide trips per hour by temperature band (lower edge in degrees C; null
+    for hours without a reading)."""
+    band = F.floor(F.col("temperature") / F.lit(width)) * F.lit(width)
+    return (citywide.groupBy(band.cast("double").alias("temperature_band"))
+            .agg(F.count(F.lit(1)).alias("hours"), F.sum("trips").alias("trips"))
+            .withColumn("avg_trips_per_hour", F.col("trips") / F.col("hours")))
+
+
+def fare_anomaly_report(fact: DataFrame, fence: float = 3.0, min_trips: int = 20,
+                        accuracy: int = 10_000) -> DataFrame:
+    """Trips whose dollars per mile lie outside their corridor's usual range.
+
+    Per (pickup, drop-off) corridor with at least ``min_trips`` trips of
+    positive, finite distance, the first and third quartiles of fare per mile
+    (approximate, rank error 1 / accuracy) set fences ``fence`` interquartile
+    ranges beyond them; trips outside the fences are returned with the
+    corridor's quartiles. Corridors number at most zones squared, so their
+    statistics are broadcast to the trips after a size check.
+    """
+    rate = F.col("fare_amount") / F.col("trip_distance")
+    priced = fact.where(~F.isnan("trip_distance") & (F.col("trip_distance") > 0)).withColumn(
+        "fare_per_mile", rate)
+    corridors = (priced.groupBy("PULocationID", "DOLocationID")
+                 .agg(F.count(F.lit(1)).alias("corridor_trips"),
+                      F.percentile_approx("fare_per_mile", [0.25, 0.75], accuracy).alias("q"))
+                 .where(F.col("corridor_trips") >= min_trips)
+                 .select("PULocationID", "DOLocationID", "corridor_trips",
+                         F.col("q").getItem(0).alias("q1"), F.col("q").getItem(1).alias("q3")))
+    iqr = F.col("q3") - F.col("q1")
+    joined = priced.join(bounded_broadcast(corridors), ["PULocationID", "DOLocationID"], "inner")
+    outside = ((F.col("fare_per_mile") < F.col("q1") - F.lit(fence) * iqr)
+               | (F.col("fare_per_mile") > F.col("q3") + F.lit(fence) * iqr))
+    return joined.where(outside).select(
+        "tpep_pickup_datetime", "tpep_dropoff_datetime", "pickup_date", "pickup_hour",
+        "PULocationID", "DOLocationID", "trip_distance", "fare_amount", "trip_duration",
+        "fare_per_mile", "corridor_trips", "q1", "q3")

@@ -246,6 +246,18 @@ def demand_by_weather_condition(spark: SparkSession, tables_dir: str) -> DataFra
     return analytics.demand_by_weather_condition(citywide_hourly_trips(spark, tables_dir))
 
 
+def corridor_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.corridor_speed_profile(trip_fact(spark, tables_dir))
+
+
+def fare_anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.fare_anomaly_report(trip_fact(spark, tables_dir))
+
+
+def demand_by_temperature_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.demand_by_temperature_band(citywide_hourly_trips(spark, tables_dir))
+
+
 def approx_distinct_od_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_od_pairs(trip_fact(spark, tables_dir))
 
@@ -396,3 +408,17 @@ SELECT CASE WHEN precipitation > 0 THEN 'wet' WHEN precipitation = 0 THEN 'dry'
        CAST(sum(trips) AS DOUBLE) / count(*) AS avg_trips_per_hour
 FROM citywide GROUP BY 1
 """
+
+CORRIDOR_SPEED_PROFILE_SQL = with_ctes(_STAR, """
+SELECT PULocationID, DOLocationID, pickup_hour, count(*) AS trips,
+       avg(trip_duration) AS avg_duration,
+       sum(trip_distance) FILTER (WHERE lower(CAST(trip_distance AS VARCHAR)) <> 'nan') * 60.0
+         / sum(trip_duration) FILTER (WHERE lower(CAST(trip_distance AS VARCHAR)) <> 'nan') AS avg_mph
+FROM fact_taxi_trip GROUP BY 1, 2, 3
+""")
+
+DEMAND_BY_TEMPERATURE_BAND_SQL = CITYWIDE_HOURLY_TRIPS_SQL.replace("WITH ", "WITH citywide AS (WITH ", 1).rstrip() + """)
+SELECT CAST(floor(temperature / 5.0) * 5.0 AS DOUBLE) AS temperature_band, count(*) AS hours,
+       CAST(sum(trips) AS BIGINT) AS trips, CAST(sum(trips) AS DOUBLE) / count(*) AS avg_trips_per_hour
+FROM citywide GROUP BY 1
+"""
