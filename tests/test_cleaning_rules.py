@@ -121,7 +121,7 @@ def test_exact_quantiles_match_interpolated_order_statistics(spark, monkeypatch)
     values = [float(rng.randint(0, 400)) / 4 for _ in range(30000)] + [3.0] * 5000 + [10.0] * 3000
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(7)
     probs = [0.25, 0.5, 0.75, 0.01, 0.99]
-    got = exact_quantiles(df, ["x"], probs)["x"]
+    got = exact_quantiles(df, ["x"], probs)[0]["x"]
     ordered = sorted(values)
 
     def interpolated(p):
@@ -135,6 +135,6 @@ def test_exact_quantiles_match_interpolated_order_statistics(spark, monkeypatch)
 def test_exact_quantiles_small_inputs(spark):
     from tripcast.operators.quantiles import exact_quantiles
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "x double")
-    assert exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])["x"] == [1.75, 2.5, 4.75]
+    assert exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])[0]["x"] == [1.75, 2.5, 4.75]
     empty = spark.createDataFrame([(None,)], "x double")
-    assert exact_quantiles(empty, ["x"], [0.5])["x"] == [None]
+    assert exact_quantiles(empty, ["x"], [0.5])[0]["x"] == [None]

@@ -17,16 +17,23 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 100_000
+SKETCH_ACCURACY = 10_000
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
-                    accuracy: int = SKETCH_ACCURACY) -> dict[str, list[float | None]]:
-    """Quantiles at ``probs`` of each (non-null) column, interpolated at p * (n - 1)."""
+                    accuracy: int = SKETCH_ACCURACY, extra=()):
+    """Quantiles at ``probs`` of each (non-null) column, interpolated at p * (n - 1).
+
+    Two scans: the first computes counts and sketch brackets, together with any
+    ``extra`` aggregate columns (returned as the second element, a Row); the
+    second histograms each bracket, with the values below it folded into one
+    null-valued row that sorts first, so a running sum gives exact ranks.
+    """
     eps = 1.0 / accuracy
     edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-3 * eps, 3 * eps)})
     first = df.agg(*[F.count(c).alias(f"{c}__n") for c in columns],
-                   *[F.percentile_approx(c, edges, accuracy).alias(f"{c}__e") for c in columns]).first()
+                   *[F.percentile_approx(c, edges, accuracy).alias(f"{c}__e") for c in columns],
+                   *extra).first()
     n = {c: first[f"{c}__n"] for c in columns}
     edge = {c: dict(zip(edges, first[f"{c}__e"] or [])) for c in columns}
 
@@ -40,20 +47,20 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
             hi = edge[c][min(1.0, max(0.0, p + 3 * eps))]
             brackets[(c, p)] = (lo, hi)
     if not brackets:
-        return {c: [None] * len(probs) for c in columns}
+        return {c: [None] * len(probs) for c in columns}, first
     keys = list(brackets)
 
-    below = df.agg(*[F.count_if(F.col(c) < F.lit(lo)).alias(f"b{i}")
-                     for i, ((c, _), (lo, _hi)) in enumerate(brackets.items())]).first()
-    tags = F.array(*[F.when((F.col(c) >= F.lit(lo)) & (F.col(c) <= F.lit(hi)),
+    none = F.lit(None).cast("double")
+    tags = F.array(*[F.when(F.col(c) < F.lit(lo), F.struct(F.lit(i).alias("k"), none.alias("v")))
+                      .when(F.col(c) <= F.lit(hi),
                             F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")))
                      for i, ((c, _), (lo, hi)) in enumerate(brackets.items())])
     hist = (df.select(F.explode(tags).alias("t")).where(F.col("t").isNotNull())
               .groupBy(F.col("t.k").alias("k"), F.col("t.v").alias("v"))
               .agg(F.count(F.lit(1)).alias("c")))
-    offsets = F.create_map(*[x for i in range(len(keys)) for x in (F.lit(i), F.lit(below[f"b{i}"]))])
-    w = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = hist.withColumn("end", offsets[F.col("k")] + F.sum("c").over(w))
+    w = (Window.partitionBy("k").orderBy(F.asc_nulls_first("v"))
+         .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = hist.withColumn("end", F.sum("c").over(w)).where(F.col("v").isNotNull())
     # ranks wanted per bracket: floor and ceil of p * (n - 1), 0-based
     wanted = []
     for i, (c, p) in enumerate(keys):
@@ -61,7 +68,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         for r in {math.floor(pos), math.ceil(pos)}:
             wanted.append((i, r))
     want = F.array(*[F.struct(F.lit(i).alias("k"), F.lit(r).cast("long").alias("r")) for i, r in wanted])
-    hits = (ranked.select("k", "v", (F.col("end") - F.col("c")).alias("start"), "end", F.explode(want).alias("w"))
+    hits = (ranked.select("k", "v", (F.col("end") - F.col("c")).alias("start"), "end",
+                          F.explode(want).alias("w"))
                   .where((F.col("w.k") == F.col("k")) & (F.col("w.r") >= F.col("start"))
                          & (F.col("w.r") < F.col("end")))
                   .select("k", F.col("w.r").alias("r"), "v").collect())
@@ -89,4 +97,4 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         row = df.agg(*[F.percentile(c, list(probs)).alias(c) for c in fallback]).first()
         for c in fallback:
             out[c] = list(row[c])
-    return out
+    return out, first

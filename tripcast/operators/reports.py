@@ -41,8 +41,7 @@ def describe_trips(cleaned: DataFrame, measures=DESCRIBED_MEASURES) -> DataFrame
         aggs += [F.count(m).cast("double").alias(f"{m}__count"), F.avg(m).alias(f"{m}__mean"),
                  F.stddev_samp(m).alias(f"{m}__std"), F.min(m).alias(f"{m}__min"),
                  F.max(m).alias(f"{m}__max")]
-    moments = values.agg(*aggs).first()
-    quartiles = exact_quantiles(values, list(measures), [0.25, 0.5, 0.75])
+    quartiles, moments = exact_quantiles(values, list(measures), [0.25, 0.5, 0.75], extra=aggs)
     rows = []
     for s in STATISTICS:
         if s in ("25%", "50%", "75%"):
