@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions import month_key, nan_to_null
+from tripcast.functions import file_month, month_key, nan_to_null
 from tripcast.operators.joins import bounded_broadcast
+from tripcast.operators.quantiles import exact_quantiles
+from tripcast.operators.star import keyed_by_location_id
 
 DESCRIBED_MEASURES = ("trip_distance", "fare_amount", "trip_duration", "pickup_hour")
 STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
@@ -34,7 +36,6 @@ def describe_trips(cleaned: DataFrame, measures=DESCRIBED_MEASURES) -> DataFrame
     brackets (:mod:`tripcast.operators.quantiles`), so no task ever holds a
     whole column's distinct values. The result is eight rows of 4 numbers.
     """
-    from tripcast.operators.quantiles import exact_quantiles
     values = cleaned.select(*[nan_to_null(F.col(m).cast("double")).alias(m) for m in measures])
     aggs = []
     for m in measures:
@@ -62,7 +63,6 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
 
 def scan_landed_files(raw_landed: DataFrame) -> DataFrame:
     """Per landed file: its month, rows, pickup range and null pickups."""
-    from tripcast.functions import file_month
     pickup = F.col("tpep_pickup_datetime")
     return (raw_landed.groupBy("source_file")
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -144,7 +144,6 @@ def _pickup_zone_counts(fact: DataFrame, *keys: str, revenue: bool = False) -> D
 
 
 def _with_zone(counts: DataFrame, locations: DataFrame, key: str = "PULocationID") -> DataFrame:
-    from tripcast.operators.star import keyed_by_location_id
     dim = bounded_broadcast(keyed_by_location_id(locations).select("location_id", "borough", "zone_name", "service_zone"))
     return counts.join(dim, F.col(key) == F.col("location_id"), "inner")
 

@@ -11,7 +11,7 @@ from tripcast.plans.inputs import (LANDED_SQL, ingested, landed_records, log, ou
 from pyspark.sql import types as T
 
 from tripcast.schemas import CORE_TRIP_COLUMNS, TRIP_RECORDS
-from tripcast.sources import write_month_partitions
+from tripcast.sources import path_exists, write_month_partitions
 
 INGESTED_COLUMNS = (*CORE_TRIP_COLUMNS, "month")
 
@@ -51,7 +51,6 @@ def ingest_new_months(spark: SparkSession, tables_dir: str, months=("2025-06",),
                       root: str | None = None) -> DataFrame:
     """Reload the landed files of ``months`` into an existing ingested dataset."""
     root = root or out_dir(spark, tables_dir, "taxi_processed")
-    from tripcast.sources import path_exists
     if not path_exists(spark, root):
         ingest_months(ingested(spark, tables_dir), root)
     rows = ingest_months(ingested(spark, tables_dir), root, set(months))

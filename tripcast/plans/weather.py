@@ -12,8 +12,8 @@ from tripcast.sources import latest_snapshot, read_snapshot, replace_parquet, wr
 
 
 def flatten_weather_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = weather_rows(spark, tables_dir)
-    return rows
+    """One row per saved response and hour of its hourly arrays."""
+    return weather_rows(spark, tables_dir)
 
 
 def merge_weather_table(spark: SparkSession, flat: DataFrame, root: str) -> DataFrame:
