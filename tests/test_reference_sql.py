@@ -6,6 +6,8 @@ import os
 import pytest
 
 from tripcast.plans import cleaning, demand, ingest, star, weather
+from tripcast.streaming import trips as stream_trips
+from tripcast.streaming import weather as stream_weather
 from tests.compare import assert_matches
 from tests.conftest import data_root
 
@@ -61,6 +63,9 @@ CASES = [
     (demand.demand_feature_rows, demand.DEMAND_FEATURE_ROWS_SQL),
     (demand.split_demand_rows, demand.DEMAND_SPLIT_SQL),
     (demand.prepare_scoring_input, demand.SCORING_INPUT_SQL),
+    (stream_trips.stream_clean_trips, stream_trips.STREAMED_CLEAN_TRIPS_SQL),
+    (stream_trips.stream_hourly_zone_demand, stream_trips.STREAMED_HOURLY_ZONE_COUNTS_SQL),
+    (stream_weather.stream_weather_upsert, weather.CURRENT_WEATHER_SQL),
 ]
 
 DATASETS = [d for d in ("sf0.01", "odd") if os.path.isdir(os.path.join(data_root(), d))]

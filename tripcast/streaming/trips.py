@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import hour_start
 from tripcast.operators import cleaning
-from tripcast.plans.inputs import out_dir
+from tripcast.plans.cleaning import CLEANED_TRIPS_SQL
+from tripcast.plans.inputs import CLEANED_SQL, LANDED_SQL, out_dir, with_ctes
 from tripcast.schemas import TRIP_RECORDS
 from tripcast.sources import landed_trips
 from tripcast.streaming.sources import file_stream, run_until_caught_up
@@ -130,3 +131,14 @@ def stream_late_trips_with_watermark(spark: SparkSession, tables_dir: str,
                                     f"{root}/_checkpoint")
     run_until_caught_up(query)
     return spark.read.parquet(f"{root}/counts")
+
+
+# ------------------------------------------------------------ reference SQL
+
+# After the whole stream the cleaned table holds exactly the batch-cleaned rows.
+STREAMED_CLEAN_TRIPS_SQL = CLEANED_TRIPS_SQL
+
+STREAMED_HOURLY_ZONE_COUNTS_SQL = with_ctes(LANDED_SQL + "," + CLEANED_SQL, """
+SELECT PULocationID, date_trunc('hour', tpep_pickup_datetime) AS hour_start, count(*) AS trips
+FROM cleaned GROUP BY 1, 2
+""")
