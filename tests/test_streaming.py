@@ -81,3 +81,30 @@ def test_weather_upsert_in_reverse_fetch_order(spark, tables_small, scratch):
     got = read_snapshot(spark, table).select(*weather.CURRENT_WEATHER_COLUMNS)
     flat = flatten_weather_responses(read_table(spark, tables_small, "weather_responses"))
     assert rows_of(got) == rows_of(weather.current_hourly_weather(flat))
+
+
+def test_clock_error_does_not_make_later_trips_late(spark, scratch):
+    import datetime as dt
+
+    from tripcast.streaming.trips import finalised_hourly_counts
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    name = "landing/yellow/yellow_tripdata_2025-01.parquet"
+
+    def trips(*pickups):
+        return [(name, 2, p, p + dt.timedelta(minutes=10), 1.0, 2.0, 10, 20, 1, 9.0, 1.0, 11.0)
+                for p in pickups]
+
+    batches = [trips(dt.datetime(2025, 1, 10, 8, 5), dt.datetime(2027, 1, 5, 8, 0)),
+               trips(dt.datetime(2025, 1, 10, 9, 30), dt.datetime(2025, 1, 12, 7, 0))]
+    for i, rows in enumerate(batches):
+        out = os.path.join(scratch, f"b{i}")
+        spark.createDataFrame(rows, TRIP_RECORDS).coalesce(1).write.parquet(out)
+        part = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(out, part), os.path.join(landing, f"batch-{i}.parquet"))
+        time.sleep(0.05)
+    sink, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
+    run_until_caught_up(finalised_hourly_counts(
+        file_stream(spark, landing, TRIP_RECORDS, "*.parquet", 1), sink, ck))
+    got = {(r["hour_start"], r["trips"]) for r in spark.read.parquet(sink).collect()}
+    assert got == {(dt.datetime(2025, 1, 10, 8), 1), (dt.datetime(2025, 1, 10, 9), 1)}

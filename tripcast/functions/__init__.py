@@ -4,6 +4,7 @@ from tripcast.functions.columns import (
     FILE_MONTH_PATTERN,
     TIME_CATEGORY_LABELS,
     TRIP_CATEGORY_LABELS,
+    before_named_month_end,
     date_key,
     day_of_week,
     epoch_seconds,
@@ -25,6 +26,7 @@ __all__ = [
     "FILE_MONTH_PATTERN",
     "TIME_CATEGORY_LABELS",
     "TRIP_CATEGORY_LABELS",
+    "before_named_month_end",
     "date_key",
     "day_of_week",
     "epoch_seconds",

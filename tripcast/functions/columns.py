@@ -123,3 +123,17 @@ def seeded_fraction(seed: int, *keys: Column | str) -> Column:
     """
     text = F.concat_ws(":", F.lit(str(seed)), *[col(k).cast("string") for k in keys])
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+
+
+# The month a landed file is named for, also for re-landed copies such as
+# 'yellow_tripdata_2025-02 (1).parquet'.
+NAMED_MONTH_PATTERN = r"yellow_tripdata_(\d{4}-\d{2})"
+
+
+def before_named_month_end(pickup: Column | str, path: Column | str, allowance_hours: int = 24) -> Column:
+    """False for pickups later than the end of the month the file is named for,
+    plus an allowance: meter clock errors, not trips. True when the name has no month."""
+    named = F.regexp_extract(col(path), NAMED_MONTH_PATTERN, 1)
+    month_end = F.add_months(F.try_to_date(F.concat(named, F.lit("-01")), "yyyy-MM-dd"), 1)
+    limit = F.timestamp_add("HOUR", F.lit(allowance_hours), month_end.cast("timestamp_ntz"))
+    return F.coalesce(col(pickup) < limit, F.lit(True))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.functions import hour_start
+from tripcast.functions import before_named_month_end, hour_start
 from tripcast.operators import cleaning
 from tripcast.plans.cleaning import CLEANED_TRIPS_SQL
 from tripcast.plans.inputs import CLEANED_SQL, LANDED_SQL, out_dir, with_ctes
@@ -104,13 +104,20 @@ def stream_hourly_zone_demand(spark: SparkSession, tables_dir: str,
 
 
 def finalised_hourly_counts(raw_stream: DataFrame, sink: str, checkpoint: str,
-                            lateness: str = "2 hours"):
+                            lateness: str = "2 hours", future_allowance_hours: int | None = 24):
     """Start a query emitting each zone-hour's count once the watermark passes the hour.
 
     The watermark trails the latest pickup seen by ``lateness``; trips older
     than it are dropped, and an hour's row is appended once and never changed.
-    The file sink's commit log makes the output exactly-once across restarts.
+    Pickups dated after the end of their file's named month (plus
+    ``future_allowance_hours``; None turns the guard off) are meter clock
+    errors: left in, one of them would move the watermark years ahead and turn
+    every later on-time trip into a late one. The file sink's commit log makes
+    the output exactly-once across restarts.
     """
+    if future_allowance_hours is not None:
+        raw_stream = raw_stream.where(before_named_month_end(
+            "tpep_pickup_datetime", "source_file", future_allowance_hours))
     clean = cleaning.clean_trips(landed_trips(raw_stream))
     event = F.col("tpep_pickup_datetime").cast("timestamp")
     counts = (clean.withColumn("event_time", event)
