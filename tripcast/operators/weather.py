@@ -87,3 +87,22 @@ def weather_gap_hours(flat: DataFrame, first: str = "2025-01-01 00:00",
     missing = period.join(covered, "datetime", "left_anti")
     return missing.select("datetime", date_key("datetime").alias("weather_date"),
                           hour_of_day("datetime").alias("weather_hour"))
+
+
+def requested_period(responses: DataFrame) -> DataFrame:
+    """One row: the first and last whole hour of the dates the responses asked for."""
+    return responses.agg(
+        F.to_timestamp_ntz(F.concat(F.min("start_date"), F.lit(" 00:00"))).alias("first_hour"),
+        F.to_timestamp_ntz(F.concat(F.max("end_date"), F.lit(" 23:00"))).alias("last_hour"))
+
+
+def gap_hours_in_requested_period(responses: DataFrame, flat: DataFrame) -> DataFrame:
+    """Hours of the requested period that no response covers."""
+    period = requested_period(responses)
+    n = F.timestamp_diff("HOUR", F.col("first_hour"), F.col("last_hour"))
+    hours = period.select(F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long"))).alias("i"),
+                          "first_hour").select(
+        F.timestamp_add("HOUR", F.col("i"), F.col("first_hour")).alias("datetime"))
+    missing = hours.join(flat.select("datetime").distinct(), "datetime", "left_anti")
+    return missing.select("datetime", date_key("datetime").alias("weather_date"),
+                          hour_of_day("datetime").alias("weather_hour"))

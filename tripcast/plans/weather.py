@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.operators import star, weather
 from tripcast.plans.inputs import (ENRICHED_SQL, LANDED_SQL, WEATHER_ROWS_SQL, cleaned,
-                                   current_weather, enriched, log, out_dir, weather_rows,
-                                   with_ctes)
-from tripcast.sources import latest_snapshot, read_snapshot, replace_parquet, write_snapshot
+                                   current_weather, enriched, log, out_dir, session,
+                                   weather_rows, with_ctes)
+from tripcast.sources import (latest_snapshot, read_snapshot, read_table, replace_parquet,
+                              write_snapshot)
 
 
 def flatten_weather_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +40,9 @@ def weather_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_gap_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weather.weather_gap_hours(weather_rows(spark, tables_dir))
+    """Hours between the first requested date and the last that no response holds."""
+    responses = read_table(session(spark), tables_dir, "weather_responses")
+    return weather.gap_hours_in_requested_period(responses, weather_rows(spark, tables_dir))
 
 
 def enrich_trips_with_weather(spark: SparkSession, tables_dir: str,
