@@ -82,22 +82,23 @@ def refresh_star(spark: SparkSession, enriched_trips: DataFrame, weather_now: Da
     equals a full rebuild over the current input, and a repeat changes nothing.
     """
     months = sorted(months)
+    fact_table = f"`{database}`.`fact_taxi_trip`"
     new_rows = star.fact_taxi_trip(enriched_trips.where(F.col("month").isin(*months)), keep=("month",))
-    for name, df in (("fact_taxi_trip", new_rows),
-                     (TRIP_HOURS, None)):
-        table = f"`{database}`.`{name}`"
-        if df is None:
-            fact_now = spark.table(f"`{database}`.`fact_taxi_trip`")
-            df = (fact_now.where(F.col("month").isin(*months))
-                  .select("pickup_date", "pickup_hour", "month").distinct())
-        cols = spark.table(table).columns
-        (df.select(*cols).write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").insertInto(table))
-        spark.sql(f"REFRESH TABLE {table}")
+    _overwrite_partitions(spark, new_rows, fact_table)
+    hours = (spark.table(fact_table).where(F.col("month").isin(*months))
+             .select("pickup_date", "pickup_hour", "month").distinct())
+    _overwrite_partitions(spark, hours, f"`{database}`.`{TRIP_HOURS}`")
     _rebuild_from_hours(spark, database, root, weather_now, location_dim)
     return star_table_counts(spark, database)
 
 
+def _overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Replace the month partitions of ``table`` that ``df`` holds rows for."""
+    (df.select(*spark.table(table).columns).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").insertInto(table))
+    spark.sql(f"REFRESH TABLE {table}")
+
+
 def star_table_counts(spark: SparkSession, database: str) -> DataFrame:
     rows = [(name, spark.table(f"`{database}`.`{name}`").count()) for name in STAR_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count long")
