@@ -64,3 +64,25 @@ def test_incremental_refresh_equals_full_rebuild(spark, tables_small, scratch):
         full = spark.table(f"{full_db}.{name}")
         inc = spark.table(f"{inc_db}.{name}").select(*full.columns)
         assert rows_of(full) == rows_of(inc), name
+
+
+def test_reloading_a_month_takes_its_new_rows_and_keeps_the_rest(spark, tables_small, scratch):
+    trips = ingested(spark, tables_small)
+    root = os.path.join(scratch, "processed")
+    ingest_months(trips, root)
+    # The input changes afterwards: January and June each lose about half their rows.
+    changed = trips.where(~F.col("month").isin("2025-01", "2025-06")).unionByName(
+        trips.where(F.col("month").isin("2025-01", "2025-06")).sample(fraction=0.5, seed=5))
+    ingest_months(changed, root, {"2025-06"})
+    got = read_ingested(spark, root)
+    expected = (trips.where((F.col("month") != "2025-06") | F.col("month").isNull())
+                .unionByName(changed.where(F.col("month") == "2025-06")))
+    assert rows_of(got) == rows_of(expected)
+
+
+def test_quarantine_and_clean_rows_add_up_to_the_input(spark, tables_mid):
+    from tripcast.plans import cleaning
+    total = ingested(spark, tables_mid).count()
+    kept = cleaning.drop_anomalous_trips(spark, tables_mid).count()
+    rejected = cleaning.quarantine_rejected_trips(spark, tables_mid).count()
+    assert kept + rejected == total

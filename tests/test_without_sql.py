@@ -145,3 +145,10 @@ def test_fare_anomalies_against_brute_force_fences(spark, tables_mid):
         iqr = r["q3"] - r["q1"]
         assert r["fare_per_mile"] < r["q1"] - 3 * iqr or r["fare_per_mile"] > r["q3"] + 3 * iqr
     assert all(len(by_pair[p]) >= 20 for p in flagged_pairs)
+
+
+def test_rerunning_the_scoring_stream_adds_nothing(spark, tables_small, scratch):
+    root = os.path.join(scratch, "scores")
+    first = scoring.stream_score_requests(spark, tables_small, root).count()
+    second = scoring.stream_score_requests(spark, tables_small, root).count()
+    assert first == second == scoring_requests(spark, tables_small).count()
