@@ -108,3 +108,24 @@ def test_clock_error_does_not_make_later_trips_late(spark, scratch):
         file_stream(spark, landing, TRIP_RECORDS, "*.parquet", 1), sink, ck))
     got = {(r["hour_start"], r["trips"]) for r in spark.read.parquet(sink).collect()}
     assert got == {(dt.datetime(2025, 1, 10, 8), 1), (dt.datetime(2025, 1, 10, 9), 1)}
+
+
+def test_landed_file_stream_tags_rows_with_their_file(spark, scratch):
+    import datetime as dt
+
+    from tripcast.schemas import LANDED_FILE
+    from tripcast.streaming.sources import landed_file_stream
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    row = (2, dt.datetime(2025, 2, 3, 8, 0), dt.datetime(2025, 2, 3, 8, 20), 1.0, 2.5,
+           10, 20, 1, 12.0, 1.0, 14.0)
+    for name in ("yellow_tripdata_2025-02.parquet", "yellow_tripdata_2025-02 (1).parquet",
+                 "yellow_tripdata_2025-03.parquet.tmp"):
+        out = os.path.join(scratch, "w", name)
+        spark.createDataFrame([row], LANDED_FILE).coalesce(1).write.parquet(out)
+        part = [f for f in os.listdir(out) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(out, part), os.path.join(landing, name))
+    out, quarantine, ck = (os.path.join(scratch, d) for d in ("clean", "q", "ck"))
+    run_until_caught_up(clean_batches(landed_file_stream(spark, landing), out, quarantine, ck))
+    months = sorted((r["month"] or "") for r in read_batches(spark, out, CLEAN_COLUMNS).collect())
+    assert months == ["", "2025-02"]

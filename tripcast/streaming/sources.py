@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripcast.schemas import LANDED_FILE
 from tripcast.settings import prepare_session
 
 
@@ -22,6 +24,16 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: st
             .parquet(folder))
 
 
+def landed_file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """Stream monthly trip files dropped into ``folder``, each row tagged with its file path.
+
+    Gives the shape of the ``trip_records`` table, so every trip stream job can
+    consume it; unfinished uploads (``*.parquet.tmp``) are never picked up.
+    """
+    return (file_stream(spark, folder, LANDED_FILE, "*.parquet", files_per_trigger)
+            .withColumn("source_file", F.col("_metadata.file_path")))
+
+
 def run_until_caught_up(query) -> None:
     """Block until a query started with an available-now trigger has drained its input."""
     query.awaitTermination()
