@@ -13,8 +13,10 @@ from tripcast.sources import (latest_snapshot, read_snapshot, read_table, replac
 
 
 def flatten_weather_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per saved response and hour of its hourly arrays."""
-    return weather_rows(spark, tables_dir)
+    """One row per saved response and hour of its hourly arrays; reports the row count."""
+    rows = weather_rows(spark, tables_dir)
+    log.info("hourly weather rows: %d", rows.count())
+    return rows
 
 
 def merge_weather_table(spark: SparkSession, flat: DataFrame, root: str) -> DataFrame:
