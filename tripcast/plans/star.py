@@ -49,7 +49,7 @@ def store_table(spark: SparkSession, df: DataFrame, database: str, root: str, na
     """Write ``df`` as a new snapshot of table ``name`` and point the catalog at it."""
     _ensure_database(spark, database, root)
     path = write_snapshot(df, f"{root}/{name}", partition_by=partition_by)
-    point_table(spark, database, name, path)
+    point_table(spark, database, name, path, partition_by)
     return path
 
 
@@ -161,7 +161,11 @@ def build_fact_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_fact_taxi_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _store_one(spark, tables_dir, "fact_taxi_trip", trip_fact(spark, tables_dir))
+    """Store the trip fact as the star schema stores it (partitioned by file month)."""
+    database, root = star_database(tables_dir), star_root(spark, tables_dir)
+    fact = star.fact_taxi_trip(enriched(spark, tables_dir), keep=("month",))
+    store_table(spark, fact, database, root, "fact_taxi_trip", partition_by="month")
+    return spark.table(f"`{database}`.`fact_taxi_trip`").drop("month")
 
 
 def export_star_schema_csv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

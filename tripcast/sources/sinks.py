@@ -117,29 +117,43 @@ def read_snapshot(spark: SparkSession, root: str, schema: T.StructType | None =
     return reader.parquet(path)
 
 
-def point_table(spark: SparkSession, database: str, name: str, location: str) -> None:
+def point_table(spark: SparkSession, database: str, name: str, location: str,
+                partition_by: str | None = None) -> None:
     """Create the catalog table ``database.name`` over ``location``, or re-point it there.
 
     Re-pointing is a single catalog update, so readers switch from the old
-    snapshot to the new one at once.
+    snapshot to the new one at once. A table whose partitioning differs from
+    the new snapshot's is re-created instead (it is external: only the catalog
+    entry goes, never the data).
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     table = f"`{database}`.`{name}`"
+    wanted = [partition_by] if partition_by else []
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        current = [c.name for c in spark.catalog.listColumns(f"{database}.{name}") if c.isPartition]
+        if current != wanted:
+            spark.sql(f"DROP TABLE {table}")
     if spark.catalog.tableExists(f"{database}.{name}"):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {table}")
+        if wanted:
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
-    partitioned = any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}"))
-    if partitioned:
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        clause = f" PARTITIONED BY ({partition_by})" if partition_by else ""
+        schema = spark.read.parquet(location).schema
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
+                         if f.name != partition_by)
+        part = f", `{partition_by}` string" if partition_by else ""
+        spark.sql(f"CREATE TABLE {table} ({cols}{part}) USING parquet{clause} LOCATION '{location}'")
+        if wanted:
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
 def replace_table(df: DataFrame, database: str, name: str, root: str,
                   partition_by: str | None = None) -> str:
     """Store ``df`` as a new snapshot and make the catalog table point at it."""
     path = write_snapshot(df, f"{root}/{name}", partition_by=partition_by)
-    point_table(df.sparkSession, database, name, path)
+    point_table(df.sparkSession, database, name, path, partition_by)
     return path
 
 
