@@ -113,6 +113,15 @@ def test_pipeline_counts_equal_each_job_run_alone(spark, tables_small, scratch):
     assert stages["borough_trip_summary"] == star.borough_trip_summary(spark, tables_small).count()
     assert stages["hourly_demand"] == demand.hourly_demand(spark, tables_small).count()
     assert stages["predicted_demand_export"] == stages["hourly_demand"]
+    export = (spark.read.option("header", True).option("sep", ";")
+              .csv(os.path.join(scratch, "run", "exports", "fact_predicted_demand.csv")))
+    assert export.columns == ["pickup_date", "pickup_hour", "location_id", "total_demand",
+                              "predicted_demand"]
+    assert export.count() == stages["hourly_demand"]
+    values = [r[0] for r in export.select("predicted_demand").collect()]
+    assert all("." not in v for v in values) and any("," in v for v in values)
+    parsed = [float(v.replace(",", ".")) for v in values]
+    assert all(math.isfinite(v) for v in parsed)
     assert list(stages) == ["ingest_monthly_trips", "clean_trips", "current_hourly_weather",
                             "enrich_trips_with_weather", "build_star_schema",
                             "export_star_schema_csv", "zone_trip_summary", "borough_trip_summary",
