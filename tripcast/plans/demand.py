@@ -10,6 +10,7 @@ from tripcast.operators import approx, demand, model
 from tripcast.plans.inputs import (DEMAND_SQL, LANDED_SQL, hour_weather, log, out_dir,
                                    scoring_requests, session, trip_fact, with_ctes)
 from tripcast.schemas import DEMAND_FEATURES
+from tripcast.settings import input_fingerprint, shared_dir
 from tripcast.sources import export_locale_csv, path_exists, replace_parquet
 
 # Models fitted in this process, by save path, so scoring jobs in the same
@@ -28,7 +29,14 @@ def training_partitions(spark: SparkSession, rows: int) -> int:
 
 
 def model_path(spark: SparkSession, tables_dir: str) -> str:
-    return out_dir(spark, tables_dir, "models/demand_gbt")
+    """Where the demand model for ``tables_dir`` is saved.
+
+    Keyed by a fingerprint of the trip and weather tables rather than by
+    application, so scoring jobs in any later application over the same data
+    load the saved trees instead of training again.
+    """
+    inputs = [f"{tables_dir}/{name}.parquet" for name in ("trip_records", "weather_responses")]
+    return f"{shared_dir(spark)}/tripcast/models/demand_gbt-{input_fingerprint(spark, inputs)}"
 
 
 def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:

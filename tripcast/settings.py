@@ -44,3 +44,24 @@ def workspace(spark: SparkSession, tables_dir: str) -> str:
     name = os.path.basename(os.path.normpath(tables_dir)) or "tables"
     app = spark.sparkContext.applicationId
     return f"{shared_dir(spark)}/tripcast/{app}/{name}-{tag}"
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Short digest of the paths, sizes and modification times of input files.
+
+    Outputs keyed by it (the demand model) are reused by later applications
+    over the same data and never mistaken for outputs of changed data.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            summary = fs.getContentSummary(p)
+            latest = max((s.getModificationTime() for s in fs.listStatus(p)), default=0)
+            parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:{latest}")
+        else:
+            parts.append(f"{path}:missing")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
