@@ -8,6 +8,7 @@ from tripcast.functions import day_of_week, file_month, is_landed_file, time_cat
 from tripcast.operators import cleaning
 from tripcast.schemas import CORE_TRIP_COLUMNS
 
+# Trips below are made up for the test, one rule boundary at a time.
 T0 = dt.datetime(2025, 1, 10, 8, 0, 0)
 SCHEMA = ("tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
           "PULocationID long, DOLocationID long, trip_distance double, fare_amount double, "

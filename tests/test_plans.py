@@ -45,6 +45,7 @@ def test_ingest_output_needs_no_shuffle(spark, tables_small):
 
 
 def test_a_record_holding_a_third_of_the_rows(spark):
+    # Made-up trips: one record repeated in two files makes up a third of all rows.
     t = dt.datetime(2025, 1, 5, 9, 0)
     hot = ("yellow_tripdata_2025-01.parquet", 2, t, t + dt.timedelta(minutes=9), 1.0, 1.2,
            138, 236, 1, 8.0, 2.0, 11.0)

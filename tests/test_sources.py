@@ -10,6 +10,7 @@ from tripcast.sources import landed_trips, read_landed_files, read_zone_csv
 
 def test_landed_files_are_read_by_glob_and_tagged_with_their_month(spark, scratch):
     landing = os.path.join(scratch, "landing")
+    # A made-up trip, landed under three file names.
     row = (2, dt.datetime(2024, 12, 31, 23, 0), dt.datetime(2024, 12, 31, 23, 10), 1.0, 2.0,
            10, 20, 1, 9.0, 1.0, 11.0)
     for name in ("yellow_tripdata_2025-01.parquet", "yellow_tripdata_2025-02 (1).parquet",

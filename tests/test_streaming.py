@@ -95,6 +95,7 @@ def test_clock_error_does_not_make_later_trips_late(spark, scratch):
         return [(name, 2, p, p + dt.timedelta(minutes=10), 1.0, 2.0, 10, 20, 1, 9.0, 1.0, 11.0)
                 for p in pickups]
 
+    # Made-up trips; the 2027 pickup stands for a meter clock error.
     batches = [trips(dt.datetime(2025, 1, 10, 8, 5), dt.datetime(2027, 1, 5, 8, 0)),
                trips(dt.datetime(2025, 1, 10, 9, 30), dt.datetime(2025, 1, 12, 7, 0))]
     for i, rows in enumerate(batches):
@@ -117,6 +118,7 @@ def test_landed_file_stream_tags_rows_with_their_file(spark, scratch):
     from tripcast.streaming.sources import landed_file_stream
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
+    # A made-up trip, landed as a month file, a re-landed copy and an unfinished upload.
     row = (2, dt.datetime(2025, 2, 3, 8, 0), dt.datetime(2025, 2, 3, 8, 20), 1.0, 2.5,
            10, 20, 1, 12.0, 1.0, 14.0)
     for name in ("yellow_tripdata_2025-02.parquet", "yellow_tripdata_2025-02 (1).parquet",

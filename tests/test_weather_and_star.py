@@ -14,6 +14,7 @@ from tripcast.sources import export_csv, export_locale_csv, flatten_weather_resp
 RESPONSES = "response_id long, fetched_at timestamp_ntz, start_date string, end_date string, body string"
 
 
+# Weather bodies and readings below are made up for the test.
 def body(times, temps, precs, codes):
     return json.dumps({"latitude": 40.7, "hourly": {"time": times, "temperature_2m": temps,
                                                     "precipitation": precs, "weathercode": codes}})
