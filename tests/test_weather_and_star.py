@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripcast.operators import star, weather
 from tripcast.sources import export_csv, export_locale_csv, flatten_weather_responses
