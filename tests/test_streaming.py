@@ -131,3 +131,16 @@ def test_landed_file_stream_tags_rows_with_their_file(spark, scratch):
     run_until_caught_up(clean_batches(landed_file_stream(spark, landing), out, quarantine, ck))
     months = sorted((r["month"] or "") for r in read_batches(spark, out, CLEAN_COLUMNS).collect())
     assert months == ["", "2025-02"]
+
+
+def test_replaying_weather_batches_leaves_the_table_unchanged(spark, tables_small, scratch):
+    landing = os.path.join(scratch, "landing")
+    land_files(tables_small, "weather_responses", "fetched_at", landing)
+    table = os.path.join(scratch, "hourly")
+    run_until_caught_up(upsert_weather(file_stream(spark, landing, WEATHER_RESPONSES, "*.parquet", 3),
+                                       table, os.path.join(scratch, "ck1")))
+    first = rows_of(read_snapshot(spark, table))
+    # A new checkpoint replays every batch onto the same table, as after a lost checkpoint.
+    run_until_caught_up(upsert_weather(file_stream(spark, landing, WEATHER_RESPONSES, "*.parquet", 3),
+                                       table, os.path.join(scratch, "ck2")))
+    assert rows_of(read_snapshot(spark, table)) == first
