@@ -66,3 +66,15 @@ def test_single_record_variants(spark, trained):
         demand.score_one_request(spark, {k: v for k, v in base.items() if k != "temperature"}, path)
     with pytest.raises(ValueError):
         demand.score_one_request(spark, [17, 142], path)
+
+
+def test_r2_for_constant_and_ordinary_labels(spark):
+    perfect = spark.createDataFrame([(2.0, 2.0), (2.0, 2.0)], "label double, prediction double")
+    off = spark.createDataFrame([(2.0, 2.0), (2.0, 3.0)], "label double, prediction double")
+    usual = spark.createDataFrame([(1.0, 1.5), (3.0, 2.5)], "label double, prediction double")
+
+    def r(df):
+        return model.regression_metrics(df).first()
+
+    assert r(perfect)["r2_percent"] == 100.0 and r(off)["r2_percent"] == 0.0
+    assert r(usual)["r2_percent"] == 75.0 and r(usual)["mae"] == 0.5 and r(usual)["test_rows"] == 2
