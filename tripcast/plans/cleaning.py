@@ -20,8 +20,10 @@ def clean_trips(spark: SparkSession, tables_dir: str, out: str | None = None) ->
 
 
 def report_cleaned(result: DataFrame) -> None:
-    log.info("cleaned trips: %d", result.count())
-    for row in reports.time_category_counts(result).collect():
+    """Log the row count, the counts per part of day and the summary statistics."""
+    per_category = reports.time_category_counts(result).collect()
+    log.info("cleaned trips: %d", sum(row["count"] for row in per_category))
+    for row in per_category:
         log.info("  %s: %d", row["time_category"], row["count"])
     for row in reports.describe_trips(result).collect():
         log.info("  %s", row.asDict())
