@@ -139,3 +139,20 @@ def test_exact_quantiles_small_inputs(spark):
     assert exact_quantiles(df, ["x"], [0.25, 0.5, 0.75])[0]["x"] == [1.75, 2.5, 4.75]
     empty = spark.createDataFrame([(None,)], "x double")
     assert exact_quantiles(empty, ["x"], [0.5])[0]["x"] == [None]
+
+
+def test_rolling_hours_across_the_clock_change_in_any_session_zone(spark):
+    from tripcast.operators.analytics import rolling_24h_zone_demand
+    # Made-up pickups around the skipped 02:00 hour of 2025-03-09, plus one a day later.
+    pickups = [dt.datetime(2025, 3, 9, 1, 30), dt.datetime(2025, 3, 9, 2, 30),
+               dt.datetime(2025, 3, 9, 3, 30), dt.datetime(2025, 3, 10, 2, 0)]
+    fact = spark.createDataFrame([(p, 7) for p in pickups],
+                                 "tpep_pickup_datetime timestamp_ntz, PULocationID long")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = sorted(tuple(r) for r in rolling_24h_zone_demand(fact).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert rows == [(7, dt.datetime(2025, 3, 9, 1), 1, 1), (7, dt.datetime(2025, 3, 9, 2), 1, 2),
+                    (7, dt.datetime(2025, 3, 9, 3), 1, 3), (7, dt.datetime(2025, 3, 10, 2), 1, 2)]

@@ -109,3 +109,13 @@ def test_borough_summary_is_busiest_first(spark):
     from tripcast.operators import reports
     rows = [tuple(r) for r in reports.borough_trip_summary(fact, dim).collect()]
     assert rows == [("A", 3), (None, 2), ("Unknown", 1)]
+
+
+def test_period_hours_keep_the_skipped_clock_hour_in_any_session_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        hours = [r[0] for r in weather.hours_between(spark, "2025-03-09", "2025-03-09").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert len(hours) == 24 and dt.datetime(2025, 3, 9, 2) in hours

@@ -43,13 +43,17 @@ def file_month(path: Column | str) -> Column:
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 of a naive timestamp, fractions dropped.
 
-    Computed from the naive value itself, so no session time zone takes part.
+    Built from the date and the clock fields alone (days since the epoch, hour,
+    minute, second), all of which read a naive timestamp as written, so the
+    session time zone never takes part, even across a clock change.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col(ts))
-    return F.floor(micros / F.lit(1_000_000))
+    t = col(ts)
+    days = F.datediff(F.to_date(t), F.lit(_EPOCH_DATE).cast("date")).cast("long")
+    return (days * F.lit(86400) + F.hour(t).cast("long") * F.lit(3600)
+            + F.minute(t).cast("long") * F.lit(60) + F.second(t).cast("long"))
 
 
-_EPOCH = "1970-01-01 00:00:00"
+_EPOCH_DATE = "1970-01-01"
 
 
 def trip_duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:

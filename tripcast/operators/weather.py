@@ -71,16 +71,28 @@ def weather_revisions(flat: DataFrame) -> DataFrame:
                           "weathercode", "prev_weathercode"))
 
 
-def hours_between(spark: SparkSession, first: str, last: str) -> DataFrame:
-    """Every whole naive hour from ``first`` to ``last`` inclusive (``YYYY-MM-DD HH:MM``)."""
-    start = F.lit(first).cast("timestamp_ntz")
-    n = F.timestamp_diff("HOUR", start, F.lit(last).cast("timestamp_ntz")) + 1
-    return (spark.range(1).select(F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long") - 1)).alias("i"))
-                 .select(F.timestamp_add("HOUR", F.col("i"), start).alias("datetime")))
+def whole_day_hours(first_date: Column, last_date: Column) -> Column:
+    """Array of every naive hour from ``first_date`` 00:00 to ``last_date`` 23:00.
 
+    Built from dates and hour numbers, so no session time zone can skip or
+    repeat an hour around a clock change.
+    """
+    days = F.sequence(F.lit(0), F.datediff(last_date, first_date))
+    return F.flatten(F.transform(days, lambda d: F.transform(
+        F.sequence(F.lit(0), F.lit(23)),
+        lambda h: F.make_timestamp_ntz(
+            F.year(F.date_add(first_date, d)), F.month(F.date_add(first_date, d)),
+            F.dayofmonth(F.date_add(first_date, d)), h, F.lit(0), F.lit(0)))))
+
+
+def hours_between(spark: SparkSession, first_day: str, last_day: str) -> DataFrame:
+    """Every whole naive hour of the days ``first_day`` to ``last_day`` (``YYYY-MM-DD``)."""
+    return spark.range(1).select(F.explode(whole_day_hours(
+        F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))).alias("datetime"))
 
-def weather_gap_hours(flat: DataFrame, first: str = "2025-01-01 00:00",
-                      last: str = "2025-06-30 23:00") -> DataFrame:
+
+def weather_gap_hours(flat: DataFrame, first: str = "2025-01-01",
+                      last: str = "2025-06-30") -> DataFrame:
     """Hours of the period that no response covers (an hour with null readings is no gap)."""
     covered = flat.select("datetime").distinct()
     period = hours_between(flat.sparkSession, first, last)
@@ -89,20 +101,12 @@ def weather_gap_hours(flat: DataFrame, first: str = "2025-01-01 00:00",
                           hour_of_day("datetime").alias("weather_hour"))
 
 
-def requested_period(responses: DataFrame) -> DataFrame:
-    """One row: the first and last whole hour of the dates the responses asked for."""
-    return responses.agg(
-        F.to_timestamp_ntz(F.concat(F.min("start_date"), F.lit(" 00:00"))).alias("first_hour"),
-        F.to_timestamp_ntz(F.concat(F.max("end_date"), F.lit(" 23:00"))).alias("last_hour"))
-
-
 def gap_hours_in_requested_period(responses: DataFrame, flat: DataFrame) -> DataFrame:
-    """Hours of the requested period that no response covers."""
-    period = requested_period(responses)
-    n = F.timestamp_diff("HOUR", F.col("first_hour"), F.col("last_hour"))
-    hours = period.select(F.explode(F.sequence(F.lit(0).cast("long"), n.cast("long"))).alias("i"),
-                          "first_hour").select(
-        F.timestamp_add("HOUR", F.col("i"), F.col("first_hour")).alias("datetime"))
+    """Hours from the first requested date 00:00 to the last 23:00 that no response covers."""
+    period = responses.agg(F.min("start_date").cast("date").alias("first_day"),
+                           F.max("end_date").cast("date").alias("last_day"))
+    hours = period.select(F.explode(whole_day_hours(F.col("first_day"), F.col("last_day")))
+                          .alias("datetime"))
     missing = hours.join(flat.select("datetime").distinct(), "datetime", "left_anti")
     return missing.select("datetime", date_key("datetime").alias("weather_date"),
                           hour_of_day("datetime").alias("weather_hour"))

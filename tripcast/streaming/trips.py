@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.functions import before_named_month_end, hour_start
+from tripcast.functions import before_named_month_end, epoch_seconds, hour_start
 from tripcast.operators import cleaning
 from tripcast.plans.cleaning import CLEANED_TRIPS_SQL
 from tripcast.plans.inputs import CLEANED_SQL, LANDED_SQL, out_dir, with_ctes
@@ -119,13 +119,15 @@ def finalised_hourly_counts(raw_stream: DataFrame, sink: str, checkpoint: str,
         raw_stream = raw_stream.where(before_named_month_end(
             "tpep_pickup_datetime", "source_file", future_allowance_hours))
     clean = cleaning.clean_trips(landed_trips(raw_stream))
-    event = F.col("tpep_pickup_datetime").cast("timestamp")
+    # The naive pickup read as an instant on a zone-free time line; the hour it
+    # falls in is taken from the naive value itself.
+    event = F.timestamp_seconds(epoch_seconds("tpep_pickup_datetime"))
     counts = (clean.withColumn("event_time", event)
+                   .withColumn("hour_start", hour_start("tpep_pickup_datetime"))
                    .withWatermark("event_time", lateness)
-                   .groupBy("PULocationID", F.window("event_time", "1 hour").alias("w"))
+                   .groupBy("PULocationID", F.window("event_time", "1 hour"), "hour_start")
                    .agg(F.count(F.lit(1)).alias("trips"))
-                   .select("PULocationID",
-                           F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "trips"))
+                   .select("PULocationID", "hour_start", "trips"))
     return (counts.writeStream.outputMode("append").format("parquet")
             .option("path", sink).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
