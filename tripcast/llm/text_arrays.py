@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 BLOCK_BYTES = 2 << 20
@@ -53,14 +54,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each piece holds about ``block_bytes`` of text.
+    """Cut record batches so that each piece holds about ``block_bytes`` of ``column``.
 
-    A single longer text stays whole, in a piece of its own.
+    A single longer value stays whole, in a piece of its own.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
-        _, bounds = text_bytes(batch.column(column))
+        bounds = np.zeros(batch.num_rows + 1, np.int64)
+        np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), out=bounds[1:])
         start = 0
         while start < batch.num_rows:
             end = int(np.searchsorted(bounds, bounds[start] + block_bytes, "right")) - 1
