@@ -94,21 +94,27 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Reco
         yield pa.concat_batches(held)
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and each text's bounds within that array."""
-    if not len(data):
-        return np.zeros(0, U64), np.zeros(len(bounds), np.int64)
-    inside = ~_IS_SPACE[data]
-    opens = inside.copy()
+def word_spans(data: np.ndarray, bounds: np.ndarray, is_gap: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; ``is_gap`` tells the bytes between words."""
+    inside = ~is_gap[data]
+    opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
-    closes = inside.copy()
     closes[:-1] &= ~inside[1:]
     edges = bounds[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of bytes, the same wherever it stands."""
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum(_BYTE_CODE[data] * powers(_BASE, len(data)), out=sums[1:])
-    words = mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data))[starts])
-    return words, np.searchsorted(starts, bounds)
+    return mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(data) + 1)[starts])
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and each text's bounds within that array."""
+    starts, ends = word_spans(data, bounds)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
