@@ -1,7 +1,7 @@
 """Toxic documents and the sentences that make them so, learned from document labels.
 
 Labels say whether a document is toxic, not where. Every sentence therefore gets
-a probability of its own from its words, and a document is toxic unless all its
+a probability of its own from its words and their beginnings, and a document is toxic unless all its
 sentences are harmless (noisy-or): P = 1 - prod(1 - p_sentence). Training pushes
 the document's probability towards its label, which leads the sentences that
 explain it to high values.
@@ -16,93 +16,135 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm.storage import read_table
-from tripcast.llm.text_arrays import blocks, span_hashes, text_bytes, word_spans
+from tripcast.llm.storage import read_table, stored
+from tripcast.llm.text_arrays import U64, blocks, span_hashes, text_bytes, word_spans
 
-LABELLED_ROWS = 12_000
-FEATURE_BITS = 18
-EPOCHS = 120
+LABELLED_ROWS = 20_000
+STEM_BYTES = (4, 5, 6)
+FEATURES = 8192
 LEAST_DOCUMENTS = 3
+EPOCHS = 200
 _IS_GAP = np.ones(256, bool)
 _IS_GAP[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _ENDS_SENTENCE = np.zeros(256, np.int64)
 _ENDS_SENTENCE[[10, 33, 46, 63]] = 1
 
 
-def sentence_words(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Feature and sentence of every word, each sentence's text, first and last byte.
+def sentence_features(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Hashed words and word beginnings with their sentence; each sentence's text,
+    first byte and end.
 
     Sentences end with a line or with one of ``.!?``; those without words are left out.
     """
     data, bounds = text_bytes(texts)
     starts, ends = word_spans(data, bounds, _IS_GAP)
+    none = np.zeros(0, np.int64)
     if not len(starts):
-        none = np.zeros(0, np.int64)
-        return none, none, none, none, none
-    features = (span_hashes(data, starts, ends) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
+        return none.astype(U64), none, none, none, none
     text = np.searchsorted(bounds, starts, "right") - 1
     mark = np.cumsum(_ENDS_SENTENCE[data])[starts]
     opens = np.append(True, (mark[1:] != mark[:-1]) | (text[1:] != text[:-1]))
     first = np.flatnonzero(opens)
     last = np.append(first[1:], len(starts)) - 1
-    return features, np.cumsum(opens) - 1, text[first], starts[first] - bounds[text[first]], ends[last] - bounds[text[first]]
-
-
-def probabilities(weights: np.ndarray, features: np.ndarray, sentence: np.ndarray, text: np.ndarray, n_texts: int) -> tuple:
+    sentence = np.cumsum(opens) - 1
+    hashes, places = [span_hashes(data, starts, ends)], [sentence]
+    for size in STEM_BYTES:
+        longer = ends - starts > size
+        hashes.append(span_hashes(data, starts[longer], starts[longer] + size))
+        places.append(sentence[longer])
+    start = bounds[text[first]]
+    return np.concatenate(hashes), np.concatenate(places), text[first], starts[first] - start, ends[last] - start
+
+
+class Features:
+    """Numbers the chosen word hashes and finds them among those of a text."""
+
+    def __init__(self, chosen: np.ndarray):
+        self.chosen = np.sort(chosen)
+        self.may_hold = np.zeros(1 << 20, bool)
+        self.may_hold[self.chosen >> U64(44)] = True
+
+    def of(self, hashes: np.ndarray, sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Feature and sentence, each pair once."""
+        near = np.flatnonzero(self.may_hold[hashes >> U64(44)])
+        at = np.searchsorted(self.chosen, hashes[near])
+        hit = self.chosen[np.minimum(at, len(self.chosen) - 1)] == hashes[near] if len(self.chosen) else at < 0
+        pairs = np.unique(sentence[near[hit]] * FEATURES + at[hit])
+        return pairs % FEATURES, pairs // FEATURES
+
+
+def probabilities(weights: np.ndarray, feature: np.ndarray, sentence: np.ndarray, text: np.ndarray, n_texts: int) -> tuple:
     """Toxicity of each sentence and of each text; the last weight is the bias."""
-    z = weights[-1] + np.bincount(sentence, weights[features], len(text))
+    z = weights[-1] + np.bincount(sentence, weights[feature], len(text))
     p = 1 / (1 + np.exp(-np.clip(z, -40, 40)))
     harmless = np.bincount(text, np.log1p(-np.minimum(p, 1 - 1e-12)), n_texts)
     return p, -np.expm1(harmless)
 
 
-def fit(features: np.ndarray, sentence: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Word weights by gradient ascent on the likelihood of the document labels."""
-    weights = np.zeros((1 << FEATURE_BITS) + 1)
-    weights[-1] = -6.0
-    pairs = np.unique(text[sentence] << FEATURE_BITS | features) & ((1 << FEATURE_BITS) - 1)
-    common = np.bincount(pairs, minlength=1 << FEATURE_BITS) >= LEAST_DOCUMENTS
-    kept = common[features]
-    features, sentence = features[kept], sentence[kept]
+def fit(n_features: int, feature: np.ndarray, sentence: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Feature weights by gradient ascent on the likelihood of the document labels."""
+    weights = np.append(np.zeros(n_features), -6.0)
     squares = np.full(len(weights), 1e-3)
-    for _ in range(EPOCHS):
-        p, whole = probabilities(weights, features, sentence, text, len(labels))
+    for _ in range(EPOCHS if len(labels) else 0):
+        p, whole = probabilities(weights, feature, sentence, text, len(labels))
         pull = np.where(labels > 0, (1 - whole) / np.maximum(whole, 1e-9), -1.0)[text] * p
-        step = np.append(np.bincount(features, pull[sentence], 1 << FEATURE_BITS), pull.sum())
-        step[:-1] -= 0.02 * weights[:-1]
+        step = np.append(np.bincount(feature, pull[sentence], n_features) - 0.05 * weights[:-1], pull.sum())
         squares += step**2
         weights += 0.5 * step / np.sqrt(squares)
-        weights[:-1] = np.sign(weights[:-1]) * np.maximum(np.abs(weights[:-1]) - 0.3 / np.sqrt(squares[:-1]) * 0.5, 0)
     return weights
 
 
-def learn(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> np.ndarray:
-    """Fit the word weights on at most ``labelled_rows`` labelled documents.
+def learn(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> tuple[np.ndarray, np.ndarray]:
+    """Chosen word hashes and their weights from at most ``labelled_rows`` documents.
 
     The rows are those with the smallest hash of their id, so a rerun takes the
-    same ones. Rows without an id, a label or in fold 0 are never used.
+    same ones. Rows without an id, a label or in fold 0 are never used. Features
+    are words and beginnings that occur clearly more often in toxic documents.
     """
-    sample = (labels.where("toxic is not null and doc_id is not null").where(fold() != 0)
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
+    sample = F.broadcast(
+        labels.where("toxic is not null and doc_id is not null").where(fold() != 0)
+        .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows))
+    rows = stored(docs.select("doc_id", "text").join(sample, "doc_id").select("toxic", "text"), "labelled-texts")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            toxic = batch.column("toxic").to_numpy()
+            hashes, sentence, text, _, _ = sentence_features(batch.column("text"))
+            row = text[sentence]
+            order = np.lexsort((row, hashes))
+            hashes, row = hashes[order], row[order]
+            once = np.append(True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))[:len(hashes)]
+            hashes, bad = hashes[once], (toxic[row[once]] > 0).astype(np.int64)
+            at = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+            n = np.diff(np.append(at, len(hashes)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[at].view(np.int64)), pa.array(n), pa.array(np.add.reduceat(bad, at) if len(at) else n)],
+                names=["feature", "n", "toxic"])
+
+    share = rows.agg(F.avg((F.col("toxic") > 0).cast("double"))).first()[0] or 0.0
+    expected = F.col("n") * share
+    counts = rows.mapInArrow(count, "feature bigint, n bigint, toxic bigint").groupBy("feature").agg(
+        F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where(F.col("toxic") >= LEAST_DOCUMENTS)
+    excess = (F.col("toxic") - expected) / F.sqrt(expected * (1 - share) + 0.01)
+    chosen = counts.where(excess > 4).orderBy(excess.desc(), "feature").limit(FEATURES).select("feature").collect()
+    features = Features(np.array([r["feature"] for r in chosen], np.int64).view(U64))
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            features, sentence, text, _, _ = sentence_words(batch.column("text"))
+            hashes, sentence, text, _, _ = sentence_features(batch.column("text"))
+            columns = (*features.of(hashes, sentence), text, batch.column("toxic").to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x.astype(np.int32).tobytes()], pa.binary())
-                 for x in (features, sentence, text, batch.column("toxic").to_numpy())], names=["features", "sentence", "text", "toxic"])
+                [pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in columns], names=["feature", "sentence", "text", "toxic"])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.col("toxic").cast("int"), "text")
-            .mapInArrow(prepare, "features binary, sentence binary, text binary, toxic binary").toArrow())
-    parts: list[list[np.ndarray]] = [[], [], [], []]
+    parts: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(4)]
     sentences = texts = 0
-    for row in zip(*(rows.column(n).to_pylist() for n in rows.column_names)):
-        features, sentence, text, toxic = (np.frombuffer(x, np.int32).astype(np.int64) for x in row)
-        for part, values in zip(parts, (features, sentence + sentences, text + texts, toxic)):
+    for row in rows.mapInArrow(prepare, "feature binary, sentence binary, text binary, toxic binary").collect():
+        feature, sentence, text, toxic = (np.frombuffer(x, np.int32).astype(np.int64) for x in row)
+        for part, values in zip(parts, (feature, sentence + sentences, text + texts, toxic)):
             part.append(values)
         sentences, texts = sentences + len(text), texts + len(toxic)
-    return fit(*(np.concatenate(p) if p else np.zeros(0, np.int64) for p in parts))
+    return features.chosen, fit(len(features.chosen), *(np.concatenate(p) for p in parts))
 
 
 def fold() -> F.Column:
@@ -118,12 +160,13 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     words, null ones included, score 0. A row without an id is never held out.
     Only ``doc_id`` and ``text`` are read and repeated rows get equal scores.
     """
-    weights = learn(docs, labels).astype(np.float32)
+    chosen, weights = learn(docs, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = Features(chosen)
         for batch in blocks(batches):
-            features, sentence, text, start, end = sentence_words(batch.column("text"))
-            p, whole = probabilities(weights, features, sentence, text, batch.num_rows)
+            hashes, sentence, text, start, end = sentence_features(batch.column("text"))
+            p, whole = probabilities(weights, *features.of(hashes, sentence), text, batch.num_rows)
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for s in np.flatnonzero(p >= 0.5).tolist():
                 found[text[s]].append({"start": start[s], "end": end[s], "score": p[s]})
