@@ -224,7 +224,10 @@ def _found(keys: list, first: list, last: list) -> pa.RecordBatch:
 
 
 def _sort_shard(rows: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Repeats within one shard, and fingerprints of strings with split anchors."""
+    """Repeats within one shard, and fingerprints of strings with split anchors.
+
+    Strings that already repeat here only answer the other shards: their start is -1.
+    """
     keys, starts, split = (rows.column(n).to_numpy(zero_copy_only=False) for n in ("doc_key", "start", "split"))
     texts: dict[bytes, list[int]] = {}
     for i, block in enumerate(rows.column("block").to_pylist()):
@@ -248,7 +251,7 @@ def _sort_shard(rows: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
         data = np.frombuffer(b"".join(texts), np.uint8)
         prints = string_hashes(data, SPAN)[at]
         block = np.searchsorted(ends, at, "right")
-        place = starts[owner[block]] + at - (ends - np.diff(ends, prepend=0))[block]
+        place = np.where(repeated[at], -1, starts[owner[block]] + at - (ends - np.diff(ends, prepend=0))[block])
         key = keys[owner[block]]
         bucket = (mix(prints) % U64(buckets)).astype(np.int32)
         order = np.lexsort((prints, bucket))
@@ -265,7 +268,7 @@ def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         prints, keys, starts = (np.frombuffer(b"".join(group.column(n).to_pylist()), kind)
                                 for n, kind in (("prints", U64), ("keys", np.int64), ("starts", np.int64)))
         merged = np.sort(prints, kind="stable")
-        again = np.searchsorted(merged, prints, "right") - np.searchsorted(merged, prints, "left") > 1
+        again = (np.searchsorted(merged, prints, "right") - np.searchsorted(merged, prints, "left") > 1) & (starts >= 0)
         keys, starts = keys[again], starts[again]
         order = np.lexsort((starts, keys))
         keys, starts = keys[order], starts[order]
