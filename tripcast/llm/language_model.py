@@ -27,7 +27,7 @@ from tripcast.llm.text_arrays import U64, blocks, mix, runs, text_bytes, word_ha
 
 HELD_OUT, TRAINING, DEVELOPMENT = 0, 1, 2
 DEVELOPMENT_SHARE = 16
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 BUCKET_BYTES = 6 << 20
 PAIR_BITS = 40
 CONTEXT_BUCKETS = 48
@@ -41,14 +41,17 @@ def fold() -> F.Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
 
 
-def token_keys(texts: pa.Array, pair_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def token_keys(texts: pa.RecordBatch, pair_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each token, hash of each pair with its predecessor, text bounds.
 
     Every text ends in an end token, which also stands before the first word.
     """
-    words, bounds = word_hashes(*text_bytes(texts))
-    tokens = np.insert(words, bounds[1:], _END)
-    bounds = bounds + np.arange(len(bounds))
+    parts, sizes = [], [np.zeros(1, np.int64)]
+    for block in blocks(iter([texts])):
+        words, bounds = word_hashes(*text_bytes(block.column("text")))
+        parts.append(np.insert(words, bounds[1:], _END))
+        sizes.append(np.diff(bounds) + 1)
+    tokens, bounds = np.concatenate(parts), np.cumsum(np.concatenate(sizes))
     pairs = mix(np.append(_END, tokens[:-1]) * _PREVIOUS + tokens * _CURRENT) >> U64(64 - pair_bits)
     return tokens, pairs, bounds
 
@@ -125,7 +128,7 @@ def _ask(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatc
     """Each chunk's distinct tokens and pairs with their counts, cut by bucket."""
     for batch in batches:
         for chunk, role, blob in zip(batch.column("chunk"), batch.column("role"), batch.column("texts")):
-            tokens, pairs, _ = token_keys(_texts(blob).column("text"), PAIR_BITS + bits)
+            tokens, pairs, _ = token_keys(_texts(blob), PAIR_BITS + bits)
             for kind, keys in ((0, tokens), (1, pairs)):
                 keys, counts = np.unique(keys, return_counts=True)
                 low, width = _sizes(kind, bits)
@@ -170,13 +173,11 @@ def _with_counts(batches: Iterator[pa.RecordBatch], column: str, bits: int) -> I
     """Each chunk's texts with the counts of its tokens, contexts and pairs."""
     for rows in runs(batches, ["chunk"]):
         texts = _texts(rows.column("texts")[0])
-        tokens, pairs, bounds = token_keys(texts.column("text"), PAIR_BITS + bits)
+        tokens, pairs, bounds = token_keys(texts, PAIR_BITS + bits)
         kinds = np.array(rows.column("kind").to_pylist())
-        found = []
-        for kind, keys in ((0, tokens), (1, pairs)):
-            answers = _from_each(rows.column(column).filter(pa.array(kinds == kind)))
-            found.append(answers[np.unique(keys, return_inverse=True)[1]])
-        token_count, pair_count = found
+        token_count, pair_count = (
+            _from_each(rows.column(column).filter(pa.array(kinds == kind)))[np.unique(keys, return_inverse=True)[1]]
+            for kind, keys in ((0, tokens), (1, pairs)))
         context = np.empty_like(token_count)
         context[1:] = token_count[:-1]
         context[:1] = token_count[-1:]
