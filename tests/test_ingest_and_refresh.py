@@ -86,3 +86,28 @@ def test_quarantine_and_clean_rows_add_up_to_the_input(spark, tables_mid):
     kept = cleaning.drop_anomalous_trips(spark, tables_mid).count()
     rejected = cleaning.quarantine_rejected_trips(spark, tables_mid).count()
     assert kept + rejected == total
+
+
+def test_stored_tables_follow_a_withdrawn_month(spark, tables_small, scratch):
+    trips = enriched(spark, tables_small)
+    weather_now, locs = current_weather(spark, tables_small), locations(spark, tables_small)
+    left = trips.where(~F.col("month").isin("2025-06", "2025-02") | F.col("month").isNull())
+    for name, again in (("rebuilt", star_plan.build_star), ("refreshed", star_plan.refresh_star)):
+        database, root = f"star_{name}_test", os.path.join(scratch, name)
+        star_plan.build_star(spark, trips, weather_now, locs, database, root)
+        months = [["2025-06", "2025-02"]] if name == "refreshed" else []
+        again(spark, left, weather_now, locs, *months, database, root)
+        star_plan.build_star(spark, left, weather_now, locs, f"{database}_fresh", f"{root}_fresh")
+        for table in (*star_plan.STAR_TABLES, star_plan.TRIP_HOURS):
+            fresh = spark.table(f"{database}_fresh.{table}")
+            assert rows_of(spark.table(f"{database}.{table}").select(*fresh.columns)) == rows_of(fresh), (name, table)
+
+
+def test_reloading_months_without_files_empties_them(spark, tables_small, scratch):
+    trips = ingested(spark, tables_small)
+    left = trips.where((F.col("month") != "2025-06") | F.col("month").isNull())
+    for months in ({"2025-06"}, None):
+        root = os.path.join(scratch, str(months is None))
+        ingest_months(trips, root)
+        assert ingest_months(left, root, months) == (0 if months else left.count())
+        assert rows_of(read_ingested(spark, root)) == rows_of(left)

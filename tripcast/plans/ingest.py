@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from tripcast.schemas import CORE_TRIP_COLUMNS, TRIP_RECORDS
 from tripcast.sources import path_exists, write_month_partitions
+from tripcast.sources.sinks import NULL_PARTITION, empty_partitions, list_children
 
 INGESTED_COLUMNS = (*CORE_TRIP_COLUMNS, "month")
 
@@ -31,12 +32,20 @@ def ingest_months(trips: DataFrame, root: str, months: set[str] | None = None) -
 
     With ``months`` only those months' rows are written, and only their
     partitions are replaced; the null-month partition is then never touched.
-    A rerun over the same input leaves the dataset unchanged.
+    A month without rows in ``trips`` ends up empty. A rerun over the same input
+    leaves the dataset unchanged.
     """
+    spark = trips.sparkSession
     if months is not None:
         trips = trips.where(F.col("month").isin(*sorted(months)))
     write_month_partitions(trips, root)
-    return trips.count() if months is not None else read_ingested(trips.sparkSession, root).count()
+    folder = lambda month: f"month={NULL_PARTITION if month is None else month}"
+    filled = {folder(r["month"]) for r in trips.select("month").distinct().collect()}
+    held = {name for name in list_children(spark, root) if name.startswith("month=")}
+    replaced = held if months is None else held & {folder(m) for m in months}
+    empty_partitions(spark, root, replaced - filled, T.StructType(INGESTED_SCHEMA.fields[:-1]))
+    stored = read_ingested(spark, root)
+    return (stored if months is None else stored.where(F.col("month").isin(*sorted(months)))).count()
 
 
 def ingest_monthly_trips(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ Storage layout under a star root folder:
     dim_time/snapshot=N/, fact_weather/snapshot=N/, dim_location/snapshot=N/
 Each table is registered in one catalog database and re-pointed to a new
 snapshot only after it is committed. Partitioning the fact by file month lets
-newly landed months be refreshed by overwriting their partitions alone; the
+newly landed months be refreshed by switching their partitions alone; the
 small hour index then rebuilds ``dim_time`` and ``fact_weather`` without
 rescanning the fact.
 """
@@ -24,7 +24,7 @@ from tripcast.plans.inputs import (LANDED_SQL, STAR_SQL, current_weather, enrich
                                    hour_weather, locations, log, out_dir, trip_fact,
                                    weather_fact, with_ctes, zones)
 from tripcast.sources import export_csv
-from tripcast.sources.sinks import point_table, write_snapshot
+from tripcast.sources.sinks import CSV_OPTIONS, point_table, switch_partitions, write_snapshot
 
 STAR_TABLES = ("dim_time", "dim_location", "fact_weather", "fact_taxi_trip")
 TRIP_HOURS = "trip_hours"
@@ -61,13 +61,17 @@ def _rebuild_from_hours(spark: SparkSession, database: str, root: str,
     store_table(spark, location_dim, database, root, "dim_location")
 
 
+def _store_fact(spark: SparkSession, fact: DataFrame, database: str, root: str) -> None:
+    """Store the trip fact and the hour index that belongs to it."""
+    path = store_table(spark, fact, database, root, "fact_taxi_trip", partition_by="month")
+    hours = spark.read.parquet(path).select("month", "pickup_date", "pickup_hour").distinct()
+    store_table(spark, hours, database, root, TRIP_HOURS, partition_by="month")
+
+
 def build_star(spark: SparkSession, enriched_trips: DataFrame, weather_now: DataFrame,
                location_dim: DataFrame, database: str, root: str) -> DataFrame:
     """Build and store the four star tables; return (table_name, row_count)."""
-    fact_path = store_table(spark, star.fact_taxi_trip(enriched_trips, keep=("month",)),
-                            database, root, "fact_taxi_trip", partition_by="month")
-    hours = (spark.read.parquet(fact_path).select("month", "pickup_date", "pickup_hour").distinct())
-    store_table(spark, hours, database, root, TRIP_HOURS, partition_by="month")
+    _store_fact(spark, star.fact_taxi_trip(enriched_trips, keep=("month",)), database, root)
     _rebuild_from_hours(spark, database, root, weather_now, location_dim)
     return star_table_counts(spark, database)
 
@@ -76,29 +80,24 @@ def refresh_star(spark: SparkSession, enriched_trips: DataFrame, weather_now: Da
                  location_dim: DataFrame, months, database: str, root: str) -> DataFrame:
     """Replace the fact rows of files of ``months`` and rebuild what depends on them.
 
-    Only the months' partitions of the fact and of the hour index are
-    overwritten (dynamic partition overwrite); dim_time is renumbered and
-    fact_weather rebuilt from the hour index, both calendar-sized. The result
-    equals a full rebuild over the current input, and a repeat changes nothing.
+    Their rows go to new folders, to which the months' partitions of the fact and
+    of the hour index are then switched; a month without rows leaves both tables.
+    dim_time is renumbered and fact_weather rebuilt from the hour index, both
+    calendar-sized. The result equals a full rebuild over the current input, a
+    repeat changes nothing, and readers never lose the files they are reading.
     """
     months = sorted(months)
-    fact_table = f"`{database}`.`fact_taxi_trip`"
-    new_rows = star.fact_taxi_trip(enriched_trips.where(F.col("month").isin(*months)), keep=("month",))
-    _overwrite_partitions(spark, new_rows, fact_table)
-    hours = (spark.table(fact_table).where(F.col("month").isin(*months))
-             .select("pickup_date", "pickup_hour", "month").distinct())
-    _overwrite_partitions(spark, hours, f"`{database}`.`{TRIP_HOURS}`")
+    fact = star.fact_taxi_trip(enriched_trips.where(F.col("month").isin(*months)), keep=("month",))
+    path = write_snapshot(fact, f"{root}/fact_taxi_trip", partition_by="month")
+    hours = (spark.read.schema(fact.schema).parquet(path)
+             .select("month", "pickup_date", "pickup_hour").distinct())
+    hours_path = write_snapshot(hours, f"{root}/{TRIP_HOURS}", partition_by="month")
+    switch_partitions(spark, f"`{database}`.`fact_taxi_trip`", "month", path, set(months))
+    switch_partitions(spark, f"`{database}`.`{TRIP_HOURS}`", "month", hours_path, set(months))
     _rebuild_from_hours(spark, database, root, weather_now, location_dim)
     return star_table_counts(spark, database)
 
 
-def _overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
-    """Replace the month partitions of ``table`` that ``df`` holds rows for."""
-    (df.select(*spark.table(table).columns).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").insertInto(table))
-    spark.sql(f"REFRESH TABLE {table}")
-
-
 def star_table_counts(spark: SparkSession, database: str) -> DataFrame:
     rows = [(name, spark.table(f"`{database}`.`{name}`").count()) for name in STAR_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count long")
@@ -153,7 +152,7 @@ def build_dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     hours = star.trip_hours(enriched(spark, tables_dir)).select(
         F.col("taxi_date").alias("pickup_date"), F.col("taxi_hour").alias("pickup_hour"))
-    return _store_one(spark, tables_dir, "dim_time", star.dim_time(hours))
+    return _store_one(spark, tables_dir, "dim_time", star.dim_time(hours.checkpoint()))
 
 
 def build_fact_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +163,7 @@ def build_fact_taxi_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the trip fact as the star schema stores it (partitioned by file month)."""
     database, root = star_database(tables_dir), star_root(spark, tables_dir)
     fact = star.fact_taxi_trip(enriched(spark, tables_dir), keep=("month",))
-    store_table(spark, fact, database, root, "fact_taxi_trip", partition_by="month")
+    _store_fact(spark, fact, database, root)
     return spark.table(f"`{database}`.`fact_taxi_trip`").drop("month")
 
 
@@ -175,7 +174,8 @@ def export_star_schema_csv(spark: SparkSession, tables_dir: str, out: str | None
     for name in STAR_TABLES:
         table = star_table(spark, tables_dir, name)
         export_csv(table, f"{out}/{name}.csv")
-        rows.append((name, table.count()))
+        written = spark.read.options(**CSV_OPTIONS).schema(table.schema).csv(f"{out}/{name}.csv")
+        rows.append((name, written.count()))
     return spark.createDataFrame(rows, "table_name string, rows_written long")
 
 
@@ -194,16 +194,16 @@ def trips_with_fact_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_trip_summary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Trips per pickup zone, written as ``total_trips_per_zone.csv`` in zone order."""
     out = out or out_dir(spark, tables_dir, "exports")
-    summary = reports.zone_trip_summary(trip_fact(spark, tables_dir))
-    export_csv(summary, f"{out}/total_trips_per_zone.csv", single_file=True)
+    summary = reports.zone_trip_summary(trip_fact(spark, tables_dir)).checkpoint()
+    export_csv(summary, f"{out}/total_trips_per_zone.csv", order=reports.zone_order())
     return summary
 
 
 def borough_trip_summary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Trips per pickup borough, written as ``total_trips_per_borough.csv``, busiest first."""
     out = out or out_dir(spark, tables_dir, "exports")
-    summary = reports.borough_trip_summary(trip_fact(spark, tables_dir), locations(spark, tables_dir))
-    export_csv(summary, f"{out}/total_trips_per_borough.csv", single_file=True)
+    summary = reports.borough_trip_summary(trip_fact(spark, tables_dir), locations(spark, tables_dir)).checkpoint()
+    export_csv(summary, f"{out}/total_trips_per_borough.csv", order=reports.borough_order())
     return summary
 
 

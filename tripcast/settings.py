@@ -46,6 +46,12 @@ def workspace(spark: SparkSession, tables_dir: str) -> str:
     return f"{shared_dir(spark)}/tripcast/{app}/{name}-{tag}"
 
 
+def lasting_workspace(spark: SparkSession, tables_dir: str) -> str:
+    """Folder for tables and stream checkpoints that later applications continue."""
+    tag = hashlib.sha1(os.path.normpath(tables_dir).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/tripcast/lasting/{tag}"
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Short digest of the paths, sizes and modification times of input files.
 

@@ -25,6 +25,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty if it does not exist)."""
     p, fs = _hadoop_path(spark, path)
@@ -40,6 +45,12 @@ def make_dirs(spark: SparkSession, path: str) -> None:
 
 # ------------------------------------------------------------ parquet outputs
 
+def empty_partitions(spark: SparkSession, root: str, folders: set[str], schema: T.StructType) -> None:
+    """Leave partition folders of a dataset without rows, as Parquet with ``schema``."""
+    for folder in sorted(folders):
+        replace_parquet(spark.createDataFrame([], schema), f"{root}/{folder}")
+
+
 def write_month_partitions(df: DataFrame, root: str, partition_column: str = "month") -> None:
     """Write Parquet partitioned by ``partition_column``, replacing only the partitions written.
 
@@ -69,6 +80,8 @@ def replace_parquet(df: DataFrame, path: str) -> None:
 # readers see the old or the new rows, never a mix.
 
 SNAPSHOT_PREFIX = "snapshot="
+# Folder name that stands for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
@@ -121,10 +134,11 @@ def point_table(spark: SparkSession, database: str, name: str, location: str,
                 partition_by: str | None = None) -> None:
     """Create the catalog table ``database.name`` over ``location``, or re-point it there.
 
-    Re-pointing is a single catalog update, so readers switch from the old
-    snapshot to the new one at once. A table whose partitioning differs from
-    the new snapshot's is re-created instead (it is external: only the catalog
-    entry goes, never the data).
+    Re-pointing is a single catalog update (one per partition for a partitioned
+    table), so readers switch from the old snapshot's files to the new ones and
+    never meet half-written ones. Partitions that the new snapshot lacks leave the
+    catalog. A table whose partitioning differs from the new snapshot's is
+    re-created instead (it is external: only the catalog entry goes, never the data).
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     table = f"`{database}`.`{name}`"
@@ -135,9 +149,10 @@ def point_table(spark: SparkSession, database: str, name: str, location: str,
             spark.sql(f"DROP TABLE {table}")
     if spark.catalog.tableExists(f"{database}.{name}"):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        if partition_by:
+            held = {row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+            switch_partitions(spark, table, partition_by, location, held)
         spark.sql(f"REFRESH TABLE {table}")
-        if wanted:
-            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     else:
         clause = f" PARTITIONED BY ({partition_by})" if partition_by else ""
         schema = spark.read.parquet(location).schema
@@ -149,6 +164,28 @@ def point_table(spark: SparkSession, database: str, name: str, location: str,
             spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 
+def switch_partitions(spark: SparkSession, table: str, column: str, location: str,
+                      values: set[str]) -> None:
+    """Make partitions of ``table`` read the files below ``location``.
+
+    ``values`` are the partitions to replace, as named in folders; those without
+    a folder at ``location`` are dropped from the catalog, and any other folder
+    there is added. The earlier files stay, so running readers can finish.
+    """
+    prefix = f"{column}="
+    present = {name[len(prefix):] for name in list_children(spark, location) if name.startswith(prefix)}
+    for value in sorted(values | present):
+        key = "null" if value == NULL_PARTITION else f"'{value}'"
+        spec = f"PARTITION (`{column}` = {key})"
+        if value not in present:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {spec}")
+            continue
+        folder = f"{location}/{prefix}{value}"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{folder}'")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
 def replace_table(df: DataFrame, database: str, name: str, root: str,
                   partition_by: str | None = None) -> str:
     """Store ``df`` as a new snapshot and make the catalog table point at it."""
@@ -174,13 +211,12 @@ CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def export_csv(df: DataFrame, path: str, order: tuple[Column | str, ...] = ()) -> None:
     """Write ``df`` as CSV parts under ``path``, replacing an earlier export.
 
-    ``single_file`` is for small, already ordered summaries: one part keeps the
-    order of the rows.
+    ``order`` is for small summaries: their rows go to one part, sorted so.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.coalesce(1).sortWithinPartitions(*order) if order else df
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
