@@ -12,7 +12,7 @@ from tripcast.plans.inputs import ingested
 from tripcast.schemas import TRIP_RECORDS, WEATHER_RESPONSES
 from tripcast.sources import flatten_weather_responses, read_table
 from tripcast.streaming.sources import file_stream, run_until_caught_up
-from tripcast.streaming.trips import (CLEAN_COLUMNS, clean_batches, hourly_zone_counts,
+from tripcast.streaming.trips import (CLEAN_COLUMNS, clean_batches, hourly_zone_counts, stream_clean_trips,
                                       latest_counts, read_batches)
 from tripcast.streaming.weather import upsert_weather
 from tripcast.sources.sinks import read_snapshot
@@ -86,7 +86,7 @@ def test_weather_upsert_in_reverse_fetch_order(spark, tables_small, scratch):
 def test_clock_error_does_not_make_later_trips_late(spark, scratch):
     import datetime as dt
 
-    from tripcast.streaming.trips import finalised_hourly_counts
+    from tripcast.streaming.trips import finalised_hourly_counts, misdated_trips
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
     name = "landing/yellow/yellow_tripdata_2025-01.parquet"
@@ -97,7 +97,7 @@ def test_clock_error_does_not_make_later_trips_late(spark, scratch):
 
     # Made-up trips; the 2027 pickup stands for a meter clock error.
     batches = [trips(dt.datetime(2025, 1, 10, 8, 5), dt.datetime(2027, 1, 5, 8, 0)),
-               trips(dt.datetime(2025, 1, 10, 9, 30), dt.datetime(2025, 1, 12, 7, 0))]
+               trips(dt.datetime(2025, 1, 10, 9, 30), dt.datetime(2025, 1, 15, 7, 0))]
     for i, rows in enumerate(batches):
         out = os.path.join(scratch, f"b{i}")
         spark.createDataFrame(rows, TRIP_RECORDS).coalesce(1).write.parquet(out)
@@ -109,6 +109,9 @@ def test_clock_error_does_not_make_later_trips_late(spark, scratch):
         file_stream(spark, landing, TRIP_RECORDS, "*.parquet", 1), sink, ck))
     got = {(r["hour_start"], r["trips"]) for r in spark.read.parquet(sink).collect()}
     assert got == {(dt.datetime(2025, 1, 10, 8), 1), (dt.datetime(2025, 1, 10, 9), 1)}
+    misdated = os.path.join(scratch, "misdated")
+    run_until_caught_up(misdated_trips(file_stream(spark, landing, TRIP_RECORDS), misdated, os.path.join(scratch, "ck-misdated")))
+    assert [r["tpep_pickup_datetime"].year for r in spark.read.parquet(misdated).collect()] == [2027]
 
 
 def test_landed_file_stream_tags_rows_with_their_file(spark, scratch):
@@ -144,3 +147,14 @@ def test_replaying_weather_batches_leaves_the_table_unchanged(spark, tables_smal
     run_until_caught_up(upsert_weather(file_stream(spark, landing, WEATHER_RESPONSES, "*.parquet", 3),
                                        table, os.path.join(scratch, "ck2")))
     assert rows_of(read_snapshot(spark, table)) == first
+
+
+def test_streams_read_tables_stored_as_folders_and_continue(spark, tables_small, scratch):
+    table = os.path.join(scratch, "tables", "trip_records.parquet")
+    spark.read.parquet(os.path.join(tables_small, "trip_records.parquet")).repartition(5).write.parquet(table)
+    root = os.path.join(scratch, "stream")
+    parts = stream_clean_trips(spark, os.path.dirname(table), root)
+    assert rows_of(parts) == rows_of(stream_clean_trips(spark, tables_small, os.path.join(scratch, "one")))
+    before = parts.count()
+    spark.read.parquet(table).limit(0).write.mode("append").parquet(table)
+    assert stream_clean_trips(spark, os.path.dirname(table), root).count() == before

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.operators import model
-from tripcast.plans.demand import saved_model_path
-from tripcast.plans.inputs import out_dir
+from tripcast.plans.demand import model_path
+from tripcast.plans.inputs import lasting_dir
 from tripcast.schemas import SCORING_REQUESTS
-from tripcast.streaming.sources import file_stream, run_until_caught_up
+from tripcast.streaming.sources import run_until_caught_up, table_stream
 
 
 def score_stream(requests_stream: DataFrame, model_path: str, sink: str, checkpoint: str):
@@ -26,8 +26,9 @@ def score_stream(requests_stream: DataFrame, model_path: str, sink: str, checkpo
 
 
 def stream_score_requests(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    root = root or out_dir(spark, tables_dir, "stream_scoring")
-    path = saved_model_path(spark, tables_dir)
-    stream = file_stream(spark, tables_dir, SCORING_REQUESTS, "scoring_requests.parquet")
+    """Score the request stream with the saved demand model, which must exist."""
+    root = root or lasting_dir(spark, tables_dir, "stream_scoring")
+    path = model_path(spark, tables_dir)
+    stream = table_stream(spark, tables_dir, "scoring_requests", SCORING_REQUESTS)
     run_until_caught_up(score_stream(stream, path, f"{root}/predictions", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/predictions")

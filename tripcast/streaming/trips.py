@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tripcast.functions import before_named_month_end, epoch_seconds, hour_start
 from tripcast.operators import cleaning
 from tripcast.plans.cleaning import CLEANED_TRIPS_SQL
-from tripcast.plans.inputs import CLEANED_SQL, LANDED_SQL, out_dir, with_ctes
+from tripcast.plans.inputs import CLEANED_SQL, LANDED_SQL, lasting_dir, with_ctes
 from tripcast.schemas import TRIP_RECORDS
 from tripcast.sources import landed_trips
-from tripcast.streaming.sources import file_stream, run_until_caught_up
+from tripcast.streaming.sources import run_until_caught_up, table_stream
 
 CLEAN_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
                  "trip_distance", "fare_amount", "month", "trip_duration", "pickup_hour",
@@ -55,12 +55,12 @@ def read_batches(spark: SparkSession, root: str, columns) -> DataFrame:
 
 
 def trip_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return file_stream(spark, tables_dir, TRIP_RECORDS, "trip_records.parquet")
+    return table_stream(spark, tables_dir, "trip_records", TRIP_RECORDS)
 
 
 def stream_clean_trips(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Clean the landed trip stream into a persistent table and return its rows."""
-    root = root or out_dir(spark, tables_dir, "stream_clean")
+    root = root or lasting_dir(spark, tables_dir, "stream_clean")
     query = clean_batches(trip_stream(spark, tables_dir), f"{root}/clean", f"{root}/quarantine",
                           f"{root}/_checkpoint")
     run_until_caught_up(query)
@@ -97,27 +97,42 @@ def latest_counts(spark: SparkSession, result_root: str) -> DataFrame:
 
 def stream_hourly_zone_demand(spark: SparkSession, tables_dir: str,
                               root: str | None = None) -> DataFrame:
-    root = root or out_dir(spark, tables_dir, "stream_hourly_zone")
+    root = root or lasting_dir(spark, tables_dir, "stream_hourly_zone")
     query = hourly_zone_counts(trip_stream(spark, tables_dir), f"{root}/counts", f"{root}/_checkpoint")
     run_until_caught_up(query)
     return latest_counts(spark, f"{root}/counts")
 
 
+# The feed holds pickups up to two days before their file's month.
+LATENESS = "3 days"
+FUTURE_ALLOWANCE_HOURS = 24
+
+
+def misdated_trips(raw_stream: DataFrame, sink: str, checkpoint: str,
+                   future_allowance_hours: int = FUTURE_ALLOWANCE_HOURS):
+    """Start a query appending the landed trips that the hourly counts leave out
+    because of their date, with the reason."""
+    sound = before_named_month_end("tpep_pickup_datetime", "source_file", future_allowance_hours)
+    misdated = landed_trips(raw_stream.where(~sound)).withColumn("reject_reason", F.lit("pickup_after_file_month"))
+    return (misdated.writeStream.outputMode("append").format("parquet")
+            .option("path", sink).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def finalised_hourly_counts(raw_stream: DataFrame, sink: str, checkpoint: str,
-                            lateness: str = "2 hours", future_allowance_hours: int | None = 24):
+                            lateness: str = LATENESS, future_allowance_hours: int = FUTURE_ALLOWANCE_HOURS):
     """Start a query emitting each zone-hour's count once the watermark passes the hour.
 
     The watermark trails the latest pickup seen by ``lateness``; trips older
     than it are dropped, and an hour's row is appended once and never changed.
     Pickups dated after the end of their file's named month (plus
-    ``future_allowance_hours``; None turns the guard off) are meter clock
-    errors: left in, one of them would move the watermark years ahead and turn
-    every later on-time trip into a late one. The file sink's commit log makes
+    ``future_allowance_hours``) are meter clock errors: left in, one of them would
+    move the watermark years ahead and turn every later on-time trip into a late
+    one. :func:`misdated_trips` records them. The file sink's commit log makes
     the output exactly-once across restarts.
     """
-    if future_allowance_hours is not None:
-        raw_stream = raw_stream.where(before_named_month_end(
-            "tpep_pickup_datetime", "source_file", future_allowance_hours))
+    raw_stream = raw_stream.where(before_named_month_end(
+        "tpep_pickup_datetime", "source_file", future_allowance_hours))
     clean = cleaning.clean_trips(landed_trips(raw_stream))
     # The naive pickup read as an instant on a zone-free time line; the hour it
     # falls in is taken from the naive value itself.
@@ -135,10 +150,12 @@ def finalised_hourly_counts(raw_stream: DataFrame, sink: str, checkpoint: str,
 
 def stream_late_trips_with_watermark(spark: SparkSession, tables_dir: str,
                                      root: str | None = None) -> DataFrame:
-    root = root or out_dir(spark, tables_dir, "stream_watermarked")
+    root = root or lasting_dir(spark, tables_dir, "stream_watermarked")
     query = finalised_hourly_counts(trip_stream(spark, tables_dir), f"{root}/counts",
                                     f"{root}/_checkpoint")
     run_until_caught_up(query)
+    run_until_caught_up(misdated_trips(trip_stream(spark, tables_dir), f"{root}/misdated",
+                                       f"{root}/_misdated_checkpoint"))
     return spark.read.parquet(f"{root}/counts")
 
 
