@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tripcast.plans import cleaning, demand, ingest, star, weather
+from tripcast.plans import cleaning, demand, fleet, ingest, star, weather
 from tripcast.streaming import trips as stream_trips
 from tripcast.streaming import weather as stream_weather
 from tests.compare import assert_matches
@@ -58,6 +58,9 @@ CASES = [
     (star.demand_by_weather_condition, star.DEMAND_BY_WEATHER_CONDITION_SQL),
     (star.corridor_speed_profile, star.CORRIDOR_SPEED_PROFILE_SQL),
     (star.demand_by_temperature_band, star.DEMAND_BY_TEMPERATURE_BAND_SQL),
+    (fleet.zone_taxi_balance, fleet.ZONE_TAXI_BALANCE_SQL),
+    (fleet.fleet_occupancy_by_hour, fleet.FLEET_OCCUPANCY_SQL),
+    (fleet.rain_effect_by_zone, fleet.RAIN_EFFECT_SQL),
     (demand.report_demand_rows, demand.HOURLY_DEMAND_SQL),
     (demand.first_quarter_trips, demand.FIRST_QUARTER_TRIPS_SQL),
     (demand.demand_feature_rows, demand.DEMAND_FEATURE_ROWS_SQL),
