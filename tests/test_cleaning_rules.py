@@ -1,11 +1,16 @@
 """Edge rows of the cleaning rules, categories and keys, on rows built here."""
 
 import datetime as dt
+import os
+import random
 
 from pyspark.sql import functions as F
 
 from tripcast.functions import day_of_week, file_month, is_landed_file, time_category, trip_category
 from tripcast.operators import cleaning
+from tripcast.operators.analytics import fare_anomaly_report
+from tripcast.operators.approx import sample_rows
+from tripcast.operators.quantiles import exact_quantiles
 from tripcast.schemas import CORE_TRIP_COLUMNS
 
 # Trips below are made up for the test, one rule boundary at a time.
@@ -156,3 +161,33 @@ def test_rolling_hours_across_the_clock_change_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert rows == [(7, dt.datetime(2025, 3, 9, 1), 1, 1), (7, dt.datetime(2025, 3, 9, 2), 1, 2),
                     (7, dt.datetime(2025, 3, 9, 3), 1, 3), (7, dt.datetime(2025, 3, 10, 2), 1, 2)]
+
+
+def test_quantiles_of_few_and_repeated_values(spark):
+    rng = random.Random(3)
+    for values in ([5.0], [1.0, 2.0], [1.0] * 50 + [9.0], [rng.random() for _ in range(1000)], [float(rng.randint(0, 3)) for _ in range(999)]):
+        found, _ = exact_quantiles(spark.createDataFrame([(v,) for v in values], "x double"), ["x"], [0.25, 0.5, 0.75], accuracy=20)
+        ranked, expected = sorted(values), []
+        for p in (0.25, 0.5, 0.75):
+            at = p * (len(values) - 1)
+            low, high = ranked[int(at)], ranked[min(int(at) + 1, len(values) - 1)]
+            expected.append(low + (at - int(at)) * (high - low))
+        assert found["x"] == expected
+
+
+def test_a_corridor_with_few_trips_can_hold_an_anomaly(spark):
+    # Made-up trips: five of about two dollars a mile and one of ninety.
+    trips = [(None, None, "2025-01-01", 1, 7, 8, 1.0, fare, 5.0) for fare in (2.0, 2.1, 2.2, 2.0, 2.1, 90.0)]
+    fact = spark.createDataFrame(trips, "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, pickup_date string, "
+                                 "pickup_hour bigint, PULocationID bigint, DOLocationID bigint, trip_distance double, fare_amount double, trip_duration double")
+    assert [r["fare_amount"] for r in fare_anomaly_report(fact).collect()] == [90.0]
+
+
+def test_sample_does_not_depend_on_file_splits(spark, tables_small):
+    table = spark.read.parquet(os.path.join(tables_small, "trip_records.parquet"))
+    drawn = []
+    for size in ("128m", "20k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        drawn.append(sorted(map(str, sample_rows(table, 0.1).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert drawn[0] == drawn[1] and drawn[0]

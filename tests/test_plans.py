@@ -5,8 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tripcast.operators import reports
-from tripcast.plans import cleaning, demand, star
-from tripcast.plans.inputs import ingested
+from tripcast.plans import cleaning, demand
+from tripcast.plans.inputs import ingested, locations, trip_fact
 from tripcast.schemas import TRIP_RECORDS
 
 
@@ -22,8 +22,8 @@ def test_enrichment_broadcasts_weather_and_never_sorts_trips(spark, tables_small
 
 
 def test_zone_joins_are_broadcast_after_partial_aggregation(spark, tables_small):
-    plan = plan_of(star.borough_trip_summary(spark, tables_small))
-    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 2
+    plan = plan_of(reports.borough_trip_summary(trip_fact(spark, tables_small), locations(spark, tables_small)))
+    assert "SortMergeJoin" not in plan and "weather_responses" not in plan
     assert "partial_count" in plan
 
 

@@ -31,8 +31,11 @@ def col(c: Column | str) -> Column:
 
 
 def is_landed_file(path: Column | str, year: str = "2025") -> Column:
-    """True for rows of a landed monthly file of ``year``."""
-    return col(path).rlike(landed_file_pattern(year))
+    """True for rows of a landed monthly file of ``year``.
+
+    The plain substring test comes first because Parquet can skip row groups by it.
+    """
+    return col(path).contains(f"yellow_tripdata_{year}-") & col(path).rlike(landed_file_pattern(year))
 
 
 def file_month(path: Column | str) -> Column:

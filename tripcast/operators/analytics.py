@@ -125,16 +125,15 @@ def demand_by_temperature_band(citywide: DataFrame, width: float = TEMPERATURE_B
             .withColumn("avg_trips_per_hour", F.col("trips") / F.col("hours")))
 
 
-def fare_anomaly_report(fact: DataFrame, fence: float = 3.0, min_trips: int = 20,
-                        accuracy: int = 10_000) -> DataFrame:
+def fare_anomaly_report(fact: DataFrame, fence: float = 3.0, accuracy: int = 10_000) -> DataFrame:
     """Trips whose dollars per mile lie outside their corridor's usual range.
 
-    Per (pickup, drop-off) corridor with at least ``min_trips`` trips of
-    positive, finite distance, the first and third quartiles of fare per mile
+    Per (pickup, drop-off) corridor, over its trips of positive, finite distance, the first and third quartiles of fare per mile
     (approximate, rank error 1 / accuracy) set fences ``fence`` interquartile
     ranges beyond them; trips outside the fences are returned with the
-    corridor's quartiles. Corridors number at most zones squared, so their
-    statistics are broadcast to the trips after a size check.
+    corridor's quartiles and its number of trips, by which readers can weigh a
+    finding. Corridors number at most zones squared, so their statistics are
+    computed once and broadcast to the trips after a size check.
     """
     rate = F.col("fare_amount") / F.col("trip_distance")
     priced = fact.where(~F.isnan("trip_distance") & (F.col("trip_distance") > 0)).withColumn(
@@ -142,9 +141,9 @@ def fare_anomaly_report(fact: DataFrame, fence: float = 3.0, min_trips: int = 20
     corridors = (priced.groupBy("PULocationID", "DOLocationID")
                  .agg(F.count(F.lit(1)).alias("corridor_trips"),
                       F.percentile_approx("fare_per_mile", [0.25, 0.75], accuracy).alias("q"))
-                 .where(F.col("corridor_trips") >= min_trips)
                  .select("PULocationID", "DOLocationID", "corridor_trips",
-                         F.col("q").getItem(0).alias("q1"), F.col("q").getItem(1).alias("q3")))
+                         F.col("q").getItem(0).alias("q1"), F.col("q").getItem(1).alias("q3"))
+                 .checkpoint())
     iqr = F.col("q3") - F.col("q1")
     joined = priced.join(bounded_broadcast(corridors), ["PULocationID", "DOLocationID"], "inner")
     outside = ((F.col("fare_per_mile") < F.col("q1") - F.lit(fence) * iqr)

@@ -17,6 +17,8 @@ QUANTILE_LEVELS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 # percentile_approx's relative rank error is 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Fractions are met to this precision.
+SAMPLE_STEPS = 1_000_000
 # HyperLogLog++ relative standard deviation; 0.01 keeps 2.6 sigma under 3%.
 DISTINCT_RSD = 0.01
 
@@ -81,10 +83,12 @@ def top_pickup_zones(fact: DataFrame, k: int = 20) -> DataFrame:
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``.
+    """Bernoulli sample of a Parquet table's rows, each kept with probability ``fraction``.
 
-    Decided by the seed and the row's position in its input split, so reruns
-    over the same files keep the same rows; every stratum (file month) is
-    sampled at the same rate.
+    Decided by a hash of the seed, the row's values and its position in its file,
+    so reruns keep the same rows however the files are split, and every stratum
+    is sampled at the same rate.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"), *df.columns),
+                  F.lit(SAMPLE_STEPS))
+    return df.where(draw < int(fraction * SAMPLE_STEPS))

@@ -6,6 +6,7 @@ only the fitted trees and a handful of metrics reach the driver.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -38,17 +39,28 @@ def fill_missing_stage(features=DEMAND_FEATURES) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__")
 
 
-def demand_pipeline(features=DEMAND_FEATURES, **gbt_params) -> Pipeline:
-    params = {**GBT_DEFAULTS, **gbt_params}
+def default_estimator() -> GBTRegressor:
+    return GBTRegressor(**GBT_DEFAULTS)
+
+
+def estimator_tag(estimator) -> str:
+    """Name of a regressor's class with a digest of its settings."""
+    settings = sorted((p.name, str(v)) for p, v in estimator.extractParamMap().items()
+                      if p.name not in ("featuresCol", "labelCol", "predictionCol"))
+    return f"{type(estimator).__name__.lower()}-{hashlib.sha1(repr(settings).encode()).hexdigest()[:10]}"
+
+
+def demand_pipeline(estimator=None, features=DEMAND_FEATURES) -> Pipeline:
+    """Preparation of the features, then ``estimator`` (any regressor; boosted trees by default)."""
     assembler = VectorAssembler(inputCols=[_filled(c) for c in features], outputCol="_features",
                                 handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="_features", labelCol="label", predictionCol="prediction",
-                       **params)
-    return Pipeline(stages=[fill_missing_stage(features), assembler, gbt])
+    regressor = (estimator or default_estimator()).copy()
+    regressor = regressor.setFeaturesCol("_features").setLabelCol("label").setPredictionCol("prediction")
+    return Pipeline(stages=[fill_missing_stage(features), assembler, regressor])
 
 
-def fit_demand_model(train_rows: DataFrame, **gbt_params) -> PipelineModel:
-    return demand_pipeline(**gbt_params).fit(train_rows)
+def fit_demand_model(train_rows: DataFrame, estimator=None) -> PipelineModel:
+    return demand_pipeline(estimator).fit(train_rows)
 
 
 def predict(model: PipelineModel, rows: DataFrame, output: str = "predicted_demand") -> DataFrame:

@@ -2,12 +2,12 @@
 
 Spark's exact ``percentile`` keeps a counter for every distinct value and merges
 them all in one task. Here the approximate quantile sketch first narrows each
-wanted rank to a small value bracket (its rank error is at most n / accuracy);
-one pass then counts the values below every bracket and histograms the values
-inside it, and a window over the bracket histogram alone finds the exact order
-statistics. Only a few dozen numbers reach the driver. If a bracket ever fails
-to contain its ranks (tiny inputs, where the sketch's bound is loose), that
-column falls back to Spark's exact ``percentile``.
+wanted rank to a small value bracket (its rank error is at most n / accuracy).
+Plain conditional sums then count the values below every bracket, and only the
+values inside one are listed and counted one by one. Only a few dozen numbers
+reach the driver. A bracket that fails to hold its ranks (tiny inputs, where the
+sketch's bound is loose) is widened, up to the column's whole range, and the
+pass repeated for it.
 """
 
 from __future__ import annotations
@@ -20,81 +20,58 @@ from pyspark.sql import functions as F
 SKETCH_ACCURACY = 10_000
 
 
+def _order_statistics(df: DataFrame, brackets: dict[tuple[str, float], tuple[float, float]],
+                      ranks: dict[tuple[str, float], set[int]]) -> dict[tuple[tuple[str, float], int], float]:
+    """Values at the wanted 0-based ranks, as far as the brackets hold them."""
+    keys = list(brackets)
+    below = df.agg(*[F.count_if(F.col(c) < F.lit(brackets[c, p][0])).alias(f"b{i}")
+                     for i, (c, p) in enumerate(keys)]).first()
+    inside = F.filter(F.array(*[
+        F.when(F.col(c).between(F.lit(brackets[c, p][0]), F.lit(brackets[c, p][1])),
+               F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")))
+        for i, (c, p) in enumerate(keys)]), lambda t: t.isNotNull())
+    counts = (df.select(F.explode(inside).alias("t")).groupBy("t.k", "t.v")
+                .agg(F.count(F.lit(1)).alias("c")))
+    running = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.element_at(F.array(*[F.lit(n).cast("long") for n in below]), F.col("k") + 1)
+    wanted = F.array(*[F.struct(F.lit(i).alias("k"), F.lit(r).cast("long").alias("r"))
+                       for i, key in enumerate(keys) for r in sorted(ranks[key])])
+    ranked = counts.withColumn("end", offset + F.sum("c").over(running))
+    hits = (ranked.select("k", "v", "c", "end", F.explode(wanted).alias("w"))
+                  .where("w.k = k AND w.r >= end - c AND w.r < end").select("k", "w.r", "v").collect())
+    return {(keys[h["k"]], h["r"]): h["v"] for h in hits}
+
+
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                     accuracy: int = SKETCH_ACCURACY, extra=()):
     """Quantiles at ``probs`` of each (non-null) column, interpolated at p * (n - 1).
 
-    Two scans: the first computes counts and sketch brackets, together with any
-    ``extra`` aggregate columns (returned as the second element, a Row); the
-    second histograms each bracket, with the values below it folded into one
-    null-valued row that sorts first, so a running sum gives exact ranks.
+    ``extra`` aggregate columns are computed along with the sketches and returned
+    as the second element, a Row.
     """
-    eps = 1.0 / accuracy
-    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-3 * eps, 3 * eps)})
-    first = df.agg(*[F.count(c).alias(f"{c}__n") for c in columns],
-                   *[F.percentile_approx(c, edges, accuracy).alias(f"{c}__e") for c in columns],
-                   *extra).first()
-    n = {c: first[f"{c}__n"] for c in columns}
-    edge = {c: dict(zip(edges, first[f"{c}__e"] or [])) for c in columns}
-
-    # (column, prob) -> bracket [lo, hi] of values that must hold its two order statistics
-    brackets = {}
-    for c in columns:
-        if not n[c]:
-            continue
-        for p in probs:
-            lo = edge[c][min(1.0, max(0.0, p - 3 * eps))]
-            hi = edge[c][min(1.0, max(0.0, p + 3 * eps))]
-            brackets[(c, p)] = (lo, hi)
-    if not brackets:
-        return {c: [None] * len(probs) for c in columns}, first
-    keys = list(brackets)
+    margin, missing, values = 3.0 / accuracy, None, {}
+    while missing is None or missing:
+        edge = lambda p, d: min(1.0, max(0.0, p + d))
+        edges = sorted({edge(p, d) for p in probs for d in (-margin, margin)} - {0.0, 1.0}) or [0.5]
+        row = df.agg(*[a for c in columns for a in (
+            F.count(c).alias(f"{c}__n"), F.min(c).alias(f"{c}__lo"), F.max(c).alias(f"{c}__hi"),
+            F.percentile_approx(c, edges, accuracy).alias(f"{c}__e"))], *(extra if missing is None else ())).first()
+        if missing is None:
+            first = row
+            position = {(c, p): p * (row[f"{c}__n"] - 1) for c in columns if row[f"{c}__n"] for p in probs}
+            ranks = {key: {math.floor(x), math.ceil(x)} for key, x in position.items()}
+            missing = set(position)
+            if not missing:
+                break
+        value_at = {c: {0.0: row[f"{c}__lo"], 1.0: row[f"{c}__hi"], **dict(zip(edges, row[f"{c}__e"] or []))}
+                    for c in columns}
+        brackets = {(c, p): (value_at[c][edge(p, -margin)], value_at[c][edge(p, margin)]) for c, p in sorted(missing)}
+        values |= _order_statistics(df, brackets, ranks)
+        missing = {key for key in missing if any((key, r) not in values for r in ranks[key])}
+        margin *= 16
 
-    none = F.lit(None).cast("double")
-    tags = F.array(*[F.when(F.col(c) < F.lit(lo), F.struct(F.lit(i).alias("k"), none.alias("v")))
-                      .when(F.col(c) <= F.lit(hi),
-                            F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")))
-                     for i, ((c, _), (lo, hi)) in enumerate(brackets.items())])
-    hist = (df.select(F.explode(tags).alias("t")).where(F.col("t").isNotNull())
-              .groupBy(F.col("t.k").alias("k"), F.col("t.v").alias("v"))
-              .agg(F.count(F.lit(1)).alias("c")))
-    w = (Window.partitionBy("k").orderBy(F.asc_nulls_first("v"))
-         .rowsBetween(Window.unboundedPreceding, 0))
-    ranked = hist.withColumn("end", F.sum("c").over(w)).where(F.col("v").isNotNull())
-    # ranks wanted per bracket: floor and ceil of p * (n - 1), 0-based
-    wanted = []
-    for i, (c, p) in enumerate(keys):
-        pos = p * (n[c] - 1)
-        for r in {math.floor(pos), math.ceil(pos)}:
-            wanted.append((i, r))
-    want = F.array(*[F.struct(F.lit(i).alias("k"), F.lit(r).cast("long").alias("r")) for i, r in wanted])
-    hits = (ranked.select("k", "v", (F.col("end") - F.col("c")).alias("start"), "end",
-                          F.explode(want).alias("w"))
-                  .where((F.col("w.k") == F.col("k")) & (F.col("w.r") >= F.col("start"))
-                         & (F.col("w.r") < F.col("end")))
-                  .select("k", F.col("w.r").alias("r"), "v").collect())
-    found = {(h["k"], h["r"]): h["v"] for h in hits}
+    def interpolated(key: tuple[str, float]) -> float:
+        low, high = (values[key, f(position[key])] for f in (math.floor, math.ceil))
+        return low + (position[key] - math.floor(position[key])) * (high - low)
 
-    out: dict[str, list[float | None]] = {}
-    fallback = []
-    for c in columns:
-        if not n[c]:
-            out[c] = [None] * len(probs)
-            continue
-        values = []
-        for p in probs:
-            i = keys.index((c, p))
-            pos = p * (n[c] - 1)
-            lo_r, hi_r = math.floor(pos), math.ceil(pos)
-            if (i, lo_r) not in found or (i, hi_r) not in found:
-                fallback.append(c)
-                break
-            a, b = found[(i, lo_r)], found[(i, hi_r)]
-            values.append(a + (pos - lo_r) * (b - a))
-        else:
-            out[c] = values
-    if fallback:
-        row = df.agg(*[F.percentile(c, list(probs)).alias(c) for c in fallback]).first()
-        for c in fallback:
-            out[c] = list(row[c])
-    return out, first
+    return {c: [interpolated((c, p)) if (c, p) in position else None for p in probs] for c in columns}, first

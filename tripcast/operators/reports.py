@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions import file_month, month_key, nan_to_null
+from tripcast.functions import date_key, file_month, hour_of_day, month_key, nan_to_null
 from tripcast.operators.joins import bounded_broadcast
 from tripcast.operators.quantiles import exact_quantiles
 from tripcast.operators.star import keyed_by_location_id
@@ -19,9 +19,22 @@ DESCRIBED_MEASURES = ("trip_distance", "fare_amount", "trip_duration", "pickup_h
 STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
 
-def row_count(df: DataFrame, stage: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("total_rows")).select(
-        F.lit(stage).alias("stage"), "total_rows")
+def stage_row_counts(tagged: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows that were ingested, survive cleaning and leave weather enrichment.
+
+    ``tagged`` holds ingested trips with their reject reason. They are counted per
+    pickup hour, and an hour's kept trips appear once per current reading of it.
+    """
+    hourly = tagged.groupBy(date_key("tpep_pickup_datetime").alias("weather_date"),
+                            hour_of_day("tpep_pickup_datetime").alias("weather_hour")).agg(
+        F.count(F.lit(1)).alias("ingested"), F.count_if(F.col("reject_reason").isNull()).alias("cleaned"))
+    readings = current.groupBy("weather_date", "weather_hour").agg(F.count(F.lit(1)).alias("readings"))
+    total = hourly.join(readings, ["weather_date", "weather_hour"], "left").agg(
+        F.sum("ingested").alias("ingested"), F.sum("cleaned").alias("cleaned"),
+        F.sum(F.col("cleaned") * F.coalesce("readings", F.lit(1))).alias("enriched"))
+    stages = F.array(*[F.struct(F.lit(s).alias("stage"), F.coalesce(s, F.lit(0)).cast("long").alias("total_rows"))
+                       for s in ("ingested", "cleaned", "enriched")])
+    return total.select(F.inline(stages))
 
 
 def time_category_counts(cleaned: DataFrame) -> DataFrame:
@@ -130,10 +143,20 @@ def fare_stats_by_category(cleaned: DataFrame) -> DataFrame:
                     F.try_divide("_fare", "_miles").alias("fare_per_mile")))
 
 
+def zone_order() -> tuple[Column, ...]:
+    """Order of the zone summary: by zone id."""
+    return (F.asc_nulls_last("PULocationID"),)
+
+
+def borough_order() -> tuple[Column, ...]:
+    """Order of the borough summary: busiest first, ties by name."""
+    return F.desc("total_trip"), F.asc_nulls_last("borough")
+
+
 def zone_trip_summary(fact: DataFrame) -> DataFrame:
     """Trips per pickup zone, zones missing from the lookup included, by zone id."""
     return (fact.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("total_trip"))
-                .orderBy(F.asc_nulls_last("PULocationID")))
+                .orderBy(*zone_order()))
 
 
 def _pickup_zone_counts(fact: DataFrame, *keys: str, revenue: bool = False) -> DataFrame:
@@ -152,7 +175,7 @@ def borough_trip_summary(fact: DataFrame, locations: DataFrame) -> DataFrame:
     """Trips per pickup borough (null its own group), busiest first, ties by name."""
     joined = _with_zone(_pickup_zone_counts(fact), locations)
     return (joined.groupBy("borough").agg(F.sum("trips").alias("total_trip"))
-                  .orderBy(F.desc("total_trip"), F.asc_nulls_last("borough")))
+                  .orderBy(*borough_order()))
 
 
 def service_zone_trip_summary(fact: DataFrame, locations: DataFrame) -> DataFrame:

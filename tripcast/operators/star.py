@@ -28,6 +28,12 @@ def _weather_by_hour(current: DataFrame) -> DataFrame:
                           F.col("weather_hour").alias("taxi_hour"), *READINGS)
 
 
+def with_hour_keys(cleaned: DataFrame) -> DataFrame:
+    """Cleaned trips with the date and hour in which they began."""
+    return (cleaned.withColumn("taxi_date", date_key("tpep_pickup_datetime"))
+                   .withColumn("taxi_hour", hour_of_day("tpep_pickup_datetime")))
+
+
 def enrich_with_weather(cleaned: DataFrame, current: DataFrame) -> DataFrame:
     """Attach the pickup hour's current weather to every cleaned trip (left join).
 
@@ -35,8 +41,7 @@ def enrich_with_weather(cleaned: DataFrame, current: DataFrame) -> DataFrame:
     hour has no reading keep null weather. The join keeps plain semantics: if
     an hour had two readings its trips would appear twice.
     """
-    trips = (cleaned.withColumn("taxi_date", date_key("tpep_pickup_datetime"))
-                    .withColumn("taxi_hour", hour_of_day("tpep_pickup_datetime")))
+    trips = with_hour_keys(cleaned)
     return trips.join(bounded_broadcast(_weather_by_hour(current)),
                       ["taxi_date", "taxi_hour"], "left").select(*trips.columns, *READINGS)
 

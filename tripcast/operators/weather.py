@@ -100,13 +100,3 @@ def weather_gap_hours(flat: DataFrame, first: str = "2025-01-01",
     return missing.select("datetime", date_key("datetime").alias("weather_date"),
                           hour_of_day("datetime").alias("weather_hour"))
 
-
-def gap_hours_in_requested_period(responses: DataFrame, flat: DataFrame) -> DataFrame:
-    """Hours from the first requested date 00:00 to the last 23:00 that no response covers."""
-    period = responses.agg(F.min("start_date").cast("date").alias("first_day"),
-                           F.max("end_date").cast("date").alias("last_day"))
-    hours = period.select(F.explode(whole_day_hours(F.col("first_day"), F.col("last_day")))
-                          .alias("datetime"))
-    missing = hours.join(flat.select("datetime").distinct(), "datetime", "left_anti")
-    return missing.select("datetime", date_key("datetime").alias("weather_date"),
-                          hour_of_day("datetime").alias("weather_hour"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.operators import approx, cleaning, reports
-from tripcast.plans.inputs import (CLEANED_SQL, ENRICHED_SQL, LANDED_SQL, cleaned, enriched,
-                                   ingested, log, out_dir, with_ctes)
-from tripcast.sources import replace_parquet
+from tripcast.plans.inputs import (CLEANED_SQL, ENRICHED_SQL, LANDED_SQL, cleaned, current_weather,
+                                   ingested, log, out_dir, trip_records, with_ctes)
+from tripcast.sources import landed_trips, replace_parquet
 
 
 def clean_trips(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -51,10 +51,9 @@ def trip_rejection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows after ingest, cleaning and weather enrichment."""
-    return (reports.row_count(ingested(spark, tables_dir), "ingested")
-            .unionByName(reports.row_count(cleaned(spark, tables_dir), "cleaned"))
-            .unionByName(reports.row_count(enriched(spark, tables_dir), "enriched")))
+    """Rows after ingest, cleaning and weather enrichment, from one scan of the trips."""
+    return reports.stage_row_counts(cleaning.with_reject_reason(ingested(spark, tables_dir)),
+                                    current_weather(spark, tables_dir))
 
 
 def time_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +81,8 @@ def approx_trip_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.sample_rows(cleaned(spark, tables_dir), 0.01, 42)
+    """A 1% sample of the cleaned trips: the landed rows are drawn, then cleaned."""
+    return cleaning.clean_trips(landed_trips(approx.sample_rows(trip_records(spark, tables_dir), 0.01, 42)))
 
 
 # ------------------------------------------------------------ reference SQL

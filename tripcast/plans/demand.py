@@ -28,15 +28,18 @@ def training_partitions(spark: SparkSession, rows: int) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, wanted))
 
 
-def model_path(spark: SparkSession, tables_dir: str) -> str:
+def model_path(spark: SparkSession, tables_dir: str, estimator=None) -> str:
     """Where the demand model for ``tables_dir`` is saved.
 
+    Models of other estimators or settings than the default have paths of their own.
+
     Keyed by a fingerprint of the trip and weather tables rather than by
     application, so scoring jobs in any later application over the same data
     load the saved trees instead of training again.
     """
     inputs = [f"{tables_dir}/{name}.parquet" for name in ("trip_records", "weather_responses")]
-    return f"{shared_dir(spark)}/tripcast/models/demand_gbt-{input_fingerprint(spark, inputs)}"
+    name = model.estimator_tag(estimator or model.default_estimator())
+    return f"{shared_dir(spark)}/tripcast/models/demand_{name}-{input_fingerprint(spark, inputs)}"
 
 
 def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +48,8 @@ def hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_demand_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    result = hourly_demand(spark, tables_dir)
+    """The demand table with its row count in the log; computed once."""
+    result = hourly_demand(spark, tables_dir).checkpoint()
     log.info("demand rows: %d", result.count())
     return result
 
@@ -77,13 +81,16 @@ def materialise_split(demand_rows: DataFrame, path: str) -> DataFrame:
 
 
 def train_on(demand_rows: DataFrame, work_path: str, path: str,
-             **gbt_params) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the training side, evaluate on held-out rows, save; return model and metrics."""
+             estimator=None) -> tuple[PipelineModel, DataFrame]:
+    """Fit on the training side, evaluate on held-out rows, save; return model and metrics.
+
+    ``estimator`` is any Spark ML regressor; the default is the boosted trees.
+    """
     spark = demand_rows.sparkSession
     rows = materialise_split(demand_rows, work_path)
     train = rows.where(~F.col("is_test"))
     train = train.repartition(training_partitions(spark, rows.count()))
-    fitted = model.fit_demand_model(train, **gbt_params)
+    fitted = model.fit_demand_model(train, estimator)
     model.save_model(fitted, path)
     _FITTED[path] = fitted
     metrics = model.regression_metrics(fitted.transform(rows.where(F.col("is_test"))))
@@ -96,10 +103,10 @@ def train_on(demand_rows: DataFrame, work_path: str, path: str,
 
 
 def train_model(spark: SparkSession, tables_dir: str, path: str | None = None,
-                **gbt_params) -> tuple[PipelineModel, DataFrame]:
+                estimator=None) -> tuple[PipelineModel, DataFrame]:
     session(spark)
     return train_on(hourly_demand(spark, tables_dir), out_dir(spark, tables_dir, "demand_split"),
-                    path or model_path(spark, tables_dir), **gbt_params)
+                    path or model_path(spark, tables_dir, estimator), estimator)
 
 
 def train_demand_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +164,9 @@ def predicted_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predicted_demand_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Actual beside predicted demand for every demand row, exported for the dashboard."""
     out = out or out_dir(spark, tables_dir, "exports")
-    result = predicted_demand(spark, tables_dir)
+    path = out_dir(spark, tables_dir, "predicted_demand")
+    replace_parquet(predicted_demand(spark, tables_dir), path)
+    result = spark.read.parquet(path)
     export_locale_csv(result, f"{out}/fact_predicted_demand.csv")
     return result
 
@@ -186,8 +195,8 @@ def score_requests(spark: SparkSession, requests: DataFrame, path: str) -> DataF
 
 
 def score_demand_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score_requests(spark, scoring_requests(spark, tables_dir),
-                          saved_model_path(spark, tables_dir))
+    """Score every request with the saved demand model, which must exist."""
+    return score_requests(spark, scoring_requests(spark, tables_dir), model_path(spark, tables_dir))
 
 
 def score_one_request(spark: SparkSession, record, path: str) -> DataFrame:

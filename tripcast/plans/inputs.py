@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripcast.functions import is_landed_file
 from tripcast.operators import cleaning, star, weather
-from tripcast.settings import prepare_session, workspace
+from tripcast.settings import lasting_workspace, prepare_session, workspace
 from tripcast.sources import flatten_weather_responses, landed_trips, read_table, read_zone_lookup
 
 log = logging.getLogger("tripcast")
@@ -29,6 +29,11 @@ def out_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{workspace(spark, tables_dir)}/{name}"
 
 
+def lasting_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Folder ``name`` over ``tables_dir`` that outlives this application."""
+    return f"{lasting_workspace(spark, tables_dir)}/{name}"
+
+
 def trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(session(spark), tables_dir, "trip_records")
 
@@ -67,7 +72,9 @@ def locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star.fact_taxi_trip(enriched(spark, tables_dir))
+    """The trip fact. No weather is joined: an hour has one current reading, so
+    enrichment neither adds nor drops trips."""
+    return star.fact_taxi_trip(star.with_hour_keys(cleaned(spark, tables_dir)))
 
 
 def weather_fact(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.operators import star, weather
 from tripcast.plans.inputs import (ENRICHED_SQL, LANDED_SQL, WEATHER_ROWS_SQL, cleaned,
-                                   current_weather, enriched, log, out_dir, session,
+                                   current_weather, enriched, lasting_dir, log, out_dir,
                                    weather_rows, with_ctes)
-from tripcast.sources import (latest_snapshot, read_snapshot, read_table, replace_parquet,
+from tripcast.sources import (latest_snapshot, read_snapshot, replace_parquet,
                               write_snapshot)
 
 
@@ -32,7 +32,7 @@ def merge_weather_table(spark: SparkSession, flat: DataFrame, root: str) -> Data
 
 def current_hourly_weather(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge every saved response into the hourly weather table and return its rows."""
-    root = root or out_dir(spark, tables_dir, "hourly_weather")
+    root = root or lasting_dir(spark, tables_dir, "hourly_weather")
     table = merge_weather_table(spark, weather_rows(spark, tables_dir), root)
     return table.select(*weather.CURRENT_WEATHER_COLUMNS)
 
@@ -42,9 +42,8 @@ def weather_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_gap_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hours between the first requested date and the last that no response holds."""
-    responses = read_table(session(spark), tables_dir, "weather_responses")
-    return weather.gap_hours_in_requested_period(responses, weather_rows(spark, tables_dir))
+    """Hours of January to June 2025 that no response holds."""
+    return weather.weather_gap_hours(weather_rows(spark, tables_dir))
 
 
 def enrich_trips_with_weather(spark: SparkSession, tables_dir: str,
