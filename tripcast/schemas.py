@@ -62,6 +62,7 @@ SCORING_REQUESTS = T.StructType([
 RAW_TABLES = {
     "trip_records": TRIP_RECORDS,
     "weather_responses": WEATHER_RESPONSES,
+    "weather_forecasts": WEATHER_RESPONSES,
     "zone_lookup": ZONE_LOOKUP,
     "scoring_requests": SCORING_REQUESTS,
 }
