@@ -213,14 +213,18 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["anchor", "part", "split", "doc_key", "start", "block"])
 
 
-_FOUND = "doc_key bigint, first bigint, last bigint, bucket int, prints binary, keys binary, starts binary"
+_FOUND = "doc_key bigint, first binary, last binary, bucket int, prints binary, keys binary, starts binary"
 
 
-def _found(keys: list, first: list, last: list) -> pa.RecordBatch:
-    n = len(keys)
+def _found(keys: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+    """One row per document with the first and last starts of its repeated runs."""
+    order = np.argsort(keys, kind="stable")
+    keys, first, last = keys[order], first[order], last[order]
+    opens = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    packed = [pa.array([x.tobytes() for x in np.split(a, opens[1:])] if len(keys) else [], pa.binary()) for a in (first, last)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys, pa.int64()), pa.array(first, pa.int64()), pa.array(last, pa.int64()), pa.nulls(n, pa.int32())]
-        + [pa.nulls(n, pa.binary())] * 3, names=[c.split()[0] for c in _FOUND.split(", ")])
+        [pa.array(keys[opens]), *packed, pa.nulls(len(opens), pa.int32())] + [pa.nulls(len(opens), pa.binary())] * 3,
+        names=[c.split()[0] for c in _FOUND.split(", ")])
 
 
 def _sort_shard(rows: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -243,7 +247,7 @@ def _sort_shard(rows: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
         begin = int(ends[b - 1]) if b else 0
         for i in owners[b]:
             out[0].append(keys[i]), out[1].append(starts[i] + a - begin), out[2].append(starts[i] + z - begin)
-    yield _found(*out)
+    yield _found(*(np.array(x, np.int64) for x in out))
     owner = np.array([o[0] for o in owners])
     shared = np.repeat(split[owner], np.diff(ends, prepend=0)) & whole & leads
     if shared.any():
@@ -257,7 +261,7 @@ def _sort_shard(rows: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((prints, bucket))
         for run in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(1, pa.int64())] * 3 + [pa.array(bucket[run[:1]])]
+                [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array(bucket[run[:1]])]
                 + [pa.array([a[run].tobytes()], pa.binary()) for a in (prints, key, place)],
                 names=[c.split()[0] for c in _FOUND.split(", ")])
 
@@ -283,9 +287,9 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         kept, spans = [], []
         for text, found in zip(batch.column("text"), batch.column("found")):
-            pairs = sorted((f["first"], f["last"] + SPAN) for f in found.as_py() or [])
+            runs_of = [np.frombuffer(b"".join(f[n] for f in found.as_py() or []), np.int64) for n in ("first", "last")]
             joined: list[list[int]] = []
-            for a, b in pairs:
+            for a, b in sorted(zip(runs_of[0].tolist(), (runs_of[1] + SPAN).tolist())):
                 if joined and a <= joined[-1][1]:
                     joined[-1][1] = max(joined[-1][1], b)
                 else:
@@ -351,7 +355,7 @@ def remove_repeats(docs: DataFrame, part_rows: int = PART_ROWS, shard_bytes: int
     local = stored(sorted_blocks.mapInArrow(sort_shards, _FOUND), "shard-repeats")
     across = local.where("bucket is not null").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_merge_shards, _FOUND)
     spans = local.where("bucket is null").unionByName(across).groupBy("doc_key").agg(
-        F.collect_set(F.struct("first", "last")).alias("found"))
+        F.collect_list(F.struct("first", "last")).alias("found"))
     return marked.join(spans, "doc_key", "left").select("doc_id", "doc_key", "n_bytes", "whole_sha256", "text", "found").mapInArrow(
         _remove, "doc_id bigint, doc_key bigint, n_bytes bigint, whole_sha256 string, "
                  "spans array<struct<start: bigint, end: bigint>>, kept binary")
