@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tripcast.llm.bpe import codec
 from tripcast.llm.storage import read_table, stored
 from tripcast.llm.text_arrays import blocks
+from tripcast.operators.joins import bounded_broadcast
 
 SEQUENCE_TOKENS = 1024
 WINDOW_SEQUENCES = 32
@@ -149,7 +150,9 @@ def pack(docs: DataFrame, folder: str | None = None) -> DataFrame:
                      pa.array(length[rows]), pa.array(sequence), pa.array(offset)],
                     names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    placed = tokens.join(bases, tokens["source"].eqNullSafe(bases["from_source"]) & (tokens["task"] == bases["from_task"]))
+    # One row per source and writing task: broadcast after a check of their number.
+    placed = tokens.join(bounded_broadcast(stored(bases, "queue-places")),
+                         F.col("source").eqNullSafe(F.col("from_source")) & (F.col("task") == F.col("from_task")))
     return placed.select("doc_id", "ids", "doc_tokens", "queue", (F.col("base") + F.col("place")).alias("begin")).mapInArrow(
         cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
