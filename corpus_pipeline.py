@@ -35,8 +35,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one row of each group of near-duplicates, the one with the smallest id.
+
+    Rows count singly, even with equal ids; one without an id stays only if no
+    row of its group has one.
+    """
+    rows = stored(docs.withColumn("own_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates(rows.select(F.col("own_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("own_row"), "component_id")
+    groups = stored(groups.join(rows.select("own_row", "doc_id"), "own_row"), "row-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "own_row")).alias("first"))
+    rejected = groups.select("own_row").join(first.select("first.own_row"), "own_row", "left_anti")
+    return rows.join(rejected, "own_row", "left_anti").select(*docs.columns)
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

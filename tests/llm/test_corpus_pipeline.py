@@ -50,3 +50,16 @@ def test_empty_documents(spark, corpus, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{corpus[0]}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rng = random.Random(9)
+    prose = lambda: " ".join(f"w{rng.randint(0, 9999)}" for _ in range(120))
+    twin, nameless, near, other = prose(), prose(), prose(), prose()
+    rows = [(5, twin), (5, twin), (None, twin), (None, nameless), (None, nameless), (None, near), (None, near + " end"), (7, other), (7, near + " two"), (8, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    expected = sorted([(5, twin), (None, nameless), (7, other), (7, near + " two"), (8, None), (8, "")], key=str)
+    assert sorted(map(tuple, kept.collect()), key=str) == expected
+    cut = corpus_pipeline.remove_repeated_text(spark, kept, "")
+    assert sorted(map(tuple, cut.collect()), key=str) == expected
