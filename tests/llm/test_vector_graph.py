@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from tripcast.llm import vector_graph
 from tripcast.llm.vector_graph import near_duplicate_vectors
 
 
@@ -52,3 +53,14 @@ def test_few_rows(spark):
     rows = [(3, [1.0, 0.0]), (3, [1.0, 0.0]), (1, [2.0, 0.1]), (None, [1.0, 0.0]), (9, None)]
     got = sorted(map(tuple, near_duplicate_vectors(spark.createDataFrame(rows, kind)).collect()), key=str)
     assert got == [(1, 2, 1, True), (3, 2, 1, False), (3, 2, 1, False), (9, 0, 9, True), (None, 0, None, True)]
+
+
+def test_pairs_split_by_cluster_borders_are_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "CLUSTER_ROWS", 4)
+    monkeypatch.setattr(vector_graph, "VISITS", 1)
+    rng = np.random.default_rng(8)
+    bases = rng.normal(size=(300, 16))
+    rows = [v.tolist() for b in bases for v in (b, b + rng.normal(size=16) * 0.3)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>")
+    found = sum(r.n_links for r in near_duplicate_vectors(docs).collect())
+    assert found >= 0.95 * sum(n for n, _ in brute_force(list(enumerate(rows))).values())

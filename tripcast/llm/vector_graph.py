@@ -8,7 +8,8 @@ a vector's lists from both clusters are united. Every vector then searches its
 nearest clusters: from the medoid it follows the edges towards itself and goes
 on until no reached vector in range is left unexpanded. Cosines are checked in double
 precision. A sample of vectors is compared with the whole table; while too few
-of their links were found, the search is repeated in more clusters.
+of their links were found, the search is repeated in more clusters, and at last
+without the graph, by comparison with every vector of the clusters.
 """
 
 from __future__ import annotations
@@ -121,7 +122,7 @@ def _units(group: pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(b"".join(group.column("unit").to_pylist()), float).reshape(group.num_rows, -1)
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], exact: bool) -> Iterator[pa.RecordBatch]:
     """Links of one block of queries with one block of a cluster.
 
     Each query gets the weight of the vectors it is linked with, and each vector
@@ -141,7 +142,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = np.diff(lists.offsets.to_numpy())
         table = np.full((len(ids), max(int(size.max(initial=0)), 1)), -1)
         table[np.repeat(np.arange(len(ids)), size), np.arange(len(flat)) - np.repeat(np.cumsum(size) - size, size)] = local
-        linked = range_search(_units(members), table, _units(queries)) >= LEAST_COSINE
+        units, asked = _units(members), _units(queries)
+        linked = (asked @ units.T if exact else range_search(units, table, asked)) >= LEAST_COSINE
         linked &= query_ids[:, None] != ids
         first = np.array([h[0] for h in members.column("homes").to_pylist()])
         visited = np.array(queries.column("homes").to_pylist())
@@ -185,14 +187,17 @@ def near_duplicate_vectors(vectors: DataFrame, least_recall: float = LEAST_RECAL
     if not len(sample):
         return isolated
     centres = fit_centres(as_units(sample), min(max(classes.count() // CLUSTER_ROWS, 1), CENTRES, len(sample)))
-    audited = _audited(classes)
-    visits = min(VISITS, len(centres))
+    audited = {r["id"]: r["expected"] for r in _audited(classes).collect()}
+    expected = sum(audited.values())
+    visits, exact = min(VISITS, len(centres)), False
     while True:
-        found = stored(_links(classes, centres, visits), "vector-links")
+        found = stored(_links(classes, centres, visits, exact), "vector-links")
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        recall = links.join(F.broadcast(audited), "id").agg(F.sum("links") / F.sum("expected")).first()[0]
-        if recall is None or recall >= least_recall or visits == len(centres):
+        # A vector without any found link has no row here and adds nothing.
+        reached = found.where(F.col("id").isin(list(audited))).agg(F.sum("links")).first()[0] or 0
+        if reached >= least_recall * expected or exact:
             break
+        exact = visits == len(centres)
         visits = min(2 * visits, len(centres))
     parts = connected_components(found.select("id", "low"))
     total = (classes.join(links, "id", "left").join(parts, "id", "left")
@@ -202,8 +207,11 @@ def near_duplicate_vectors(vectors: DataFrame, least_recall: float = LEAST_RECAL
     return linked.unionByName(isolated)
 
 
-def _links(classes: DataFrame, centres: np.ndarray, visits: int) -> DataFrame:
-    """``id, links, low`` from every search of a vector in a block of a cluster."""
+def _links(classes: DataFrame, centres: np.ndarray, visits: int, exact: bool = False) -> DataFrame:
+    """``id, links, low`` from every search of a vector in a block of a cluster.
+
+    An ``exact`` search compares with all vectors of the block.
+    """
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,7 +242,7 @@ def _links(classes: DataFrame, centres: np.ndarray, visits: int) -> DataFrame:
                            block("query_blocks").alias("query_block"), F.lit(True).alias("asks"))
     keys = ["cluster", "member_block", "query_block"]
     return answering.unionByName(asking).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        _search, "id bigint, links bigint, low bigint").where("links > 0 or id <> low")
+        lambda batches: _search(batches, exact), "id bigint, links bigint, low bigint").where("links > 0 or id <> low")
 
 
 def _audited(classes: DataFrame) -> DataFrame:
