@@ -17,6 +17,10 @@ from tripcast.llm.storage import read_table, stored
 from tripcast.llm.toxicity import score_toxicity
 
 
+# A passage of over 50 words that occurs elsewhere is a repeat, whatever its length in bytes.
+PASSAGE_WORDS = 51
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
@@ -49,12 +53,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut long strings that occur more than once out of the texts.
+    """Cut long strings and passages that occur more than once out of the texts.
 
     A character cut in two leaves a replacement mark. Documents stay, even with
     nothing left of their text.
     """
-    cut = remove_repeats(docs).where("size(spans) > 0").select(
+    cut = remove_repeats(docs, passage_words=PASSAGE_WORDS).where("size(spans) > 0").select(
         F.col("doc_key").alias("cut_key"), F.make_valid_utf8(F.col("kept").cast("string")).alias("cut_text")).dropDuplicates(["cut_key"])
     joined = docs.withColumn("own_key", doc_key()).join(cut, F.col("own_key") == F.col("cut_key"), "left")
     return _recounted(joined.withColumn("text", F.coalesce("cut_text", "text")).select(*docs.columns))

@@ -63,3 +63,16 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == expected
     cut = corpus_pipeline.remove_repeated_text(spark, kept, "")
     assert sorted(map(tuple, cut.collect()), key=str) == expected
+
+
+def test_passages_of_over_fifty_words_are_cut_and_short_phrases_stay(spark):
+    rng = random.Random(4)
+    prose = lambda n: " ".join(f"{rng.choice('abcdefgh')}{rng.randint(0, 999)}" for _ in range(n))
+    passage, phrase = prose(51), prose(50)
+    assert len(passage) < 400
+    around = [(prose(60), prose(60)) for _ in range(6)]
+    rows = [(i, f"{a} {passage if i < 3 else phrase} {b}") for i, (a, b) in enumerate(around)]
+    rows += [(6, f"{passage} {prose(9)} {passage}"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    got = {r.doc_id: r.text for r in corpus_pipeline.remove_repeated_text(spark, docs, "").collect()}
+    assert got == {i: t and t.replace(passage, "") for i, t in rows}

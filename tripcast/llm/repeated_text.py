@@ -11,6 +11,10 @@ or another document, is removed. Documents are not compared with each other:
    prefix of neighbours (Kasai); a common prefix of 400 bytes is a repeat.
 3. An anchor that is very frequent is split over several shards. They exchange
    sorted fingerprints of their strings, which are merged by binary search.
+
+Repeated passages can also be measured in words, which finds those of many short
+words too. Anchors are then grams of 16 words, and the fingerprints of all strings
+around repeated anchors are compared as in step 3.
 """
 
 from __future__ import annotations
@@ -23,10 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm.storage import read_table, stored
-from tripcast.llm.text_arrays import U64, blocks, mix, powers, runs, text_bytes
+from tripcast.llm.text_arrays import U64, blocks, mix, powers, runs, text_bytes, word_hashes, word_spans
 
 SPAN = 400
 GRAM = 64
+GRAM_WORDS = 16
 SHARD_BYTES = 2 << 20
 _CODE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=U64) * U64(2) + U64(1)
 _BASE = U64(0xD1342543DE82EF95)
@@ -37,36 +42,37 @@ LANE_BYTES = 1024
 BUCKET_STRINGS = 1 << 20
 
 
-def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` bytes from every position that has so many left."""
-    sums = np.zeros(len(data) + 1, U64)
-    np.cumsum(_CODE[data] * powers(_BASE, len(data)), out=sums[1:])
-    return mix((sums[length:] - sums[:-length]) * powers(_BASE_INVERSE, len(data))[:len(data) - length + 1])
+def string_hashes(codes: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` codes from every position that has so many left."""
+    sums = np.zeros(len(codes) + 1, U64)
+    np.cumsum(codes * powers(_BASE, len(codes)), out=sums[1:])
+    return mix((sums[length:] - sums[:-length]) * powers(_BASE_INVERSE, len(codes))[:len(codes) - length + 1])
 
 
-def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+def anchors(codes: np.ndarray, bounds: np.ndarray, span: int = SPAN, gram_length: int = GRAM) -> tuple[np.ndarray, ...]:
     """Anchor hash, first and last start of each run of strings with one anchor,
     and the number of places where the run has it.
 
-    Starts count from the beginning of ``data``; strings never leave their text.
+    A string has ``span`` codes, one for each byte or word. Starts count from the
+    beginning of ``codes``; strings never leave their text.
     """
     none = np.zeros(0, np.int64)
-    if len(data) < SPAN:
+    if len(codes) < span:
         return none.astype(U64), none, none, none
-    grams = string_hashes(data, GRAM)
+    grams = string_hashes(codes, gram_length)
     low = U64((1 << _PLACE_BITS) - 1)
     ranked = (grams & ~low) | np.arange(len(grams), dtype=U64)
-    width = SPAN - GRAM + 1
+    width = span - gram_length + 1
     padded = np.full(-(-len(grams) // width) * width, np.iinfo(U64).max, U64)
     padded[:len(grams)] = ranked
     rows = padded.reshape(-1, width)
     ahead = np.minimum.accumulate(rows, axis=1).ravel()
     behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-    starts = len(data) - SPAN + 1
+    starts = len(codes) - span + 1
     at = (np.minimum(behind[:starts], ahead[width - 1:width - 1 + starts]) & low).astype(np.int64)
     valid = np.ones(starts, bool)
     for bound in bounds[1:-1]:
-        valid[max(bound - SPAN + 1, 0):bound] = False
+        valid[max(bound - span + 1, 0):bound] = False
     gram = grams[at]
     opens = valid.copy()
     opens[1:] &= (gram[1:] != gram[:-1]) | ~valid[:-1]
@@ -173,11 +179,15 @@ def repeats(texts: list[bytes], copies: np.ndarray) -> tuple[np.ndarray, np.ndar
     return repeated & long_enough, leads & long_enough, long_enough
 
 
-def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_anchors(batches: Iterator[pa.RecordBatch], words: int | None = None) -> Iterator[pa.RecordBatch]:
     """Each document's anchors with the number of places where they lead."""
     for batch in blocks(batches):
         data, bounds = text_bytes(batch.column("text"))
-        gram, first, _, places = anchors(data, bounds)
+        if words:
+            codes, bounds = word_hashes(data, bounds)
+            gram, first, _, places = anchors(codes, bounds, words, min(GRAM_WORDS, words))
+        else:
+            gram, first, _, places = anchors(_CODE[data], bounds)
         row = np.searchsorted(bounds, first, "right") - 1
         order = np.lexsort((gram, row))
         gram, row, places = gram[order], row[order], np.append(0, np.cumsum(places[order]))
@@ -192,7 +202,7 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretches of text around anchors that occur more than once."""
     for batch in blocks(batches):
         data, bounds = text_bytes(batch.column("text"))
-        gram, first, last, _ = anchors(data, bounds)
+        gram, first, last, _ = anchors(_CODE[data], bounds)
         gram = gram.view(np.int64)
         row = np.searchsorted(bounds, first, "right") - 1
         marks = batch.column("marks")
@@ -227,6 +237,27 @@ def _found(keys: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBa
         names=[c.split()[0] for c in _FOUND.split(", ")])
 
 
+def _found_starts(keys: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """The same from single starts of repeated strings."""
+    order = np.lexsort((starts, keys))
+    keys, starts = keys[order], starts[order]
+    opens = np.append(True, (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1))[:len(keys)]
+    first = np.flatnonzero(opens)
+    last = np.append(first[1:], len(keys)) - 1 if len(first) else first
+    return _found(keys[first], starts[first], starts[last])
+
+
+def _asked(prints: np.ndarray, keys: np.ndarray, starts: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Sorted fingerprints of strings to look for elsewhere, one row per bucket."""
+    bucket = (mix(prints) % U64(buckets)).astype(np.int32)
+    order = np.lexsort((prints, bucket))
+    for run in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array(bucket[run[:1]])]
+            + [pa.array([a[run].tobytes()], pa.binary()) for a in (prints, keys, starts)],
+            names=[c.split()[0] for c in _FOUND.split(", ")])
+
+
 def _sort_shard(rows: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
     """Repeats within one shard, and fingerprints of strings with split anchors.
 
@@ -253,17 +284,11 @@ def _sort_shard(rows: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
     if shared.any():
         at = np.flatnonzero(shared)
         data = np.frombuffer(b"".join(texts), np.uint8)
-        prints = string_hashes(data, SPAN)[at]
+        prints = string_hashes(_CODE[data], SPAN)[at]
         block = np.searchsorted(ends, at, "right")
         place = np.where(repeated[at], -1, starts[owner[block]] + at - (ends - np.diff(ends, prepend=0))[block])
         key = keys[owner[block]]
-        bucket = (mix(prints) % U64(buckets)).astype(np.int32)
-        order = np.lexsort((prints, bucket))
-        for run in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array(bucket[run[:1]])]
-                + [pa.array([a[run].tobytes()], pa.binary()) for a in (prints, key, place)],
-                names=[c.split()[0] for c in _FOUND.split(", ")])
+        yield from _asked(prints, key, place, buckets)
 
 
 def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -273,23 +298,64 @@ def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                 for n, kind in (("prints", U64), ("keys", np.int64), ("starts", np.int64)))
         merged = np.sort(prints, kind="stable")
         again = (np.searchsorted(merged, prints, "right") - np.searchsorted(merged, prints, "left") > 1) & (starts >= 0)
-        keys, starts = keys[again], starts[again]
-        order = np.lexsort((starts, keys))
-        keys, starts = keys[order], starts[order]
-        opens = np.append(True, (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1] + 1))[:len(keys)]
-        first = np.flatnonzero(opens)
-        last = np.append(first[1:], len(keys)) - 1 if len(first) else first
-        yield _found(keys[first], starts[first], starts[last])
+        yield _found_starts(keys[again], starts[again])
+
+
+def _repeated_passages(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_key, passages``: runs of starts, in words, of repeated strings of ``words`` words."""
+    found = stored(docs.select("doc_key", "text").mapInArrow(
+        lambda batches: _find_anchors(batches, words), "doc_key bigint, anchor bigint, n bigint"), "passage-anchors")
+    frequent = stored(found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"), "frequent-passage-anchors")
+    strings = (frequent.agg(F.sum("n")).first()[0] or 0) * words
+    buckets = 1 + strings // BUCKET_STRINGS
+    marks = found.join(frequent.select("anchor"), "anchor").groupBy("doc_key").agg(F.collect_set("anchor").alias("marks"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Strings that repeat within a block of texts only answer the other blocks.
+        for batch in blocks(batches):
+            codes, bounds = word_hashes(*text_bytes(batch.column("text")))
+            gram, first, last, _ = anchors(codes, bounds, words, min(GRAM_WORDS, words))
+            keep = np.isin(gram.view(np.int64), batch.column("marks").flatten().to_numpy())
+            first, size = first[keep], (last - first + 1)[keep]
+            if not len(first):
+                continue
+            at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            row = np.searchsorted(bounds, at, "right") - 1
+            keys, starts, prints = batch.column("doc_key").to_numpy()[row], at - bounds[row], string_hashes(codes, words)[at]
+            _, lead, group, n = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
+            again = n[group] > 1
+            yield _found_starts(keys[again], starts[again])
+            yield from _asked(prints[lead], keys[lead], np.where(n > 1, -1, starts[lead]), buckets)
+
+    local = stored(docs.join(marks, "doc_key").select("doc_key", "text", "marks").mapInArrow(compare, _FOUND), "passage-repeats")
+    return _spans(local, "passages")
+
+
+def _spans(local: DataFrame, name: str) -> DataFrame:
+    """All repeated runs of each document, with those found by comparing fingerprints."""
+    across = local.where("bucket is not null").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_merge_shards, _FOUND)
+    return local.where("bucket is null").unionByName(across).groupBy("doc_key").agg(
+        F.collect_list(F.struct("first", "last")).alias(name))
+
 
+def _unpacked(found: pa.Scalar) -> list[np.ndarray]:
+    """First and last starts of a document's repeated runs."""
+    return [np.frombuffer(b"".join(f[n] for f in found.as_py() or []), np.int64) for n in ("first", "last")]
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _remove(batches: Iterator[pa.RecordBatch], words: int | None = None) -> Iterator[pa.RecordBatch]:
     """Cut the covered bytes out of each candidate text."""
     for batch in blocks(batches):
         kept, spans = [], []
-        for text, found in zip(batch.column("text"), batch.column("found")):
-            runs_of = [np.frombuffer(b"".join(f[n] for f in found.as_py() or []), np.int64) for n in ("first", "last")]
+        for text, found, passages in zip(batch.column("text"), batch.column("found"), batch.column("passages")):
+            first, last = _unpacked(found)
+            covered = list(zip(first.tolist(), (last + SPAN).tolist()))
+            if passages.is_valid:
+                first, last = _unpacked(passages)
+                opens, closes = word_spans(*text_bytes(pa.array([text.as_py()], pa.string())))
+                covered += zip(opens[first].tolist(), closes[last + words - 1].tolist())
             joined: list[list[int]] = []
-            for a, b in sorted(zip(runs_of[0].tolist(), (runs_of[1] + SPAN).tolist())):
+            for a, b in sorted(covered):
                 if joined and a <= joined[-1][1]:
                     joined[-1][1] = max(joined[-1][1], b)
                 else:
@@ -312,7 +378,8 @@ def doc_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def remove_repeats(docs: DataFrame, part_rows: int = PART_ROWS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, part_rows: int = PART_ROWS, shard_bytes: int = SHARD_BYTES,
+                   passage_words: int | None = None) -> DataFrame:
     """Repeated stretches of every row of ``docs`` (``doc_id``, ``text``).
 
     Returns ``doc_id, doc_key, n_bytes, whole_sha256, spans, kept``: the removed
@@ -320,6 +387,8 @@ def remove_repeats(docs: DataFrame, part_rows: int = PART_ROWS, shard_bytes: int
     anchor stays whole and has its digest in ``whole_sha256`` instead of ``kept``.
     An anchor found more than ``part_rows`` times is split over several shards. Texts under 400 bytes and null ones, which count as empty, keep
     everything. Repeated rows are repeats of each other. Other columns are ignored.
+    With ``passage_words``, every string of so many words that occurs elsewhere is
+    removed too, however short in bytes; spacing and the case of A-Z do not matter.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     docs = docs.select("doc_id", doc_key().alias("doc_key"), F.coalesce("text", F.lit("")).alias("text"))
@@ -330,10 +399,15 @@ def remove_repeats(docs: DataFrame, part_rows: int = PART_ROWS, shard_bytes: int
     buckets = 1 + strings * part_rows * SPAN // BUCKET_STRINGS
     marks = found.join(frequent, "anchor").groupBy("doc_key").agg(F.collect_set(F.struct("anchor", "parts")).alias("marks"))
     marked = docs.join(marks, "doc_key", "left")
+    if passage_words:
+        marked = marked.join(_repeated_passages(docs, passage_words), "doc_key", "left")
+    else:
+        marked = marked.withColumn("passages", F.lit(None).cast("array<struct<first: binary, last: binary>>"))
+    whole = F.col("marks").isNull() & F.col("passages").isNull()
     marked = stored(marked.select(
-        "doc_id", "doc_key", F.octet_length("text").cast("bigint").alias("n_bytes"), "marks",
-        F.when(F.col("marks").isNull(), F.sha2(F.col("text").cast("binary"), 256)).alias("whole_sha256"),
-        F.when(F.col("marks").isNotNull(), F.col("text")).alias("text")), "marked-texts")
+        "doc_id", "doc_key", F.octet_length("text").cast("bigint").alias("n_bytes"), "marks", "passages",
+        F.when(whole, F.sha2(F.col("text").cast("binary"), 256)).alias("whole_sha256"),
+        F.when(~whole, F.col("text")).alias("text")), "marked-texts")
 
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -353,12 +427,11 @@ def remove_repeats(docs: DataFrame, part_rows: int = PART_ROWS, shard_bytes: int
         _cut_blocks, "anchor bigint, part int, split boolean, doc_key bigint, start bigint, block binary")
     sorted_blocks = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
     local = stored(sorted_blocks.mapInArrow(sort_shards, _FOUND), "shard-repeats")
-    across = local.where("bucket is not null").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_merge_shards, _FOUND)
-    spans = local.where("bucket is null").unionByName(across).groupBy("doc_key").agg(
-        F.collect_list(F.struct("first", "last")).alias("found"))
-    return marked.join(spans, "doc_key", "left").select("doc_id", "doc_key", "n_bytes", "whole_sha256", "text", "found").mapInArrow(
-        _remove, "doc_id bigint, doc_key bigint, n_bytes bigint, whole_sha256 string, "
-                 "spans array<struct<start: bigint, end: bigint>>, kept binary")
+    return marked.join(_spans(local, "found"), "doc_key", "left").select(
+        "doc_id", "doc_key", "n_bytes", "whole_sha256", "text", "found", "passages").mapInArrow(
+        lambda batches: _remove(batches, passage_words),
+        "doc_id bigint, doc_key bigint, n_bytes bigint, whole_sha256 string, "
+        "spans array<struct<start: bigint, end: bigint>>, kept binary")
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
