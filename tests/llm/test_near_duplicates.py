@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tripcast.llm.near_duplicates import near_duplicates
+from tripcast.llm.near_duplicates import BANDS, _likely_pairs, near_duplicates, sketch
 
 SPACE = " \t\n\v\f\r"
 
@@ -60,3 +62,18 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
     rows = [(4, "a b c d e f"), (4, "a b c d e f"), (None, "a b c d e f"), (7, "a b c d e f")]
     got = sorted(near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect(), key=str)
     assert [(r.doc_id, r.component_id, r.kept) for r in got] == [(4, 4, True), (4, 4, True), (7, 4, False), (None, 4, True)]
+
+
+def test_sketches_let_every_linked_pair_through():
+    rng = np.random.default_rng(3)
+    rows = []
+    for pair in range(4000):
+        union = 4 * int(rng.integers(1, 129))
+        values = rng.integers(0, 2**63, union, dtype=np.uint64)
+        cut = union * 3 // 4 + int(rng.integers(0, union // 4 + 1))
+        for asks, own in ((True, values[:cut]), (False, np.concatenate([values[:union * 3 // 4], values[cut:]]))):
+            number = 2 * pair + asks
+            rows.append({"band": 0, "block": pair, "id": number, "component": number, "asks": asks, "n_shingles": len(own),
+                         "sketch": sketch(own).tobytes(), "bands": [0] * BANDS})
+    found = [b.num_rows for b in _likely_pairs(pa.Table.from_pylist(rows).to_batches())]
+    assert sum(found) == 4000

@@ -117,8 +117,11 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of one block, in different components, whose sketches allow a link.
 
-    The sketch errs by less than five standard deviations; a pair that shares
-    several bands is reported for the first of them only.
+    Bins differ only where a shingle lies that the sets do not share, so a linked
+    pair has at most a quarter of its union in differing bins. That bound serves
+    unions of up to 512 shingles; for larger ones the sketch errs by less than five
+    standard deviations. A pair that shares several bands is reported for the first
+    of them only.
     """
     for group in runs(batches, ["band", "block"]):
         column = {n: group.column(n) for n in group.schema.names}
@@ -133,8 +136,9 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             js = others[(part[others] != part[i]) & (100 * np.minimum(size[others], size[i]) >= PERCENT * np.maximum(size[others], size[i]))]
             same = ((prints[js] == prints[i]) & (prints[i] > 0)).sum(axis=1)
             either = ((prints[js] | prints[i]) > 0).sum(axis=1)
-            union = np.minimum((size[js] + size[i]) / (1 + PERCENT / 100), BINS)
-            js = js[same >= (PERCENT / 100 - 5 * np.sqrt(0.1875 * union) / BINS) * either]
+            union = (size[js] + size[i]) / (1 + PERCENT / 100)
+            unshared = np.floor((1 - PERCENT / 100) * union + 1e-6)
+            js = js[np.where(union <= BINS, either - same <= unshared, same >= (PERCENT / 100 - 5 * np.sqrt(0.1875 / BINS)) * either)]
             shared = bands[js] == bands[i]
             js = js[bands[i][shared.argmax(axis=1)] == band]
             found_a.append(np.minimum(ids[i], ids[js])), found_b.append(np.maximum(ids[i], ids[js]))
