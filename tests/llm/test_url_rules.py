@@ -35,6 +35,18 @@ def test_aliases_take_over_decisions(spark):
     assert [blocked[i][3] for i in (1, 2)] == ["block", "block"]
 
 
+def test_relative_targets_and_empty_paths_lead_to_aliases(spark):
+    canonical = '<link rel="canonical" href="{}">'.format
+    blocked = canonical("http://bad.net/")
+    got = verdicts(spark, [
+        (1, "http://a.com/x/1", canonical("index.html")), (2, "http://a.com/x/index.html", blocked),
+        (3, "http://b.com/x/y/1?q#z", canonical("../fr/./2")), (4, "http://b.com/x/fr/2", blocked),
+        (5, "http://c.com/x", canonical("?id=3&u=http://f.com/")), (6, "http://c.com/x?id=3&u=http://f.com/", blocked),
+        (7, "http://d.com", ""), (8, "http://d.com/", blocked), (9, "http://e.com", canonical("sub/..")), (10, "http://e.com/", blocked),
+        (11, "http://g.com/1", canonical("#top")), (12, "http://g.com/2", canonical("mailto:x")), (13, "http://g.com/", blocked)])
+    assert [got[i][3] for i in range(1, 14)] == ["block"] * 10 + ["allow"] * 2 + ["block"]
+
+
 def test_table_equals_sql_and_empty_table_is_empty(spark, tables_mid):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW pages AS SELECT * FROM read_parquet('{os.path.join(tables_mid, 'pages.parquet')}')")

@@ -40,9 +40,21 @@ def path(rest: Column) -> Column:
     return F.regexp_extract(F.coalesce(rest, F.lit("")), r"^[^/?#]*([^?#]*)", 1)
 
 
+def without_dots(path_: Column) -> Column:
+    """A path from the root with its ``.`` and ``..`` steps taken; an empty one is the root."""
+    steps = F.split(F.substr(path_, F.lit(2)), "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    ends_in_folder = path_.rlike(r"/\.\.?$") & (F.size(taken) > 0)
+    return (F.when(path_ == "", "/")
+            .when(path_.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(taken, "/"), F.when(ends_in_folder, "/").otherwise("")))
+            .otherwise(path_))
+
+
 def address(rest: Column) -> Column:
     """Host, path and query: what a server sees of a URL, whatever its scheme."""
-    return F.concat(host(rest), F.regexp_extract(rest, r"^[^/?#]*([^#]*)", 1))
+    return F.concat(host(rest), without_dots(path(rest)), F.regexp_extract(rest, r"^[^?#]*([^#]*)", 1))
 
 
 def rule_for(host_: Column, path_: Column, rules: tuple[tuple[str, str, str], ...] = RULES) -> Column:
@@ -62,9 +74,14 @@ def alias_links(pages: DataFrame) -> DataFrame:
     found = pages.where(rest.isNotNull() & F.col("html").rlike(r"(?i)\bcanonical\b|\bhttp-equiv\b")).select(
         rest.alias("rest"), F.explode(F.array(canonical, redirect)).alias("target"))
     target = F.col("target")
-    resolved = (F.when(target.contains("://"), address(after_scheme(target)))
+    own_path = path(F.col("rest"))
+    folder = F.when(own_path == "", "/").otherwise(F.regexp_extract(own_path, r"^.*/", 0))
+    beside = lambda *parts: address(F.concat(host(F.col("rest")), *parts, target))
+    resolved = (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), address(after_scheme(target)))
                 .when(target.startswith("//"), address(F.substr(target, F.lit(3))))
-                .when(target.startswith("/"), F.concat(host(F.col("rest")), F.regexp_extract(target, r"^[^#]*", 0))))
+                .when(target.startswith("/"), beside())
+                .when(target.startswith("?"), beside(own_path))
+                .when(~target.rlike(r"^(#|$|[A-Za-z][A-Za-z0-9+.-]*:)"), beside(folder)))
     return found.select(address(F.col("rest")).alias("a"), resolved.alias("b")).where("b <> ''")
 
 
