@@ -47,6 +47,15 @@ def test_every_token_lies_in_one_piece_and_windows_keep_the_mixture(spark):
         assert abs(window[name] - WINDOW_TOKENS * share[name] / total) <= 3
 
 
+def test_many_small_sources_are_spread_evenly(spark):
+    docs = spark.range(0, 6000, 1, 1).selectExpr("id as doc_id", "concat('s', id div 10) as source", "repeat('red ', 40) as text")
+    pieces = pack(docs).where("start = 0").select("doc_id", "sequence_id", "doc_tokens").collect()
+    assert len(pieces) == 6000
+    half = sum(p.doc_tokens for p in pieces) / SEQUENCE_TOKENS / 2
+    early = Counter(p.doc_id // 10 for p in pieces if p.sequence_id < half)
+    assert all(3 <= early[source] <= 7 for source in range(600))
+
+
 def test_served_credit_never_shrinks():
     totals = np.array([1, 3, 500_000, 40, 123_456, 7])
     windows = np.arange(-(-int(totals.sum()) // WINDOW_TOKENS) + 1)

@@ -7,6 +7,9 @@ to the next, so every window holds the target proportions to within a token per
 queue and all queues run dry together. Because the carried credit follows from the token
 totals alone, any task can compute the windows its documents fall into, and the
 result does not depend on how the table is split.
+
+Small sources share queues. Their documents lie there in the order of their places
+within their own source, as shares of its tokens, which spreads each of them evenly.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ WINDOW_SEQUENCES = 32
 WINDOW_TOKENS = SEQUENCE_TOKENS * WINDOW_SEQUENCES
 END_OF_DOCUMENT = 0
 OWN_QUEUES, SHARED_QUEUES = 192, 64
+SLICE_DOCUMENTS = 4096
 
 
 def served(totals: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -104,6 +108,23 @@ def _tokenised(docs: DataFrame, folder: str | None) -> DataFrame:
         encode, "doc_id bigint, source string, task int, place bigint, doc_tokens bigint, ids binary")
 
 
+def _spread(placed: DataFrame, slices: int) -> DataFrame:
+    """``placed`` with ``begin`` in shared queues, in the order of due shares.
+
+    A document is due at the share of its source's tokens that lies before its
+    middle. Queues are cut into slices of due shares, so no task sorts a whole one.
+    """
+    due = placed.withColumn("due", (F.col("begin") + F.col("doc_tokens") / 2) / F.col("source_tokens")).withColumn(
+        "slice", F.floor(F.col("due") * slices))
+    until = lambda window: window.rowsBetween(Window.unboundedPreceding, 0)
+    sums = due.groupBy("queue", "slice").agg(F.sum("doc_tokens").alias("n"))
+    opens = stored(sums.select("queue", "slice", (
+        F.sum("n").over(until(Window.partitionBy("queue").orderBy("slice"))) - F.col("n")).alias("opens")), "queue-slices")
+    inside = until(Window.partitionBy("queue", "slice").orderBy("due", "source", "begin"))
+    return due.withColumn("ahead", F.sum("doc_tokens").over(inside) - F.col("doc_tokens")).join(
+        opens, ["queue", "slice"]).withColumn("begin", F.col("opens") + F.col("ahead"))
+
+
 def pack(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Pieces of sequences of 1024 tokens, covering every token of ``docs`` once.
 
@@ -112,24 +133,26 @@ def pack(docs: DataFrame, folder: str | None = None) -> DataFrame:
     token. Returns ``doc_id, start, length, ids, doc_tokens, sequence_id,
     offset`` with ``ids`` as little-endian unsigned 32-bit integers. Only the very
     last sequence can be short. A null source is a queue like any other; the
-    largest 192 sources have queues of their own, the rest share 64.
+    largest 192 sources have queues of their own, the rest share 64 and are spread
+    evenly over them.
     """
     tokens = stored(_tokenised(docs, folder), "token-ids")
-    parts = stored(tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n")), "source-tokens")
+    parts = stored(tokens.groupBy("source", "task").agg(F.sum("doc_tokens").alias("n"), F.count("*").alias("docs")), "source-tokens")
     largest = (parts.groupBy("source").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "source").limit(OWN_QUEUES)
                .select(F.col("source").alias("own"), F.lit(True).alias("is_own")))
     shared = F.concat(F.lit("shared "), F.pmod(F.xxhash64("source"), F.lit(SHARED_QUEUES)).cast("string"))
     queued = parts.join(F.broadcast(largest), F.col("source").eqNullSafe(F.col("own")), "left").withColumn(
         "queue", F.when(F.col("is_own"), F.concat(F.lit("own "), F.coalesce("source", F.lit("")), F.isnull("source").cast("string")))
         .otherwise(shared))
-    names = queued.groupBy("queue").agg(F.sum("n").alias("n")).orderBy("queue").collect()
+    names = queued.groupBy("queue").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).orderBy("queue").collect()
     totals = np.array([r["n"] for r in names], np.int64)
     number = F.create_map(*[F.lit(x) for i, r in enumerate(names) for x in (r["queue"], i)]) if names else F.lit(None)
-    order = Window.partitionBy("queue").orderBy("task", "source")
+    order, whole = Window.partitionBy("source").orderBy("task"), Window.partitionBy("source")
     bases = queued.select(
         F.col("source").alias("from_source"), F.col("task").alias("from_task"),
         (number[F.col("queue")] if names else F.lit(0)).cast("int").alias("queue"),
-        (F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("base"))
+        (F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("base"),
+        F.sum("n").over(whole).alias("source_tokens"), F.col("is_own").isNull().alias("shares"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, "ids"):
@@ -153,7 +176,13 @@ def pack(docs: DataFrame, folder: str | None = None) -> DataFrame:
     # One row per source and writing task: broadcast after a check of their number.
     placed = tokens.join(bounded_broadcast(stored(bases, "queue-places")),
                          F.col("source").eqNullSafe(F.col("from_source")) & (F.col("task") == F.col("from_task")))
-    return placed.select("doc_id", "ids", "doc_tokens", "queue", (F.col("base") + F.col("place")).alias("begin")).mapInArrow(
+    placed = placed.withColumn("begin", F.col("base") + F.col("place"))
+    columns = ["doc_id", "ids", "doc_tokens", "queue", "begin"]
+    most = max((r["docs"] for r in names if r["queue"].startswith("shared ")), default=0)
+    if most:
+        placed = placed.where("not shares").select(*columns).unionByName(
+            _spread(placed.where("shares"), -(-most // SLICE_DOCUMENTS)).select(*columns))
+    return placed.select(*columns).mapInArrow(
         cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
