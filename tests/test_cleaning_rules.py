@@ -163,6 +163,19 @@ def test_rolling_hours_across_the_clock_change_in_any_session_zone(spark):
                     (7, dt.datetime(2025, 3, 9, 3), 1, 3), (7, dt.datetime(2025, 3, 10, 2), 1, 2)]
 
 
+def test_quartiles_take_two_passes_over_the_rows(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(0, 50_000, 1, 6).selectExpr("cast(id % 9973 as double) AS x", "cast(id % 24 as double) AS y")
+    exact_quantiles(rows.mapInArrow(counted, rows.schema), ["x", "y"], [0.25, 0.5, 0.75])
+    assert seen.value == 100_000
+
+
 def test_quantiles_of_few_and_repeated_values(spark):
     rng = random.Random(3)
     for values in ([5.0], [1.0, 2.0], [1.0] * 50 + [9.0], [rng.random() for _ in range(1000)], [float(rng.randint(0, 3)) for _ in range(999)]):

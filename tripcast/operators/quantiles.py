@@ -3,11 +3,10 @@
 Spark's exact ``percentile`` keeps a counter for every distinct value and merges
 them all in one task. Here the approximate quantile sketch first narrows each
 wanted rank to a small value bracket (its rank error is at most n / accuracy).
-Plain conditional sums then count the values below every bracket, and only the
-values inside one are listed and counted one by one. Only a few dozen numbers
-reach the driver. A bracket that fails to hold its ranks (tiny inputs, where the
-sketch's bound is loose) is widened, up to the column's whole range, and the
-pass repeated for it.
+A second pass counts, in one grouping, each value inside a bracket and the rows
+that lie below brackets. Only a few hundred numbers reach the driver. A bracket
+that fails to hold its ranks (tiny inputs, where the sketch's bound is loose) is
+widened, up to the column's whole range, and that pass repeated for it.
 """
 
 from __future__ import annotations
@@ -24,14 +23,20 @@ def _order_statistics(df: DataFrame, brackets: dict[tuple[str, float], tuple[flo
                       ranks: dict[tuple[str, float], set[int]]) -> dict[tuple[tuple[str, float], int], float]:
     """Values at the wanted 0-based ranks, as far as the brackets hold them."""
     keys = list(brackets)
-    below = df.agg(*[F.count_if(F.col(c) < F.lit(brackets[c, p][0])).alias(f"b{i}")
-                     for i, (c, p) in enumerate(keys)]).first()
-    inside = F.filter(F.array(*[
+    # Besides its values inside a bracket, every row gives one set of the brackets that it lies below.
+    sides = sum((F.when(F.col(c) < F.lit(brackets[c, p][0]), F.lit(1 << i)).otherwise(F.lit(0)) for i, (c, p) in enumerate(keys)),
+                F.lit(0)).cast("double")
+    marks = F.array_compact(F.array(F.struct(F.lit(-1).alias("k"), sides.alias("v")), *[
         F.when(F.col(c).between(F.lit(brackets[c, p][0]), F.lit(brackets[c, p][1])),
                F.struct(F.lit(i).alias("k"), F.col(c).cast("double").alias("v")))
-        for i, (c, p) in enumerate(keys)]), lambda t: t.isNotNull())
-    counts = (df.select(F.explode(inside).alias("t")).groupBy("t.k", "t.v")
-                .agg(F.count(F.lit(1)).alias("c")))
+        for i, (c, p) in enumerate(keys)]))
+    counts = (df.select(F.explode(marks).alias("t")).groupBy("t.k", "t.v")
+                .agg(F.count(F.lit(1)).alias("c"))).checkpoint()
+    below = [0] * len(keys)
+    for row in counts.where("k = -1").collect():
+        for i in range(len(keys)):
+            below[i] += row["c"] * (int(row["v"]) >> i & 1)
+    counts = counts.where("k >= 0")
     running = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     offset = F.element_at(F.array(*[F.lit(n).cast("long") for n in below]), F.col("k") + 1)
     wanted = F.array(*[F.struct(F.lit(i).alias("k"), F.lit(r).cast("long").alias("r"))
