@@ -6,10 +6,14 @@ sums, so each of them holds at most a day's hours or an hour's seconds.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions import day_of_week, epoch_seconds, hour_start
+from tripcast.functions import date_key, day_of_week, epoch_seconds, hour_start
 from tripcast.operators.joins import bounded_broadcast
 
 
@@ -63,3 +67,48 @@ def rain_effect_by_zone(cleaned: DataFrame, current: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("wet"), F.col("trips"))), F.lit(0)).alias("wet_trips"),
         F.coalesce(F.sum(F.when(~F.col("wet"), F.col("trips") * F.col("w") / F.col("d"))), F.lit(0.0)).alias("expected_trips"))
     return sums.withColumn("rain_effect", F.when(F.col("expected_trips") > 0, F.col("wet_trips") / F.col("expected_trips") - 1))
+
+
+def minimum_fleet_by_day(cleaned: DataFrame) -> DataFrame:
+    """Fewest taxis that can serve each day's trips without driving empty to another zone.
+
+    A taxi waits where its last trip ended, so every zone is on its own: it needs
+    as many taxis at the start of the day as departures ever run ahead of arrivals.
+    A trip belongs to the day of its pickup, even if it ends after midnight.
+    """
+    end = lambda zone, time, out: F.struct(F.col(zone).alias("location_id"), epoch_seconds(time).alias("second"), F.lit(out).alias("out"))
+    ends = cleaned.select(date_key("tpep_pickup_datetime").alias("pickup_date"), F.explode(F.array(
+        end("PULocationID", "tpep_pickup_datetime", 1), end("DOLocationID", "tpep_dropoff_datetime", -1))).alias("e")).select("pickup_date", "e.*")
+    # A taxi that arrives in a second can leave in the same one, so only a second's sum counts.
+    seconds = ends.groupBy("pickup_date", "location_id", "second").agg(F.sum("out").alias("out"), F.count_if(F.col("out") > 0).alias("trips"))
+    so_far = Window.partitionBy("pickup_date", "location_id").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    zones = seconds.withColumn("missing", F.sum("out").over(so_far)).groupBy("pickup_date", "location_id").agg(
+        F.sum("trips").alias("trips"), F.greatest(F.max("missing"), F.lit(0)).alias("taxis"))
+    return zones.groupBy("pickup_date").agg(F.sum("trips").alias("trips"), F.sum("taxis").alias("taxis"))
+
+
+def zone_flow_rank(cleaned: DataFrame, follow: float = 0.85) -> DataFrame:
+    """Zones by the share of moves that end there when taxis follow their passengers.
+
+    A taxi takes one of its zone's trips with probability ``follow`` and otherwise,
+    or where no trip begins, goes to any zone. Spark counts the trips per pair of
+    zones; what one task then iterates over is that table, which grows with the
+    zone list and not with the trips.
+    """
+    pairs = cleaned.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("trips"))
+
+    def settle(rows: pd.DataFrame) -> pd.DataFrame:
+        zones, at = np.unique(np.concatenate([rows["PULocationID"], rows["DOLocationID"]]), return_inverse=True)
+        start, end = np.split(at, 2)
+        trips = rows["trips"].to_numpy(float)
+        chance = follow * trips / np.bincount(start, trips, len(zones))[start]
+        share = np.full(len(zones), 1 / len(zones))
+        # Each step shrinks the distance to the final shares by ``follow``.
+        for _ in range(math.ceil(math.log(1e-17, follow))):
+            share = np.bincount(end, share[start] * chance, len(zones))
+            share += (1 - share.sum()) / len(zones)
+        rank = np.empty(len(zones), np.int64)
+        rank[np.lexsort((zones, -share))] = np.arange(1, len(zones) + 1)
+        return pd.DataFrame({"location_id": zones, "share": share, "flow_rank": rank})
+
+    return pairs.withColumn("network", F.lit(0)).groupBy("network").applyInPandas(settle, "location_id bigint, share double, flow_rank bigint")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions import date_key, hour_of_day
+from tripcast.functions import date_key, epoch_seconds, hour_of_day
 
 READINGS = ("temperature_2m", "precipitation", "weathercode")
 
@@ -100,3 +100,23 @@ def weather_gap_hours(flat: DataFrame, first: str = "2025-01-01",
     return missing.select("datetime", date_key("datetime").alias("weather_date"),
                           hour_of_day("datetime").alias("weather_hour"))
 
+
+def weather_without_gaps(current: DataFrame, first: str = "2025-01-01", last: str = "2025-06-30") -> DataFrame:
+    """Every hour of the period with its readings, each missing one taken from the last earlier hour that has it.
+
+    ``hours_back`` tells how far the oldest of them was carried; it is null while
+    one is still missing. An exact join on the hour then finds weather for every trip.
+    The window runs over one row per hour of the calendar, in one task.
+    """
+    period = hours_between(current.sparkSession, first, last).withColumn("asked", F.lit(True))
+    hours = period.join(current.select("datetime", *READINGS), "datetime", "full")
+    so_far = Window.partitionBy(F.lit(0)).orderBy("datetime").rowsBetween(Window.unboundedPreceding, 0)
+    latest = [F.last(F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("value"), epoch_seconds("datetime").alias("at"))),
+                     ignorenulls=True).over(so_far).alias(c) for c in READINGS]
+    oldest = F.array_min(F.array(*[F.col(c)["at"] for c in READINGS]))
+    complete = F.lit(True)
+    for c in READINGS:
+        complete = complete & F.col(c).isNotNull()
+    return hours.select("datetime", "asked", *latest).where("asked").select(
+        "datetime", *[F.col(c)["value"].alias(c) for c in READINGS],
+        F.when(complete, F.floor((epoch_seconds("datetime") - oldest) / 3600).cast("long")).alias("hours_back"))

@@ -1,4 +1,4 @@
-"""Fleet jobs: balance of taxis between zones, occupancy, and the effect of rain."""
+"""Fleet jobs: balance of taxis between zones, occupancy, fleet size, flows, and the effect of rain."""
 
 from __future__ import annotations
 
@@ -20,6 +20,14 @@ def rain_effect_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.rain_effect_by_zone(cleaned(spark, tables_dir), current_weather(spark, tables_dir))
 
 
+def minimum_fleet_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.minimum_fleet_by_day(cleaned(spark, tables_dir))
+
+
+def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.zone_flow_rank(cleaned(spark, tables_dir))
+
+
 # ------------------------------------------------------------ reference SQL
 
 ZONE_TAXI_BALANCE_SQL = with_ctes(LANDED_SQL + "," + CLEANED_SQL + """,
@@ -74,3 +82,21 @@ SELECT location_id, CAST(coalesce(wet_trips, 0) AS BIGINT) AS wet_trips, coalesc
        CASE WHEN expected_trips > 0 THEN wet_trips / expected_trips - 1 END AS rain_effect
 FROM (SELECT DISTINCT PULocationID AS location_id FROM cleaned) LEFT JOIN sums USING (location_id)
 """)
+
+# Taxis needed are counted at each pickup: pickups up to then less drop-offs up to then.
+MINIMUM_FLEET_SQL = with_ctes(LANDED_SQL + "," + CLEANED_SQL + """,
+trips AS (
+  SELECT strftime(tpep_pickup_datetime, '%Y-%m-%d') AS pickup_date, PULocationID AS a, DOLocationID AS b,
+         date_trunc('second', tpep_pickup_datetime) AS t, date_trunc('second', tpep_dropoff_datetime) AS u FROM cleaned
+),
+needed AS (
+  SELECT pickup_date, zone, max(taxis) AS taxis FROM (
+    SELECT pickup_date, zone, second, sum(sum(leaving)) OVER (PARTITION BY pickup_date, zone ORDER BY second) AS taxis
+    FROM (SELECT pickup_date, a AS zone, t AS second, 1 AS leaving FROM trips UNION ALL SELECT pickup_date, b, u, -1 FROM trips)
+    GROUP BY pickup_date, zone, second)
+  GROUP BY pickup_date, zone
+)""", """
+SELECT pickup_date, (SELECT count(*) FROM trips t WHERE t.pickup_date = n.pickup_date) AS trips,
+       CAST(sum(greatest(taxis, 0)) AS BIGINT) AS taxis
+FROM needed n GROUP BY pickup_date
+""")

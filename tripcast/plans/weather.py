@@ -46,6 +46,13 @@ def weather_gap_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.weather_gap_hours(weather_rows(spark, tables_dir))
 
 
+def nearest_weather_for_gaps(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Store the hourly weather of January to June 2025 without gaps and return it."""
+    root = root or lasting_dir(spark, tables_dir, "gap_free_weather")
+    write_snapshot(weather.weather_without_gaps(current_weather(spark, tables_dir)), root)
+    return read_snapshot(spark, root)
+
+
 def enrich_trips_with_weather(spark: SparkSession, tables_dir: str,
                               out: str | None = None) -> DataFrame:
     """Write ``taxi_weather`` (replacing earlier output), report it, return it."""
@@ -113,3 +120,22 @@ FROM cleaned c ANTI JOIN current_weather w
  AND w.weather_hour = hour(c.tpep_pickup_datetime)
 GROUP BY 1, 2
 """)
+
+GAP_FREE_WEATHER_SQL = with_ctes(WEATHER_ROWS_SQL + """,
+period AS (
+  SELECT unnest(generate_series(TIMESTAMP '2025-01-01 00:00:00', TIMESTAMP '2025-06-30 23:00:00',
+                                INTERVAL 1 HOUR)) AS datetime
+),
+sources AS (
+  SELECT p.datetime,
+         (SELECT max(c.datetime) FROM current_weather c WHERE c.datetime <= p.datetime AND c.temperature_2m IS NOT NULL) AS t,
+         (SELECT max(c.datetime) FROM current_weather c WHERE c.datetime <= p.datetime AND c.precipitation IS NOT NULL) AS r,
+         (SELECT max(c.datetime) FROM current_weather c WHERE c.datetime <= p.datetime AND c.weathercode IS NOT NULL) AS w
+  FROM period p
+)""", """
+SELECT s.datetime, t.temperature_2m, r.precipitation, w.weathercode,
+       CASE WHEN s.t IS NOT NULL AND s.r IS NOT NULL AND s.w IS NOT NULL
+            THEN date_diff('hour', least(s.t, s.r, s.w), s.datetime) END AS hours_back
+FROM sources s LEFT JOIN current_weather t ON t.datetime = s.t LEFT JOIN current_weather r ON r.datetime = s.r
+LEFT JOIN current_weather w ON w.datetime = s.w
+""")
