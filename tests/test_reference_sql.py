@@ -6,6 +6,7 @@ import os
 import pytest
 
 from tripcast.plans import cleaning, demand, fleet, ingest, star, weather
+from tripcast.streaming import late, unique
 from tripcast.streaming import trips as stream_trips
 from tripcast.streaming import weather as stream_weather
 from tests.compare import assert_matches
@@ -61,6 +62,8 @@ CASES = [
     (fleet.zone_taxi_balance, fleet.ZONE_TAXI_BALANCE_SQL),
     (fleet.fleet_occupancy_by_hour, fleet.FLEET_OCCUPANCY_SQL),
     (fleet.rain_effect_by_zone, fleet.RAIN_EFFECT_SQL),
+    (fleet.minimum_fleet_by_day, fleet.MINIMUM_FLEET_SQL),
+    (weather.nearest_weather_for_gaps, weather.GAP_FREE_WEATHER_SQL),
     (demand.report_demand_rows, demand.HOURLY_DEMAND_SQL),
     (demand.first_quarter_trips, demand.FIRST_QUARTER_TRIPS_SQL),
     (demand.demand_feature_rows, demand.DEMAND_FEATURE_ROWS_SQL),
@@ -68,6 +71,8 @@ CASES = [
     (demand.prepare_scoring_input, demand.SCORING_INPUT_SQL),
     (stream_trips.stream_clean_trips, stream_trips.STREAMED_CLEAN_TRIPS_SQL),
     (stream_trips.stream_hourly_zone_demand, stream_trips.STREAMED_HOURLY_ZONE_COUNTS_SQL),
+    (late.late_stream_trips, late.LATE_TRIPS_SQL),
+    (unique.stream_unique_trips, unique.UNIQUE_TRIPS_SQL),
     (stream_weather.stream_weather_upsert, weather.CURRENT_WEATHER_SQL),
 ]
 

@@ -7,6 +7,7 @@ from tripcast.functions.columns import (
     before_named_month_end,
     date_key,
     day_of_week,
+    epoch_micros,
     epoch_seconds,
     file_month,
     hour_of_day,
@@ -29,6 +30,7 @@ __all__ = [
     "before_named_month_end",
     "date_key",
     "day_of_week",
+    "epoch_micros",
     "epoch_seconds",
     "file_month",
     "hour_of_day",

@@ -59,6 +59,12 @@ def epoch_seconds(ts: Column | str) -> Column:
 _EPOCH_DATE = "1970-01-01"
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a naive timestamp, free of the session zone too."""
+    fraction = F.extract(F.lit("SECOND"), col(ts)) % 1
+    return epoch_seconds(ts) * F.lit(1_000_000) + (fraction * 1_000_000).cast("long")
+
+
 def trip_duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:
     """Minutes between pickup and drop-off, each truncated to the whole second.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions import nan_to_null
+from tripcast.functions import date_key, nan_to_null
 
 QUANTILE_MEASURES = ("trip_distance", "fare_amount", "trip_duration")
 QUANTILE_LEVELS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -21,6 +21,8 @@ QUANTILE_ACCURACY = 10_000
 SAMPLE_STEPS = 1_000_000
 # HyperLogLog++ relative standard deviation; 0.01 keeps 2.6 sigma under 3%.
 DISTINCT_RSD = 0.01
+# 2**14 registers keep a merged sketch within 2.1% in 99 of 100 cases, at 16 KB a day or less.
+PAIR_SKETCH_LOG2 = 14
 
 
 def approx_trip_quantiles(cleaned: DataFrame, measures=QUANTILE_MEASURES,
@@ -92,3 +94,28 @@ def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFr
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"), *df.columns),
                   F.lit(SAMPLE_STEPS))
     return df.where(draw < int(fraction * SAMPLE_STEPS))
+
+
+def daily_pair_summaries(cleaned: DataFrame, log2_registers: int = PAIR_SKETCH_LOG2) -> DataFrame:
+    """Trips and a mergeable sketch of the distinct (pickup, drop-off) zone pairs per pickup date."""
+    pair = F.concat_ws(">", "PULocationID", "DOLocationID")
+    return cleaned.groupBy(date_key("tpep_pickup_datetime").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("trips"), F.hll_sketch_agg(pair, log2_registers).alias("pairs"))
+
+
+def pairs_in_ranges(days: DataFrame, ranges: list[tuple[str, str]]) -> DataFrame:
+    """Trips and estimated distinct zone pairs in each range of dates, both ends included.
+
+    Reads only the daily summaries. A range without trips has zeros, one given twice
+    counts once, and one that ends before it begins is an error.
+    """
+    asked = sorted(set(ranges))
+    for first, last in asked:
+        if last < first:
+            raise ValueError(f"the range {first} to {last} ends before it begins")
+    wanted = days.sparkSession.createDataFrame(asked, "first_date string, last_date string")
+    within = F.filter(F.array(*[F.struct(F.lit(a).alias("first_date"), F.lit(b).alias("last_date")) for a, b in asked]),
+                      lambda r: F.col("pickup_date").between(r["first_date"], r["last_date"]))
+    merged = days.select("trips", "pairs", F.inline(within)).groupBy("first_date", "last_date").agg(
+        F.sum("trips").alias("trips"), F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("pairs"))
+    return wanted.join(merged, ["first_date", "last_date"], "left").fillna(0, ["trips", "pairs"])
