@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.functions import month_key
-from tripcast.operators import demand, drift, model, weather
+from tripcast.operators import demand, drift, hierarchy, model, shifts, weather
 from tripcast.plans.demand import hourly_demand, materialise_split, model_path, prepare_scoring_input, training_partitions
 from tripcast.plans.inputs import cleaned, hour_weather, locations, out_dir, session, trip_fact
 from tripcast.schemas import DEMAND_FEATURES
@@ -44,6 +44,47 @@ def demand_forecast_next_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.predict(fitted, forecast_rows(cleaned(spark, tables_dir), forecasts, locations(spark, tables_dir)))
 
 
+def level_estimator() -> GBTRegressor:
+    """Regressor of boroughs and the city, which have far fewer rows than zones."""
+    return GBTRegressor(**{**model.GBT_DEFAULTS, "maxIter": 30, "maxDepth": 5})
+
+
+def reconciled_forecast(spark: SparkSession, tables_dir: str, estimator=None) -> DataFrame:
+    """The next day's hourly demand per zone, per borough and for the city, adding up in every hour.
+
+    Zones are forecast by the saved model, which must exist and stays as it is. One
+    model of their own, trained here, forecasts the boroughs and the city.
+    """
+    zone_model = model.load_model(spark, model_path(spark, tables_dir))
+    places = locations(spark, tables_dir)
+    boroughs = hierarchy.number_boroughs(places).checkpoint()
+    zones = places.join(F.broadcast(boroughs), places["borough"].eqNullSafe(boroughs["borough"])).select("location_id", "series")
+
+    past = hierarchy.higher_levels(hourly_demand(spark, tables_dir), zones, [
+        "pickup_date", "pickup_hour", "temperature", "precipitation", "weathercode", "day_of_week"], "total_demand")
+    path = out_dir(spark, tables_dir, "level_demand")
+    replace_parquet(past.withColumn("label", F.col("total_demand").cast("double")), path)
+    past = spark.read.parquet(path)
+    level_model = model.fit_demand_model(past.repartition(training_partitions(spark, past.count())), estimator or level_estimator())
+
+    forecasts = flatten_weather_responses(read_table(session(spark), tables_dir, "weather_forecasts"))
+    rows = forecast_rows(cleaned(spark, tables_dir), forecasts, places).checkpoint()
+    hours = rows.drop("location_id").distinct()
+    series = F.array(*[F.lit(i).cast("long") for i in range(boroughs.count() + 1)])
+    higher = model.predict(level_model, hours.withColumn("location_id", F.explode(series)), "base_demand")
+    base = model.predict(zone_model, rows, "base_demand").join(F.broadcast(zones), "location_id")
+    found = hierarchy.reconcile(base.select("pickup_hour", "location_id", "series", "base_demand").checkpoint(),
+                                higher.select("pickup_hour", F.col("location_id").alias("series"), "base_demand").checkpoint())
+    level = F.when(F.col("location_id").isNotNull(), "zone").when(F.col("series") == hierarchy.CITY, "city").otherwise("borough")
+    return found.join(F.broadcast(boroughs), "series", "left").join(F.broadcast(hours.select("pickup_hour", "pickup_date")), "pickup_hour").select(
+        "pickup_date", "pickup_hour", level.alias("level"), "location_id", "borough", "base_demand", "demand")
+
+
+def demand_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of level demand per pickup zone."""
+    return shifts.demand_change_points(cleaned(spark, tables_dir))
+
+
 def scoring_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the scoring requests with the demand table the model learns from."""
     return drift.feature_drift(hourly_demand(spark, tables_dir), prepare_scoring_input(spark, tables_dir))
