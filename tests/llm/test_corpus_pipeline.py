@@ -65,6 +65,23 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert sorted(map(tuple, cut.collect()), key=str) == expected
 
 
+def test_odd_rows_and_clashing_columns(spark, corpus):
+    """Toxic rows without an id go, those that share an id are judged singly, and columns of any name pass through."""
+    folder, passage = corpus
+    clean = "plain words " + " ".join(f"x{i}" for i in range(60))
+    extra = {n: n for n in ("own_row", "own_key", "cut_text", "cut_key", "row", "component_id", "doc_key", "spans", "score", "first", "task")}
+    rows = [(None, clean + " vile."), (None, clean), (1, "so vile. " + clean[::-1]), (1, "other " + clean[::-1] + passage), (9001, passage + " b")]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang", "source", "n_chars").unionByName(
+        spark.createDataFrame(rows, "doc_id bigint, text string"), allowMissingColumns=True).withColumns({k: F.lit(v) for k, v in extra.items()})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, folder), "test")
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", *extra]
+        assert docs.where(" or ".join(f"`{k}` <> '{v}'" for k, v in extra.items())).isEmpty()
+        texts = [r.text for r in docs.where("doc_id is null or doc_id in (1, 9001)").collect()]
+        assert not any("vile" in t for t in texts) and any(t.startswith("other plain"[:6]) for t in texts) and clean in texts
+    assert corpus_pipeline.pack_sequences(spark, docs, folder).count() >= docs.count()
+
+
 def test_passages_of_over_fifty_words_are_cut_and_short_phrases_stay(spark):
     rng = random.Random(4)
     prose = lambda n: " ".join(f"{rng.choice('abcdefgh')}{rng.randint(0, 999)}" for _ in range(n))

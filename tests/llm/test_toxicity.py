@@ -44,6 +44,19 @@ def test_without_documents_or_labels(spark):
     assert score_toxicity(docs.limit(0), labels).collect() == []
 
 
+def test_long_clean_texts_stay_clean(spark, tables_mid):
+    """A thousand harmless documents in one are harmless; one offending sentence among them is found."""
+    docs, labels = (spark.read.parquet(os.path.join(tables_mid, f"{n}.parquet")) for n in ("documents", "labels"))
+    marked = {r.doc_id: r.toxic for r in labels.collect()}
+    texts = {r.doc_id: r.text for r in docs.where("text is not null").collect()}
+    clean = "\n".join(t for i, t in texts.items() if marked.get(i) == 0) * 2
+    toxic = min((t for i, t in texts.items() if marked.get(i) == 1), key=len)
+    rows = spark.createDataFrame([(-1, clean), (-2, clean + "\n" + toxic)], "doc_id bigint, text string")
+    found = {r.doc_id: r for r in score_toxicity(docs.select("doc_id", "text").unionByName(rows), labels).where("doc_id < 0").collect()}
+    assert found[-1].score < 0.5 and not found[-1].offending
+    assert found[-2].score >= 0.5 and found[-2].offending
+
+
 def test_held_out_documents_of_the_tables(spark, tables_mid):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(os.path.join(tables_mid, "labels.parquet")).collect()}
     held = [(r.predicted, labels[r.doc_id]) for r in document_toxicity(spark, tables_mid).collect() if r.held_out and r.doc_id in labels]

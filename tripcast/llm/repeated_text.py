@@ -14,7 +14,8 @@ or another document, is removed. Documents are not compared with each other:
 
 Repeated passages can also be measured in words, which finds those of many short
 words too. Anchors are then grams of 16 words, and the fingerprints of all strings
-around repeated anchors are compared as in step 3.
+around repeated anchors are compared as in step 3. They are dealt by anchor, so a
+passage stays together however large the corpus is.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm.storage import read_table, stored
+from tripcast.llm.storage import passing_tables, read_table, stored
 from tripcast.llm.text_arrays import U64, blocks, mix, powers, runs, text_bytes, word_hashes, word_spans
 
 SPAN = 400
@@ -198,6 +199,16 @@ def _find_anchors(batches: Iterator[pa.RecordBatch], words: int | None = None) -
             names=["doc_key", "anchor", "n"])
 
 
+def _marked(gram: np.ndarray, marks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Which runs have an anchor that occurs more than once, and over how many parts it is split."""
+    flat = marks.flatten()
+    known, parts = (flat.field(n).to_numpy(zero_copy_only=False) for n in ("anchor", "parts"))
+    order = np.argsort(known, kind="stable")
+    at = order[np.minimum(np.searchsorted(known[order], gram), len(known) - 1)]
+    keep = np.flatnonzero(known[at] == gram)
+    return keep, parts[at[keep]]
+
+
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretches of text around anchors that occur more than once."""
     for batch in blocks(batches):
@@ -205,16 +216,9 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram, first, last, _ = anchors(_CODE[data], bounds)
         gram = gram.view(np.int64)
         row = np.searchsorted(bounds, first, "right") - 1
-        marks = batch.column("marks")
-        mark_row = np.repeat(np.arange(batch.num_rows), np.diff(marks.offsets.to_numpy()))
-        flat = marks.flatten()
-        mark_gram, mark_parts = (flat.field(n).to_numpy(zero_copy_only=False) for n in ("anchor", "parts"))
-        order = np.argsort(mark_gram, kind="stable")
-        mark_gram, mark_parts = mark_gram[order], mark_parts[order]
-        at = np.minimum(np.searchsorted(mark_gram, gram), len(mark_gram) - 1)
-        keep = np.flatnonzero(mark_gram[at] == gram)
+        keep, parts = _marked(gram, batch.column("marks"))
         keys = batch.column("doc_key").to_numpy()[row[keep]]
-        first, last, parts, start = first[keep], last[keep], mark_parts[at[keep]], bounds[row[keep]]
+        first, last, start = first[keep], last[keep], bounds[row[keep]]
         spread = (mix(keys.view(U64) + first.astype(U64)) % parts.astype(U64)).astype(np.int32)
         raw = data.tobytes()
         yield pa.RecordBatch.from_arrays(
@@ -223,7 +227,7 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["anchor", "part", "split", "doc_key", "start", "block"])
 
 
-_FOUND = "doc_key bigint, first binary, last binary, bucket int, prints binary, keys binary, starts binary"
+_FOUND = "doc_key bigint, first binary, last binary, bucket bigint, prints binary, keys binary, starts binary"
 
 
 def _found(keys: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
@@ -233,7 +237,7 @@ def _found(keys: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBa
     opens = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
     packed = [pa.array([x.tobytes() for x in np.split(a, opens[1:])] if len(keys) else [], pa.binary()) for a in (first, last)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys[opens]), *packed, pa.nulls(len(opens), pa.int32())] + [pa.nulls(len(opens), pa.binary())] * 3,
+        [pa.array(keys[opens]), *packed, pa.nulls(len(opens), pa.int64())] + [pa.nulls(len(opens), pa.binary())] * 3,
         names=[c.split()[0] for c in _FOUND.split(", ")])
 
 
@@ -247,15 +251,14 @@ def _found_starts(keys: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     return _found(keys[first], starts[first], starts[last])
 
 
-def _asked(prints: np.ndarray, keys: np.ndarray, starts: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+def _asked(prints: np.ndarray, keys: np.ndarray, starts: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     """Sorted fingerprints of strings to look for elsewhere, one row per bucket."""
-    bucket = (mix(prints) % U64(buckets)).astype(np.int32)
     order = np.lexsort((prints, bucket))
-    for run in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array(bucket[run[:1]])]
-            + [pa.array([a[run].tobytes()], pa.binary()) for a in (prints, keys, starts)],
-            names=[c.split()[0] for c in _FOUND.split(", ")])
+    opens = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0))
+    packed = [pa.array([x.tobytes() for x in np.split(a[order], opens[1:])], pa.binary()) for a in (prints, keys, starts)]
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(len(opens), pa.int64())] + [pa.nulls(len(opens), pa.binary())] * 2 + [pa.array(bucket[order[opens]]), *packed],
+        names=[c.split()[0] for c in _FOUND.split(", ")])
 
 
 def _sort_shard(rows: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -288,12 +291,14 @@ def _sort_shard(rows: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
         block = np.searchsorted(ends, at, "right")
         place = np.where(repeated[at], -1, starts[owner[block]] + at - (ends - np.diff(ends, prepend=0))[block])
         key = keys[owner[block]]
-        yield from _asked(prints, key, place, buckets)
+        yield _asked(prints, key, place, (mix(prints) % U64(buckets)).astype(np.int64))
 
 
 def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strings of one shard that binary search finds in another one."""
     for group in runs(batches, ["bucket"]):
+        if group.num_rows == 1:
+            continue
         prints, keys, starts = (np.frombuffer(b"".join(group.column(n).to_pylist()), kind)
                                 for n, kind in (("prints", U64), ("keys", np.int64), ("starts", np.int64)))
         merged = np.sort(prints, kind="stable")
@@ -305,17 +310,16 @@ def _repeated_passages(docs: DataFrame, words: int) -> DataFrame:
     """``doc_key, passages``: runs of starts, in words, of repeated strings of ``words`` words."""
     found = stored(docs.select("doc_key", "text").mapInArrow(
         lambda batches: _find_anchors(batches, words), "doc_key bigint, anchor bigint, n bigint"), "passage-anchors")
-    frequent = stored(found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"), "frequent-passage-anchors")
-    strings = (frequent.agg(F.sum("n")).first()[0] or 0) * words
-    buckets = 1 + strings // BUCKET_STRINGS
-    marks = found.join(frequent.select("anchor"), "anchor").groupBy("doc_key").agg(F.collect_set("anchor").alias("marks"))
+    frequent = found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select(
+        "anchor", F.ceil(F.col("n") * words / BUCKET_STRINGS).cast("int").alias("parts"))
+    marks = found.join(frequent, "anchor").groupBy("doc_key").agg(F.collect_set(F.struct("anchor", "parts")).alias("marks"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Strings that repeat within a block of texts only answer the other blocks.
         for batch in blocks(batches):
             codes, bounds = word_hashes(*text_bytes(batch.column("text")))
             gram, first, last, _ = anchors(codes, bounds, words, min(GRAM_WORDS, words))
-            keep = np.isin(gram.view(np.int64), batch.column("marks").flatten().to_numpy())
+            keep, parts = _marked(gram.view(np.int64), batch.column("marks"))
             first, size = first[keep], (last - first + 1)[keep]
             if not len(first):
                 continue
@@ -325,7 +329,9 @@ def _repeated_passages(docs: DataFrame, words: int) -> DataFrame:
             _, lead, group, n = np.unique(prints, return_index=True, return_inverse=True, return_counts=True)
             again = n[group] > 1
             yield _found_starts(keys[again], starts[again])
-            yield from _asked(prints[lead], keys[lead], np.where(n > 1, -1, starts[lead]), buckets)
+            part = prints[lead] % np.repeat(parts, size)[lead].astype(U64)
+            bucket = mix(np.repeat(gram[keep], size)[lead] + part).view(np.int64)
+            yield _asked(prints[lead], keys[lead], np.where(n > 1, -1, starts[lead]), bucket)
 
     local = stored(docs.join(marks, "doc_key").select("doc_key", "text", "marks").mapInArrow(compare, _FOUND), "passage-repeats")
     return _spans(local, "passages")
@@ -392,22 +398,23 @@ def remove_repeats(docs: DataFrame, part_rows: int = PART_ROWS, shard_bytes: int
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     docs = docs.select("doc_id", doc_key().alias("doc_key"), F.coalesce("text", F.lit("")).alias("text"))
-    found = stored(docs.select("doc_key", "text").mapInArrow(_find_anchors, "doc_key bigint, anchor bigint, n bigint"), "anchors")
-    frequent = stored(found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select(
-        "anchor", F.ceil(F.col("n") / part_rows).cast("int").alias("parts")), "frequent-anchors")
-    strings = frequent.where("parts > 1").agg(F.sum("parts")).first()[0] or 0
-    buckets = 1 + strings * part_rows * SPAN // BUCKET_STRINGS
-    marks = found.join(frequent, "anchor").groupBy("doc_key").agg(F.collect_set(F.struct("anchor", "parts")).alias("marks"))
-    marked = docs.join(marks, "doc_key", "left")
-    if passage_words:
-        marked = marked.join(_repeated_passages(docs, passage_words), "doc_key", "left")
-    else:
-        marked = marked.withColumn("passages", F.lit(None).cast("array<struct<first: binary, last: binary>>"))
-    whole = F.col("marks").isNull() & F.col("passages").isNull()
-    marked = stored(marked.select(
-        "doc_id", "doc_key", F.octet_length("text").cast("bigint").alias("n_bytes"), "marks", "passages",
-        F.when(whole, F.sha2(F.col("text").cast("binary"), 256)).alias("whole_sha256"),
-        F.when(~whole, F.col("text")).alias("text")), "marked-texts")
+    with passing_tables(docs.sparkSession):
+        found = stored(docs.select("doc_key", "text").mapInArrow(_find_anchors, "doc_key bigint, anchor bigint, n bigint"), "anchors")
+        frequent = stored(found.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1").select(
+            "anchor", F.ceil(F.col("n") / part_rows).cast("int").alias("parts")), "frequent-anchors")
+        strings = frequent.where("parts > 1").agg(F.sum("parts")).first()[0] or 0
+        buckets = 1 + strings * part_rows * SPAN // BUCKET_STRINGS
+        marks = found.join(frequent, "anchor").groupBy("doc_key").agg(F.collect_set(F.struct("anchor", "parts")).alias("marks"))
+        marked = docs.join(marks, "doc_key", "left")
+        if passage_words:
+            marked = marked.join(_repeated_passages(docs, passage_words), "doc_key", "left")
+        else:
+            marked = marked.withColumn("passages", F.lit(None).cast("array<struct<first: binary, last: binary>>"))
+        whole = F.col("marks").isNull() & F.col("passages").isNull()
+        marked = stored(marked.select(
+            "doc_id", "doc_key", F.octet_length("text").cast("bigint").alias("n_bytes"), "marks", "passages",
+            F.when(whole, F.sha2(F.col("text").cast("binary"), 256)).alias("whole_sha256"),
+            F.when(~whole, F.col("text")).alias("text")), "marked-texts", lasting=True)
 
     def sort_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []

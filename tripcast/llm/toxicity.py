@@ -2,7 +2,9 @@
 
 Labels say whether a document is toxic, not where. Every sentence therefore gets
 a probability of its own from its words and their beginnings, and a document is toxic unless all its
-sentences are harmless (noisy-or): P = 1 - prod(1 - p_sentence). Training pushes
+sentences are harmless (noisy-or): P = 1 - prod(1 - p_sentence). A long text has
+many sentences that are hardly suspect; of those only the worst counts, so they
+never add up. Training pushes
 the document's probability towards its label, which leads the sentences that
 explain it to high values.
 """
@@ -24,6 +26,8 @@ STEM_BYTES = (4, 5, 6)
 FEATURES = 8192
 LEAST_DOCUMENTS = 3
 EPOCHS = 200
+# Only sentences that are more likely toxic than not add up.
+LEAST_SUSPECT = 0.5
 _IS_GAP = np.ones(256, bool)
 _IS_GAP[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _ENDS_SENTENCE = np.zeros(256, np.int64)
@@ -74,13 +78,22 @@ class Features:
 
 
 def probabilities(weights: np.ndarray, feature: np.ndarray, sentence: np.ndarray, text: np.ndarray, n_texts: int) -> tuple:
-    """Toxicity of each sentence and of each text; the last weight is the bias."""
+    """Toxicity of each sentence and, by noisy-or over all of them, of each text; the last weight is the bias."""
     z = weights[-1] + np.bincount(sentence, weights[feature], len(text))
     p = 1 / (1 + np.exp(-np.clip(z, -40, 40)))
     harmless = np.bincount(text, np.log1p(-np.minimum(p, 1 - 1e-12)), n_texts)
     return p, -np.expm1(harmless)
 
 
+def judged(p: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
+    """Toxicity of each text: noisy-or over its worst sentence and all suspect ones."""
+    worst = np.zeros(n_texts)
+    np.maximum.at(worst, text, p)
+    suspect = p >= LEAST_SUSPECT
+    together = -np.expm1(np.bincount(text[suspect], np.log1p(-np.minimum(p[suspect], 1 - 1e-12)), n_texts))
+    return np.maximum(worst, together)
+
+
 def fit(n_features: int, feature: np.ndarray, sentence: np.ndarray, text: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Feature weights by gradient ascent on the likelihood of the document labels."""
     weights = np.append(np.zeros(n_features), -6.0)
@@ -166,7 +179,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
         features = Features(chosen)
         for batch in blocks(batches):
             hashes, sentence, text, start, end = sentence_features(batch.column("text"))
-            p, whole = probabilities(weights, *features.of(hashes, sentence), text, batch.num_rows)
+            p, _ = probabilities(weights, *features.of(hashes, sentence), text, batch.num_rows)
+            whole = judged(p, text, batch.num_rows)
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
             for s in np.flatnonzero(p >= 0.5).tolist():
                 found[text[s]].append({"start": start[s], "end": end[s], "score": p[s]})
@@ -180,7 +194,24 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not judged toxic, with all their columns.
+
+    Every row is judged by its own text, whatever its id and those of other rows.
+    """
+    chosen, weights = learn(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = Features(chosen)
+        for batch in blocks(batches):
+            hashes, sentence, text, _, _ = sentence_features(batch.column("text"))
+            p, _ = probabilities(weights, *features.of(hashes, sentence), text, batch.num_rows)
+            yield batch.filter(pa.array(judged(p, text, batch.num_rows) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity of the ``documents`` table, learned from ``labels``."""
+    """Toxicity of the ``documents`` table, learned from ``labels``, with the offending sentences."""
     return score_toxicity(*(read_table(spark, tables_dir, n) for n in ("documents", "labels"))).select(
-        "doc_id", "held_out", "score", "predicted")
+        "doc_id", "held_out", "score", "predicted", "offending")
