@@ -13,18 +13,13 @@ from tripcast.llm.near_duplicates import near_duplicates
 from tripcast.llm.packing import pack
 from tripcast.llm.repeated_text import doc_key, remove_repeats
 from tripcast.llm.secret_scan import redact
-from tripcast.llm.storage import read_table, stored
-from tripcast.llm.toxicity import score_toxicity
-
+from tripcast.llm.storage import passing_tables, read_table, stored
+from tripcast.llm.toxicity import without_toxic
 
 # A passage of over 50 words that occurs elsewhere is a repeat, whatever its length in bytes.
 PASSAGE_WORDS = 51
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
-
-
 def _recounted(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars``, where there is such a column, as its texts now are."""
     if "n_chars" not in docs.columns:
@@ -33,9 +28,8 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents judged toxic; rows without an id stay."""
-    scored = score_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return _without(docs, scored.where("predicted = 1"))
+    """Drop documents judged toxic, each row by its own text."""
+    return without_toxic(docs, read_table(spark, tables_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,12 +38,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Rows count singly, even with equal ids; one without an id stays only if no
     row of its group has one.
     """
-    rows = stored(docs.withColumn("own_row", F.monotonically_increasing_id()), "numbered-rows")
-    groups = near_duplicates(rows.select(F.col("own_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("own_row"), "component_id")
-    groups = stored(groups.join(rows.select("own_row", "doc_id"), "own_row"), "row-groups")
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("own_row")), "numbered-rows")
+    with passing_tables(spark):
+        groups = near_duplicates(rows.select(F.col("own_row").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("own_row"), "component_id")
+        groups = stored(groups.join(rows.select("own_row", "row.doc_id"), "own_row"), "row-groups", lasting=True)
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "own_row")).alias("first"))
     rejected = groups.select("own_row").join(first.select("first.own_row"), "own_row", "left_anti")
-    return rows.join(rejected, "own_row", "left_anti").select(*docs.columns)
+    return rows.join(rejected, "own_row", "left_anti").select("row.*")
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -60,8 +55,8 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     cut = remove_repeats(docs, passage_words=PASSAGE_WORDS).where("size(spans) > 0").select(
         F.col("doc_key").alias("cut_key"), F.make_valid_utf8(F.col("kept").cast("string")).alias("cut_text")).dropDuplicates(["cut_key"])
-    joined = docs.withColumn("own_key", doc_key()).join(cut, F.col("own_key") == F.col("cut_key"), "left")
-    return _recounted(joined.withColumn("text", F.coalesce("cut_text", "text")).select(*docs.columns))
+    joined = docs.select(F.struct("*").alias("row"), doc_key().alias("own_key")).join(cut, F.col("own_key") == F.col("cut_key"), "left")
+    return _recounted(joined.select(F.col("row").withField("text", F.coalesce("cut_text", "row.text")).alias("row")).select("row.*"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
