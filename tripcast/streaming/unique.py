@@ -44,16 +44,15 @@ def unique_trips(raw_stream: DataFrame, root: str):
     """
     landed = raw_stream.where(is_landed_file("source_file")).withColumn("month", file_month("source_file"))
     clean = cleaning.drop_anomalous_trips(cleaning.drop_incomplete_trips(landed)).select(*RECORD, "month")
-    distinct = lambda rows: rows.groupBy(*RECORD).agg(F.min("month").alias("month"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = distinct(batch).withColumn("pickup_date", date_key("tpep_pickup_datetime")).persist()
-        touched = {f"{_DATE}{row[0]}" for row in new.select("pickup_date").distinct().collect()}
+        day = date_key("tpep_pickup_datetime").alias("pickup_date")
+        touched = {f"{_DATE}{row[0]}" for row in batch.select(day).distinct().collect()}
         known = read_dates(spark, [folder for date, folder in current_dates(spark, root, batch_id).items() if date in touched])
-        merged = distinct(new.drop("pickup_date").unionByName(known)).withColumn("pickup_date", date_key("tpep_pickup_datetime"))
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("pickup_date").parquet(f"{root}/{_BATCH}{batch_id}")
-        new.unpersist()
+        merged = batch.unionByName(known).groupBy(*RECORD).agg(F.min("month").alias("month"))
+        (merged.select("*", day).write.mode("overwrite").option("partitionOverwriteMode", "static")
+               .partitionBy("pickup_date").parquet(f"{root}/{_BATCH}{batch_id}"))
 
     return (clean.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{root}/_checkpoint")
             .trigger(availableNow=True).start())
