@@ -55,6 +55,12 @@ def test_few_rows(spark):
     assert got == [(1, 2, 1, True), (3, 2, 1, False), (3, 2, 1, False), (9, 0, 9, True), (None, 0, None, True)]
 
 
+def test_vectors_of_different_lengths_are_not_linked(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.1]), (5, [1.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True)]
+
+
 def test_pairs_split_by_cluster_borders_are_found(spark, monkeypatch):
     monkeypatch.setattr(vector_graph, "CLUSTER_ROWS", 4)
     monkeypatch.setattr(vector_graph, "VISITS", 1)

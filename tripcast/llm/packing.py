@@ -5,8 +5,9 @@ queue in turn. Each queue earns credit in proportion to its target share (its
 share of all tokens) and what a window cannot pay out in whole tokens is carried
 to the next, so every window holds the target proportions to within a token per
 queue and all queues run dry together. Because the carried credit follows from the token
-totals alone, any task can compute the windows its documents fall into, and the
-result does not depend on how the table is split.
+totals alone, any task can compute the windows its documents fall into. Documents
+of a queue follow each other as the table's tasks read them, so a table split
+otherwise gives another packing, with the same proportions.
 
 Small sources share queues. Their documents lie there in the order of their places
 within their own source, as shares of its tokens, which spreads each of them evenly.

@@ -176,16 +176,22 @@ def near_duplicate_vectors(vectors: DataFrame, least_recall: float = LEAST_RECAL
     ``n_links`` counts the other rows linked directly, ``component_id`` is the
     smallest id reachable and ``kept`` marks the row that has it. Null and zero
     vectors and those with null or non-finite numbers are linked with nothing,
-    as are rows without an id. Vectors must have one length.
+    as are rows without an id. Vectors of different lengths are never linked; those
+    of each length are searched on their own.
     """
     rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
     good = rows.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
+    found = rows.where(~usable(F.col("embedding")) | F.col("vec_id").isNull()).select(
+        "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    for length in sorted(r[0] for r in good.select(F.size("embedding")).distinct().collect()):
+        found = found.unionByName(_near_duplicates(good.where(F.size("embedding") == length), least_recall))
+    return found
+
+
+def _near_duplicates(good: DataFrame, least_recall: float) -> DataFrame:
+    """The same for usable vectors of one length."""
     classes = stored(good.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("embedding").toArrow().column("embedding")
-    isolated = rows.where(~usable(F.col("embedding")) | F.col("vec_id").isNull()).select(
-        "vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not len(sample):
-        return isolated
     centres = fit_centres(as_units(sample), min(max(classes.count() // CLUSTER_ROWS, 1), CENTRES, len(sample)))
     audited = {r["id"]: r["expected"] for r in _audited(classes).collect()}
     expected = sum(audited.values())
@@ -203,8 +209,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_recall: float = LEAST_RECAL
     total = (classes.join(links, "id", "left").join(parts, "id", "left")
              .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component_id", "id").alias("component_id")))
-    linked = good.join(total, "embedding").select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
-    return linked.unionByName(isolated)
+    return good.join(total, "embedding").select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
 def _links(classes: DataFrame, centres: np.ndarray, visits: int, exact: bool = False) -> DataFrame:
