@@ -47,6 +47,42 @@ def test_counts_and_base_score_are_exact_and_held_out_texts_gain(spark):
     assert gain > 20
 
 
+def test_score_equals_the_mixture_worked_out_token_by_token(spark):
+    rows = [r for r in made_up_documents() if r[0] != 5 and r[0] is not None]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    development = {r.doc_id for r in docs.where("pmod(xxhash64(doc_id), 16) = 0").collect()}
+    held_out = {i for i, _ in rows if zlib.crc32(str(i).encode()) % 5 == 1}
+
+    def estimates(learned):
+        words = Counter(t for i, text in rows if i in learned for t in tokens(text))
+        pairs = Counter(p for i, text in rows if i in learned for p in zip([None] + tokens(text), tokens(text)))
+        total = sum(words.values()) + 0.5 * (len(words) + 1)
+        return lambda a, b: (words[a].bit_length(), (words[b] + 0.5) / total, pairs[a, b] / max(words[a], 1))
+
+    training = {i for i, _ in rows} - held_out
+    judged = estimates(training - development)
+    by_bucket = {}
+    for i, text in rows:
+        if i in development - held_out:
+            for bucket, share, pair in map(judged, [None] + tokens(text), tokens(text)):
+                by_bucket.setdefault(bucket, []).append((share, pair))
+    weights = {}
+    for bucket, seen in by_bucket.items():
+        share, pair = np.array(seen).T
+        weight = 0.5
+        for _ in range(300):
+            weight = min((weight * pair / (weight * pair + (1 - weight) * share)).mean(), 0.999)
+        weights[bucket] = weight
+    final = estimates(training)
+    got = {r.doc_id: r.score for r in score_texts(docs).collect()}
+    for i, text in rows:
+        score = 0.0
+        for bucket, share, pair in map(final, [None] + tokens(text), tokens(text)):
+            weight = weights.get(bucket, 0) if bucket else 0
+            score += math.log10((1 - weight) * share + weight * pair)
+        assert math.isclose(got[i], score, rel_tol=5e-3), i
+
+
 def test_weights_follow_the_held_out_counts():
     histogram = np.zeros((CONTEXT_BUCKETS, RATIO_BINS))
     histogram[3, 0], histogram[3, RATIO_BINS // 2] = 70, 30
