@@ -7,8 +7,9 @@ or another document, is removed. Documents are not compared with each other:
    hash. Equal strings have equal anchors, so only strings whose anchor occurs
    more than once can repeat.
 2. The stretches around such anchors are dealt by anchor over shards. Each shard
-   sorts its suffixes (Larsson-Sadakane refinement) and measures the common
-   prefix of neighbours (Kasai); a common prefix of 400 bytes is a repeat.
+   sorts the suffixes of stretches that are alike on one side of their anchor
+   (Larsson-Sadakane refinement) and measures the common prefix of neighbours
+   (Kasai); a common prefix of 400 bytes is a repeat.
 3. An anchor that is very frequent is split over several shards. They exchange
    sorted fingerprints of their strings, which are merged by binary search.
 
@@ -39,7 +40,7 @@ _BASE = U64(0xD1342543DE82EF95)
 _BASE_INVERSE = U64(pow(int(_BASE), -1, 2**64))
 _PLACE_BITS = 30
 PART_ROWS = 128
-LANE_BYTES = 1024
+LANE_BYTES = 128
 BUCKET_STRINGS = 1 << 20
 
 
@@ -154,12 +155,47 @@ def common_prefixes(words: np.ndarray, left: np.ndarray, order: np.ndarray, lane
     return shared
 
 
-def repeats(texts: list[bytes], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which 400-byte strings of a shard's blocks start elsewhere in it.
+def rivals(texts: list[bytes], gram: np.ndarray) -> np.ndarray:
+    """Which of a shard's distinct blocks may share a 400-byte string; ``gram`` holds their anchors.
+
+    Equal strings also agree in the 168 bytes before or after their anchor,
+    because at least one side of it is that long.
+    """
+    codes = _CODE[np.frombuffer(b"".join(texts), np.uint8)]
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    at = np.flatnonzero(string_hashes(codes, GRAM) == np.repeat(gram, sizes)[:len(codes) - GRAM + 1])
+    block = np.searchsorted(ends, at, "right")
+    side = GRAM + (SPAN - GRAM) // 2
+    sides = string_hashes(codes, side)
+    before, after = at + GRAM - side >= (ends - sizes)[block], at + side <= ends[block]
+    keys = np.concatenate([sides[at[before] + GRAM - side], ~sides[at[after]]])
+    _, group, n = np.unique(keys, return_inverse=True, return_counts=True)
+    found = np.zeros(len(texts), bool)
+    found[np.concatenate([block[before], block[after]])[n[group] > 1]] = True
+    return found
+
+
+def repeats(texts: list[bytes], copies: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which 400-byte strings of a shard's distinct blocks start elsewhere in it.
 
     Returns, for every position of the joined blocks, whether its string repeats,
     whether it is the first of its equals, and whether it has 400 bytes at all.
+    Only blocks that may share strings are sorted; in the others a string repeats
+    if the whole block does.
     """
+    sizes = np.array([len(t) for t in texts])
+    leads = np.repeat(np.cumsum(sizes), sizes) - np.arange(sizes.sum()) >= SPAN
+    whole, repeated = leads.copy(), leads & np.repeat(copies > 1, sizes)
+    some = rivals(texts, gram)
+    if some.any():
+        places = np.repeat(some, sizes)
+        repeated[places], leads[places] = sorted_repeats([t for t, s in zip(texts, some) if s], copies[some])
+    return repeated, leads, whole
+
+
+def sorted_repeats(texts: list[bytes], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first two results of :func:`repeats` by sorting all suffixes of the blocks."""
     data = np.frombuffer(b"".join(texts) + bytes(8), np.uint8).astype(U64)
     words = (data[:-1] << U64(8)) | data[1:]
     words = (words[:-2] << U64(16)) | words[2:]
@@ -177,7 +213,7 @@ def repeats(texts: list[bytes], copies: np.ndarray) -> tuple[np.ndarray, np.ndar
     repeated, leads = np.zeros(len(order), bool), np.zeros(len(order), bool)
     repeated[order] = weight[group] >= 2
     leads[order] = ~alike
-    return repeated & long_enough, leads & long_enough, long_enough
+    return repeated & long_enough, leads & long_enough
 
 
 def _find_anchors(batches: Iterator[pa.RecordBatch], words: int | None = None) -> Iterator[pa.RecordBatch]:
@@ -271,7 +307,8 @@ def _sort_shard(rows: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
     for i, block in enumerate(rows.column("block").to_pylist()):
         texts.setdefault(block, []).append(i)
     owners = list(texts.values())
-    repeated, leads, whole = repeats(list(texts), np.array([len(o) for o in owners]))
+    gram = rows.column("anchor").to_numpy().view(U64)[[o[0] for o in owners]]
+    repeated, leads, whole = repeats(list(texts), np.array([len(o) for o in owners]), gram)
     ends = np.cumsum([len(t) for t in texts])
     edge = np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8))
     opens, closes = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1
