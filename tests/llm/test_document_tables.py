@@ -63,6 +63,20 @@ def test_repeated_strings(spark, tables_small, texts):
     assert by_id(document_repeats(spark, tables_small).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256").collect()) == expected
 
 
+def test_repeated_passages(spark, tables_small, texts):
+    words = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t)) for i, t in texts.items()}
+    seen = Counter(hash(tuple(w[a:a + 51])) for w in words.values() for a in range(len(w) - 50))
+    expected = {}
+    for i, own in words.items():
+        covered = np.zeros(len(own) + 1, bool)
+        for a in range(len(own) - 50):
+            if seen[hash(tuple(own[a:a + 51]))] > 1:
+                covered[a:a + 51] = True
+        expected[i] = (int((np.diff(covered.astype(int), prepend=0) == 1).sum()), int(covered.sum()))
+    assert sum(n for n, _ in expected.values()) > 0
+    assert by_id(document_repeats(spark, tables_small).select("doc_id", "n_passages", "n_passage_words").collect()) == expected
+
+
 def test_credentials(spark, tables_small, texts):
     got = by_id(document_secrets(spark, tables_small).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans").collect())
     assert got.keys() == texts.keys()

@@ -42,6 +42,7 @@ _PLACE_BITS = 30
 PART_ROWS = 128
 LANE_BYTES = 128
 BUCKET_STRINGS = 1 << 20
+PASSAGE_WORDS = 51
 
 
 def string_hashes(codes: np.ndarray, length: int) -> np.ndarray:
@@ -478,9 +479,42 @@ def remove_repeats(docs: DataFrame, part_rows: int = PART_ROWS, shard_bytes: int
         "spans array<struct<start: bigint, end: bigint>>, kept binary")
 
 
+def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
+    """``doc_key, n_passages, n_passage_words`` of the rows of ``docs`` with repeated passages.
+
+    A passage is a stretch of words covered by strings of ``words`` words that
+    also start elsewhere, in the same or another row; spacing and the case of A-Z
+    do not matter. Rows without one, such as null and short texts, are left out.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = []
+            for passages in batch.column("passages"):
+                first, last = _unpacked(passages)
+                order = np.argsort(first)
+                first, ends = first[order], np.maximum.accumulate(last[order] + words)
+                opens = np.flatnonzero(np.append(True, first[1:] > ends[:-1]))
+                sizes.append((len(opens), int((ends[np.append(opens[1:], len(ends)) - 1] - first[opens]).sum())))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_key"), *(pa.array([s[i] for s in sizes], pa.int64()) for i in (0, 1))],
+                names=["doc_key", "n_passages", "n_passage_words"])
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").select(doc_key().alias("doc_key"), F.coalesce("text", F.lit("")).alias("text"))
+    with passing_tables(docs.sparkSession):
+        found = _repeated_passages(texts, words).where("exists(passages, p -> length(p.first) > 0)")
+        return stored(found.mapInArrow(measure, "doc_key bigint, n_passages bigint, n_passage_words bigint"), "passages", lasting=True)
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What repeated strings take out of each ``documents`` text."""
-    found = remove_repeats(read_table(spark, tables_dir, "documents"))
+    """What repeated strings take out of each ``documents`` text, and the repeated passages in it.
+
+    Passages of over 50 words often have fewer bytes than the strings that are
+    removed; they are counted, not removed.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    found = remove_repeats(docs).join(repeated_passages(docs), "doc_key", "left")
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
-                        F.coalesce("whole_sha256", F.sha2("kept", 256)).alias("kept_sha256"))
+                        F.coalesce("whole_sha256", F.sha2("kept", 256)).alias("kept_sha256"),
+                        *[F.coalesce(n, F.lit(0).cast("bigint")).alias(n) for n in ("n_passages", "n_passage_words")])
