@@ -29,12 +29,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.llm.storage import passing_tables, read_table, stored
-from tripcast.llm.text_arrays import U64, blocks, mix, powers, runs, text_bytes, word_hashes, word_spans
+from tripcast.llm.text_arrays import U64, blocks, mix, powers, runs, text_bytes, whole_runs, word_hashes, word_spans
 
 SPAN = 400
 GRAM = 64
 GRAM_WORDS = 16
 SHARD_BYTES = 2 << 20
+MERGE_BYTES = 8 << 20
 _CODE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=U64) * U64(2) + U64(1)
 _BASE = U64(0xD1342543DE82EF95)
 _BASE_INVERSE = U64(pow(int(_BASE), -1, 2**64))
@@ -334,9 +335,7 @@ def _sort_shard(rows: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
 
 def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strings of one shard that binary search finds in another one."""
-    for group in runs(batches, ["bucket"]):
-        if group.num_rows == 1:
-            continue
+    for group in whole_runs(batches, "bucket", MERGE_BYTES):
         prints, keys, starts = (np.frombuffer(b"".join(group.column(n).to_pylist()), kind)
                                 for n, kind in (("prints", U64), ("keys", np.int64), ("starts", np.int64)))
         merged = np.sort(prints, kind="stable")

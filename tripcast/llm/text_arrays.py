@@ -94,6 +94,27 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Reco
         yield pa.concat_batches(held)
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str, enough_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows in portions of about ``enough_bytes`` that never part equal ``key`` values."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        if size + batch.nbytes >= enough_bytes:
+            keys = batch.column(key).to_numpy()
+            before = held[-1].column(key)[-1].as_py() if held else keys[0]
+            changes = np.flatnonzero(keys != np.append(before, keys[:-1]))
+            if len(changes):
+                cut = int(changes[-1])
+                yield pa.concat_batches([*held, batch.slice(0, cut)])
+                held, size, batch = [], 0, batch.slice(cut)
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield pa.concat_batches(held)
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray, is_gap: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of every word; ``is_gap`` tells the bytes between words."""
     inside = ~is_gap[data]
