@@ -4,6 +4,7 @@ import os
 import duckdb
 import numpy as np
 
+from tripcast.llm import impact_search
 from tripcast.llm.impact_search import NEAREST_VECTORS_SQL, Segments, nearest_vectors, search_all, whole_vectors
 
 
@@ -36,3 +37,17 @@ def test_odd_rows(spark):
     assert got == [(0, 1, 1, 32768), (0, 2, 2, 32768), (0, 3, 7, 0)]
     empty = whole_vectors(spark.createDataFrame([], kind))
     assert search_all(empty, empty).collect() == []
+
+
+def test_queries_spread_over_many_tasks(spark, monkeypatch):
+    for name, value in (("BLOCK_ROWS", 50), ("QUERY_ROWS", 20), ("TASK_QUERY_BLOCKS", 2)):
+        monkeypatch.setattr(impact_search, name, value)
+    values = np.random.default_rng(6).integers(-9, 9, (400, 6))
+    vectors = spark.createDataFrame(list(enumerate(values.tolist())), "id bigint, vector array<bigint>")
+    got = sorted(map(tuple, search_all(vectors, vectors.where("id % 3 = 0")).collect()))
+    truth = []
+    for q in range(0, 400, 3):
+        scores = values @ values[q]
+        best = sorted((-int(s), i) for i, s in enumerate(scores) if i != q)[:5]
+        truth += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert got == truth

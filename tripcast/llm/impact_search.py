@@ -24,6 +24,8 @@ QUERY_EVERY = 50
 TOP = 5
 SCALE = 256
 BLOCK_ROWS, QUERY_ROWS = 4096, 256
+# A task searches one index block for so many blocks of queries.
+TASK_QUERY_BLOCKS = 64
 LEVELS = 64
 PORTIONS = (0.4, 0.7, 1.0)
 FEW = 64
@@ -107,28 +109,35 @@ def search_all(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFr
                 .repartition("block").sortWithinPartitions("block").mapInArrow(_pack, "block int, ids binary, vectors binary")), n
 
     index, n = blocks_of(vectors, BLOCK_ROWS)
-    asked, _ = blocks_of(queries, QUERY_ROWS)
-    asked = asked.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("block"))
+    asked, m = blocks_of(queries, QUERY_ROWS)
+    tasks = -(-m // TASK_QUERY_BLOCKS)
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    # An index block comes once per task, followed by all queries of the task.
+    index = index.select("block", every(tasks).alias("task"), F.lit(False).alias("asks"), "ids", "vectors")
+    asked = asked.select(every(n).alias("block"), F.pmod("block", F.lit(tasks)).alias("task"), F.lit(True).alias("asks"), "ids", "vectors")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, segments = None, None
+        block = None
         for batch in batches:
-            for row in batch.to_pylist():
-                ids, query_ids = (np.frombuffer(row[n], np.int64) for n in ("ids", "query_ids"))
-                if row["block"] != block:
-                    block, segments = row["block"], Segments(np.frombuffer(row["vectors"], np.int64).reshape(len(ids), -1))
-                order = np.argsort(ids)
-                place = np.minimum(np.searchsorted(ids[order], query_ids), len(ids) - 1)
-                own = np.where(ids[order][place] == query_ids, order[place], -1)
-                found: list[list[np.ndarray]] = [[], [], []]
-                for query_id, query, at in zip(query_ids, np.frombuffer(row["queries"], np.int64).reshape(len(query_ids), -1), own):
-                    rows, scores = segments.search(query, int(at), top)
-                    best = np.lexsort((ids[rows], -scores))[:top]
-                    for column, values in zip(found, (np.full(len(best), query_id), ids[rows[best]], scores[best])):
-                        column.append(values)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], names=["query_id", "vec_id", "score"])
-
-    found = index.join(asked, "block").mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                own_ids = np.frombuffer(row["ids"], np.int64)
+                values = np.frombuffer(row["vectors"], np.int64).reshape(len(own_ids), -1)
+                if not row["asks"]:
+                    block, ids, segments = row["block"], own_ids, Segments(values)
+                    by_id = np.argsort(ids)
+                elif row["block"] == block:
+                    place = by_id[np.minimum(np.searchsorted(ids[by_id], own_ids), len(ids) - 1)]
+                    found: list[list[np.ndarray]] = [[], [], []]
+                    for query_id, query, at in zip(own_ids, values, np.where(ids[place] == own_ids, place, -1)):
+                        rows, scores = segments.search(query, int(at), top)
+                        best = np.lexsort((ids[rows], -scores))[:top]
+                        for column, part in zip(found, (np.full(len(best), query_id), ids[rows[best]], scores[best])):
+                            column.append(part)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], names=["query_id", "vec_id", "score"])
+
+    found = (index.unionByName(asked).repartition("block", "task").sortWithinPartitions("block", "task", "asks")
+             .mapInArrow(search, "query_id bigint, vec_id bigint, score bigint"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("query_id", "rank", "vec_id", "score")
 
