@@ -70,3 +70,26 @@ def test_pairs_split_by_cluster_borders_are_found(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>")
     found = sum(r.n_links for r in near_duplicate_vectors(docs).collect())
     assert found >= 0.95 * sum(n for n, _ in brute_force(list(enumerate(rows))).values())
+
+
+def test_clusters_keep_their_size_in_larger_tables(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "CENTRES", 4)
+    monkeypatch.setattr(vector_graph, "CLUSTER_ROWS", 32)
+    rng = np.random.default_rng(4)
+    sizes = []
+    for n in (1500, 6000):
+        units = rng.normal(size=(n, 8))
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        classes = spark.createDataFrame([(i, 1, u.tolist()) for i, u in enumerate(units)], "id bigint, copies bigint, embedding array<double>")
+        homes = [r.homes for r in vector_graph._homes(classes, vector_graph.fit_centres(units, 4), 4, nested=True).select("homes").collect()]
+        assert len(homes) == n and all(len(set(h)) == len(h) for h in homes)
+        members = np.unique([c for h in homes for c in h[:2]], return_counts=True)[1]
+        sizes.append((members ** 2).sum() / n)
+    assert sizes[1] < 1.5 * sizes[0]
+
+
+def test_links_are_found_in_nested_clusters(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "CENTRES", 4)
+    monkeypatch.setattr(vector_graph, "CLUSTER_ROWS", 32)
+    monkeypatch.setattr(vector_graph, "CELL_ROWS", 200)
+    test_links_and_components_reach_the_recall(spark)

@@ -2,7 +2,9 @@
 
 Two vectors are linked when their cosine is at least 0.9. Equal vectors count as
 one with a weight. The others are clustered around centres fitted on a bounded
-sample, and each belongs to its two nearest clusters. Every cluster yields a
+sample, and each belongs to its two nearest clusters. Larger tables than these
+centres can serve are clustered again within each of them, around some of the
+vectors, so clusters keep their size however many vectors there are. Every cluster yields a
 neighbour graph of its own, pruned so that edges lead in different directions;
 a vector's lists from both clusters are united. Every vector then searches its
 nearest clusters: from the medoid it follows the edges towards itself and goes
@@ -29,7 +31,10 @@ LEAST_COSINE = 0.9
 SLACK = 0.05
 CLUSTER_ROWS, CENTRES, SAMPLE_ROWS = 128, 4096, 20_000
 HOMES, VISITS = 2, 4
-MEMBER_BLOCK, QUERY_BLOCK = 256, 512
+# Only clusters of more members than a block are cut.
+MEMBER_BLOCK, QUERY_BLOCK = 1024, 512
+# Most leaders that a cell has on average, and rows for which one task chooses among them.
+CELL_LEADERS, CELL_ROWS = 4096, 65_536
 NEAR, EDGES, SPREAD = 48, 16, 1.2
 EFFORT, STEP = 8, 4
 AUDIT_ROWS, LEAST_RECALL = 256, 0.98
@@ -146,7 +151,9 @@ def _search(batches: Iterator[pa.RecordBatch], exact: bool) -> Iterator[pa.Recor
         linked = (asked @ units.T if exact else range_search(units, table, asked)) >= LEAST_COSINE
         linked &= query_ids[:, None] != ids
         first = np.array([h[0] for h in members.column("homes").to_pylist()])
-        visited = np.array(queries.column("homes").to_pylist())
+        visited = queries.column("homes").to_pylist()
+        most = max(map(len, visited))
+        visited = np.array([h + h[-1:] * (most - len(h)) for h in visited])
         cluster = group.column("cluster")[0].as_py()
         counted = (first == cluster) | ~(visited[:, :, None] == first).any(axis=1)
         links = (linked & counted) @ members.column("copies").to_numpy()
@@ -192,19 +199,23 @@ def _near_duplicates(good: DataFrame, least_recall: float) -> DataFrame:
     """The same for usable vectors of one length."""
     classes = stored(good.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("embedding").toArrow().column("embedding")
-    centres = fit_centres(as_units(sample), min(max(classes.count() // CLUSTER_ROWS, 1), CENTRES, len(sample)))
+    wanted = max(classes.count() // CLUSTER_ROWS, 1)
+    centres = fit_centres(as_units(sample), min(wanted, CENTRES, len(sample)))
+    nested = wanted > len(centres) > 0
+    # Inner clusters are drawn at random, so there may be some more than wanted.
+    clusters = len(centres) + 3 * wanted // 2 if nested else len(centres)
     audited = {r["id"]: r["expected"] for r in _audited(classes).collect()}
     expected = sum(audited.values())
-    visits, exact = min(VISITS, len(centres)), False
+    visits, exact = min(VISITS, clusters), False
     while True:
-        found = stored(_links(classes, centres, visits, exact), "vector-links")
+        found = stored(_links(_homes(classes, centres, visits, nested), exact), "vector-links")
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
         # A vector without any found link has no row here and adds nothing.
         reached = found.where(F.col("id").isin(list(audited))).agg(F.sum("links")).first()[0] or 0
         if reached >= least_recall * expected or exact:
             break
-        exact = visits == len(centres)
-        visits = min(2 * visits, len(centres))
+        exact = visits == clusters
+        visits = min(2 * visits, clusters)
     parts = connected_components(found.select("id", "low"))
     total = (classes.join(links, "id", "left").join(parts, "id", "left")
              .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -212,22 +223,72 @@ def _near_duplicates(good: DataFrame, least_recall: float) -> DataFrame:
     return good.join(total, "embedding").select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
-def _links(classes: DataFrame, centres: np.ndarray, visits: int, exact: bool = False) -> DataFrame:
-    """``id, links, low`` from every search of a vector in a block of a cluster.
+def _homes(classes: DataFrame, centres: np.ndarray, visits: int, nested: bool = False) -> DataFrame:
+    """``id, copies, unit, homes``: up to ``visits`` clusters of each vector, the nearest first.
 
-    An ``exact`` search compares with all vectors of the block.
+    If ``nested``, the centres only part the table into cells with clusters of their own.
     """
+    nearest = min(max(visits // 2, HOMES), len(centres)) if nested else visits
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 units = as_units(batch.column("embedding"))
-                homes = np.argsort(-(units @ centres.T), axis=1)[:, :visits].astype(np.int32)
+                homes = np.argsort(-(units @ centres.T), axis=1)[:, :nearest]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id"), batch.column("copies"), pa.array([u.tobytes() for u in units], pa.binary()),
-                     pa.array(list(homes), pa.list_(pa.int32()))], names=["id", "copies", "unit", "homes"])
+                     pa.array(list(homes), pa.list_(pa.int64()))], names=["id", "copies", "unit", "homes"])
+
+    homes = stored(classes.mapInArrow(visit, "id bigint, copies bigint, unit binary, homes array<bigint>"), "vector-homes")
+    return stored(_inner_homes(homes, centres, visits), "inner-homes") if nested else homes
+
+
+def _inner_homes(cells: DataFrame, centres: np.ndarray, visits: int) -> DataFrame:
+    """The same with clusters inside the cells that ``homes`` of ``cells`` names.
+
+    One vector in 128 leads a cluster; a cell without any is one cluster. A cell has
+    about 4096 leaders at most, so only the clusters of a very crowded one grow.
+    """
+    near = cells.select("id", "unit", F.posexplode("homes").alias("place", "cell"))
+    # One row per centre.
+    near = near.join(F.broadcast(near.groupBy("cell").agg(F.count("*").alias("n"))), "cell").withColumn(
+        "parts", F.ceil(F.col("n") / CELL_ROWS).cast("int"))
+    drawn = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(1 << 30)) / (1 << 30)
+    leaders = near.where((F.col("place") < HOMES) & (drawn < F.least(F.lit(1 / CLUSTER_ROWS), CELL_LEADERS / F.col("n")))).select(
+        "cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(False).alias("asks"), "id", "unit")
+    asking = near.select("cell", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), F.lit(True).alias("asks"), "id", "unit")
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        led, names, units = None, None, None
+        for group in runs(batches, ["cell", "part", "asks"]):
+            cell, part = group.column("cell")[0].as_py(), group.column("part")[0].as_py()
+            if led != (cell, part):
+                led, names, units = (cell, part), np.array([-1 - cell]), centres[cell:cell + 1]
+            if not group.column("asks")[0].as_py():
+                names, units = group.column("id").to_numpy(), _units(group)
+                continue
+            count = min(visits, len(names))
+            for start in range(0, group.num_rows, QUERY_BLOCK):
+                asked = group.slice(start, QUERY_BLOCK)
+                away = -(_units(asked) @ units.T)
+                best = np.argpartition(away, count - 1, axis=1)[:, :count]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(asked.column("id").to_numpy(), count)), pa.array(np.take_along_axis(away, best, axis=1).ravel()),
+                     pa.array(names[best].ravel())], names=["id", "away", "cluster"])
+
+    keys = ["cell", "part", "asks"]
+    found = leaders.unionByName(asking).repartition("cell", "part").sortWithinPartitions(*keys).mapInArrow(
+        choose, "id bigint, away double, cluster bigint")
+    sorted_homes = F.transform(F.array_sort(F.collect_list(F.struct("away", "cluster"))), lambda x: x["cluster"])
+    homes = found.groupBy("id").agg(F.slice(F.array_distinct(sorted_homes), 1, visits).alias("homes"))
+    return cells.drop("homes").join(homes, "id")
 
-    homes = stored(classes.mapInArrow(visit, "id bigint, copies bigint, unit binary, homes array<int>"), "vector-homes")
+
+def _links(homes: DataFrame, exact: bool = False) -> DataFrame:
+    """``id, links, low`` from every search of a vector in a block of a cluster.
+
+    An ``exact`` search compares with all vectors of the block.
+    """
     visited = homes.select("*", F.posexplode("homes").alias("place", "cluster"))
     sizes = visited.groupBy("cluster").agg(
         F.ceil(F.sum((F.col("place") < HOMES).cast("int")) / MEMBER_BLOCK).cast("int").alias("member_blocks"),
