@@ -86,6 +86,14 @@ def test_periods_match_all_cuts():
                 assert periods(values, penalty, 3) == cheapest_cut(values, penalty, 3), (values, penalty)
 
 
+def test_periods_of_busy_zones_follow_the_same_rules():
+    """Ties stay ties where costs are so large that rounding exceeds the least difference."""
+    rng = np.random.default_rng(6)
+    for values in (*rng.integers(0, 2, (20, 12)), *rng.integers(0, 9, (20, 12)), np.repeat([0, 4, 0, 4], 3)):
+        for penalty in (0, 1, 8):
+            assert periods(values * 3.0e6, penalty * 9.0e12, 3) == cheapest_cut(values.astype(float), penalty, 3), (values, penalty)
+
+
 def test_shift_of_a_zone(spark):
     # Made-up demand: zone 1 doubles on 2025-02-10, zone 2 has only a trip with a wrong clock.
     start, rows = dt.datetime(2025, 1, 1, 12), []
