@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from tripcast.llm import secret_scan
 from tripcast.llm.secret_scan import Network, finder, learn, redact, scan
 
 
@@ -71,6 +72,28 @@ def test_rare_findings_of_a_large_table_train_the_network(spark):
     assert learn(docs) is not None
 
 
+def test_network_learns_from_every_string(spark, monkeypatch):
+    """More strings than one task takes, of any length, all count towards training or the threshold."""
+    docs = spark.range(14_000).selectExpr("id as doc_id", """case
+        when id % 2 = 0 then concat('the token = "', sha1(string(id)), '" of it')
+        else concat('see the notes-', id, if(id % 100 = 1, repeat('-of-the-long-guide', 9), '-of-the-guide'), ' on it') end as text""")
+    seen = []
+    fit = Network.fit_threshold
+    monkeypatch.setattr(Network, "fit_threshold", lambda self, z, labels, counts, recall: (seen.append(counts.sum()), fit(self, z, labels, counts, recall)))
+    taught = spark.sparkContext.accumulator(0)
+    trained = secret_scan._trained
+
+    def counted(*given):
+        for result in trained(*given):
+            taught.add(result[-1])
+            yield result
+
+    monkeypatch.setattr(secret_scan, "_trained", counted)
+    network = learn(docs)
+    assert taught.value == secret_scan.ROUNDS * (14_000 - seen[0]) and 2_500 < seen[0] < 3_100
+    assert network.precision > 0.95
+
+
 def test_threshold_keeps_the_recall_when_findings_are_rare():
     rng = np.random.default_rng(1)
     labels = np.repeat([1.0, 0.0], [40, 2000])
