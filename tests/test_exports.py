@@ -6,6 +6,7 @@ import os
 
 from tripcast.plans import star
 from tripcast.plans.star import STAR_TABLES, star_table
+from tripcast.settings import prepare_session
 from tests.compare import normalise
 
 
@@ -43,6 +44,17 @@ def test_star_export_holds_every_value(spark, tables_small, scratch):
         assert normalise(typed) == normalise(stored)
 
 
+def test_partitioned_tables_are_written_without_a_sort(spark, scratch):
+    """A sort would keep all rows of a task's input in memory."""
+    prepare_session(spark)
+    spark.sql(f"CREATE TABLE months_apart (id BIGINT, month STRING) USING parquet PARTITIONED BY (month) LOCATION '{scratch}/months_apart'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT OVERWRITE months_apart SELECT id, string(id % 6) FROM range(100)").first()[0]
+        assert "WriteFiles" in plan and "Sort" not in plan
+    finally:
+        spark.sql("DROP TABLE months_apart")
+
+
 def test_summaries_are_exported_in_order(spark, tables_small, scratch):
     zones = {r.PULocationID: r.total_trip for r in star.zone_trip_summary(spark, tables_small, scratch).collect()}
     header, rows = read_csv(os.path.join(scratch, "total_trips_per_zone.csv"))
