@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import threading
 
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -63,6 +64,18 @@ def test_backtest_counts_and_baseline(spark, tables_small):
     assert all(abs(r.mae - r.baseline_mae) < 1e-9 for r in got.values())
 
 
+def test_backtest_trains_months_at_the_same_time(spark, tables_small, monkeypatch):
+    together, fit = threading.Barrier(2, timeout=120), forecast.model.fit_demand_model
+
+    def fit_together(*given):
+        together.wait()
+        return fit(*given)
+
+    monkeypatch.setattr(forecast.model, "fit_demand_model", fit_together)
+    got = forecast.backtest_demand_model(spark, tables_small, ("2025-03", "2025-02"), DecisionTreeRegressor(maxDepth=0)).collect()
+    assert [r.test_month for r in got] == ["2025-03", "2025-02"]
+
+
 def test_missing_weather_fetches_show_as_gaps(spark, tables_small):
     from tripcast.operators.weather import weather_gap_hours
     without_june = current_weather(spark, tables_small).where(F.month("datetime") != 6)

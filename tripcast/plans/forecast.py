@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tripcast.schemas import DEMAND_FEATURES
 from tripcast.sources import flatten_weather_responses, read_table, replace_parquet
 
 BACKTEST_MONTHS = ("2025-02", "2025-03", "2025-04", "2025-05", "2025-06")
+MONTHS_AT_ONCE = 5
 
 
 def forecast_rows(trips: DataFrame, forecasts: DataFrame, zones: DataFrame) -> DataFrame:
@@ -94,22 +97,26 @@ def backtest_demand_model(spark: SparkSession, tables_dir: str, months: Sequence
                           estimator=None) -> DataFrame:
     """Train on everything before each month, then score that month.
 
-    No fitted model is saved, so the scoring model stays as it is.
+    No fitted model is saved, so the scoring model stays as it is. Trees are grown
+    in many short jobs, so several months train at the same time.
     """
     path = out_dir(spark, tables_dir, "backtest_rows")
     rows = demand.hourly_demand(trip_fact(spark, tables_dir), hour_weather(spark, tables_dir), months=range(1, 13))
     replace_parquet(rows.select("pickup_date", *DEMAND_FEATURES, F.col("total_demand").cast("double").alias("label")), path)
     rows = spark.read.parquet(path)
-    results = []
-    for month in months:
+
+    def score(month: str) -> tuple | None:
         before, within = rows.where(F.col("pickup_date") < f"{month}-01"), rows.where(F.col("pickup_date").startswith(f"{month}-"))
         known = before.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
         if not known["n"] or within.isEmpty():
-            continue
+            return None
         fitted = model.fit_demand_model(before.repartition(training_partitions(spark, known["n"])), estimator)
         scores = model.regression_metrics(fitted.transform(within)).first()
         baseline = within.agg(F.avg(F.abs(F.col("label") - known["mean"]))).first()[0]
-        results.append((month, known["n"], scores["test_rows"], scores["mae"], scores["r2_percent"], baseline))
+        return month, known["n"], scores["test_rows"], scores["mae"], scores["r2_percent"], baseline
+
+    with ThreadPool(MONTHS_AT_ONCE) as pool:
+        results = [found for found in pool.map(inheritable_thread_target(spark)(score), months, chunksize=1) if found]
     return spark.createDataFrame(results, "test_month string, train_rows long, test_rows long, mae double, r2_percent double, baseline_mae double")
 
 
